@@ -153,3 +153,10 @@ def run_load_with_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_snake_case_columns(spark: SparkSession, base_dir: str, pattern: str = ".*") -> DataFrame:
     return CL.snake_case_columns(spark, Tables(spark, base_dir).ui_events, pattern)
+
+
+def run_hourly_event_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from examflow.streaming import hourly_counts
+
+    work = work_dir(spark, "hourly_event_counts_stream", base_dir)
+    return hourly_counts.run_stream(spark, f"{base_dir.rstrip('/')}/ui_events*.parquet", work)

@@ -351,3 +351,11 @@ def run_token_prefix_search(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_test_forms(spark: SparkSession, base_dir: str) -> DataFrame:
     d = Tables(spark, base_dir).deliveries
     return test_forms(with_document(latest_sessions(d)))
+
+
+def run_latest_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from examflow.session import work_dir
+    from examflow.streaming import latest_sessions
+
+    work = work_dir(spark, "latest_sessions_stream", base_dir)
+    return latest_sessions.run_stream(spark, f"{base_dir.rstrip('/')}/deliveries*.parquet", work)
