@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NBSP = " "
+NBSP = "\u00a0"
 
 
 

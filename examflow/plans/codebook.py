@@ -155,3 +155,51 @@ def run_codebook_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     items = S.session_items(S.with_document(S.distinct_sessions(
         t.deliveries.filter(F.col("test_qti_id").startswith(S.FOREIGN_LANGUAGE_PREFIX)))))
     return codebook_coverage(items.select("unit_id"), build_codebook(t.codebook))
+
+
+# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+
+EXPAND_ANSWER_KEYS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM codebook WHERE contains(db_key, '|')),
+p AS (SELECT unit_id, qtiLabel2, unnest(string_split(db_key, '|')) AS part,
+             generate_subscripts(string_split(db_key, '|'), 1) AS pos FROM r)
+SELECT unit_id, qtiLabel2, 'gap_' || pos AS resp_cat, trim(regexp_replace(part, ' gap_[0-9]+$', '')) AS db_key FROM p
+"""
+
+BUILD_CODEBOOK_SQL = """
+WITH r AS (SELECT DISTINCT * FROM codebook WHERE contains(sheet, '_CQ') AND NOT contains(sheet, 'Speaking')
+           AND stimulus = 0),
+b AS (SELECT unit_id, resp_cat, regexp_replace(qtiLabel2, '^[ \u00a0]+|[ \u00a0]+$', '', 'g') AS qtiLabel,
+             regexp_replace(qtiLabel, '^[ \u00a0]+|[ \u00a0]+$', '', 'g') AS unit_label,
+             'FLA-' || substring(split_part(sheet, '_', 2), 1, 1) AS domain, item_format, item_type, item_order,
+             cq_key, db_key, choice_identifier_1 AS opt_1, choice_identifier_2 AS opt_2, choice_identifier_3 AS opt_3,
+             choice_identifier_4 AS opt_4, choice_identifier_5 AS opt_5, choice_identifier_6 AS opt_6,
+             choice_identifier_7 AS opt_a, choice_identifier_8 AS opt_b FROM r),
+g AS (SELECT * EXCLUDE (db_key, resp_cat), unnest(string_split(db_key, '|')) AS part,
+             generate_subscripts(string_split(db_key, '|'), 1) AS pos
+      FROM b WHERE resp_cat = 'gap' AND contains(db_key, '|'))
+SELECT unit_id, resp_cat, qtiLabel, unit_label, domain, item_format, item_type, item_order, cq_key, db_key,
+       opt_1, opt_2, opt_3, opt_4, opt_5, opt_6, opt_a, opt_b FROM b WHERE resp_cat IS DISTINCT FROM 'gap'
+UNION ALL
+SELECT unit_id, 'gap_' || pos, qtiLabel, unit_label, domain, item_format, item_type, item_order, cq_key,
+       trim(regexp_replace(part, ' gap_[0-9]+$', '')), opt_1, opt_2, opt_3, opt_4, opt_5, opt_6, opt_a, opt_b FROM g
+"""
+
+CODEBOOK_OPTIONS_LONG_SQL = f"""
+WITH b AS ({BUILD_CODEBOOK_SQL}),
+u AS (UNPIVOT (SELECT unit_id, resp_cat, opt_1 AS "1", opt_2 AS "2", opt_3 AS "3", opt_4 AS "4", opt_5 AS "5",
+                      opt_6 AS "6", opt_a AS "A", opt_b AS "B" FROM b WHERE resp_cat IS NOT NULL)
+      ON "1", "2", "3", "4", "5", "6", "A", "B" INTO NAME cq_cat VALUE db_resp)
+SELECT unit_id, resp_cat, cq_cat, db_resp FROM u WHERE db_resp IS NOT NULL
+"""
+
+CHECK_CODEBOOK_KEYS_SQL = f"""
+WITH b AS (SELECT * FROM ({BUILD_CODEBOOK_SQL}) WHERE resp_cat IS NOT NULL),
+f AS (SELECT *, CASE WHEN opt_1 = db_key THEN '1' WHEN opt_2 = db_key THEN '2' WHEN opt_3 = db_key THEN '3'
+                     WHEN opt_4 = db_key THEN '4' WHEN opt_5 = db_key THEN '5' WHEN opt_6 = db_key THEN '6'
+                     WHEN opt_a = db_key THEN 'A' WHEN opt_b = db_key THEN 'B' END AS found_key FROM b)
+SELECT unit_id, resp_cat, qtiLabel, cq_key, db_key, found_key,
+       CASE WHEN found_key IS NULL OR cq_key IS NULL THEN 'Missing' WHEN found_key = cq_key THEN 'Ok' ELSE 'Check' END
+         AS "check"
+FROM f
+"""

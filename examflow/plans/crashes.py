@@ -190,3 +190,93 @@ def run_profile_columns(spark: SparkSession, base_dir: str, table: str = "crashe
 
 def run_crash_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return crash_load(spark, Tables(spark, base_dir), work_dir(spark, "crash_load", base_dir))
+
+
+# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+
+_US_DATE = "try_strptime(CRASH_DATE, '%m/%d/%Y %I:%M:%S %p')"
+
+CLEAN_CRASHES_SQL = f"""
+SELECT CRASH_RECORD_ID AS CRASH_ID, {_US_DATE} AS CRASH_DATE, CRASH_HOUR, CRASH_DAY_OF_WEEK, CRASH_MONTH,
+       LATITUDE, LONGITUDE, NUM_UNITS, INJURIES_TOTAL AS TOTAL_INJURIES
+FROM crashes
+WHERE CRASH_DATE_EST_I IS DISTINCT FROM 'Y' AND LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL
+"""
+
+CLEAN_VEHICLES_SQL = f"""
+SELECT CRASH_UNIT_ID, CRASH_RECORD_ID AS CRASH_ID, {_US_DATE} AS CRASH_DATE, VEHICLE_ID, upper(MAKE) AS VEHICLE_MAKE,
+       upper(MODEL) AS VEHICLE_MODEL, YEAR AS VEHICLE_YEAR, VEHICLE_TYPE
+FROM crash_vehicles WHERE YEAR IS NOT NULL
+"""
+
+CLEAN_PEOPLE_SQL = f"""
+SELECT PERSON_ID, CRASH_RECORD_ID AS CRASH_ID, {_US_DATE} AS CRASH_DATE, PERSON_TYPE, VEHICLE_ID, SEX AS PERSON_SEX,
+       AGE AS PERSON_AGE
+FROM crash_people
+WHERE PERSON_TYPE IN ('DRIVER', 'PASSENGER', 'PEDESTRIAN', 'BICYCLE', 'OTHER') AND AGE IS NOT NULL
+"""
+
+CRASHES_BY_VEHICLE_TYPE_SQL = """
+SELECT v.VEHICLE_TYPE AS vehicletypes, count(*) AS n
+FROM crashes c LEFT JOIN crash_vehicles v ON c.CRASH_RECORD_ID = v.CRASH_RECORD_ID
+WHERE v.VEHICLE_TYPE IS NOT NULL GROUP BY v.VEHICLE_TYPE
+"""
+
+CRASH_UNIT_SUMMARY_SQL = """
+WITH c AS (SELECT DISTINCT CRASH_RECORD_ID, coalesce(NUM_UNITS, 0) AS NUM_UNITS,
+                  coalesce(INJURIES_TOTAL, 0) AS INJURIES_TOTAL FROM crashes),
+j AS (SELECT v.CRASH_UNIT_ID, v.CRASH_RECORD_ID, v.VEHICLE_ID, c.NUM_UNITS, c.INJURIES_TOTAL, p.PERSON_ID
+      FROM crash_vehicles v LEFT JOIN c ON v.CRASH_RECORD_ID = c.CRASH_RECORD_ID
+      LEFT JOIN crash_people p ON v.CRASH_RECORD_ID = p.CRASH_RECORD_ID AND v.VEHICLE_ID IS NOT DISTINCT FROM p.VEHICLE_ID)
+SELECT CRASH_UNIT_ID, CRASH_RECORD_ID AS CRASH_ID, string_agg(PERSON_ID, ',' ORDER BY PERSON_ID) AS person_ids,
+       any_value(VEHICLE_ID) AS VEHICLE_ID, sum(NUM_UNITS) AS NUM_UNITS, sum(INJURIES_TOTAL) AS TOTAL_INJURIES,
+       count(PERSON_ID) AS n_people
+FROM j GROUP BY CRASH_UNIT_ID, CRASH_RECORD_ID
+"""
+
+CRASH_COUNTS_BY_GROUP_SQL = """
+SELECT CRASH_DAY_OF_WEEK, count(*) AS n_rows, count(INJURIES_TOTAL) AS n_injuries,
+       count(*) FILTER (WHERE LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL) AS n_coords
+FROM crashes GROUP BY CRASH_DAY_OF_WEEK
+"""
+
+FILL_MISSING_SQL = """
+SELECT CRASH_RECORD_ID, CRASH_DATE_EST_I, CRASH_DATE, CRASH_HOUR, CRASH_DAY_OF_WEEK, CRASH_MONTH, LATITUDE, LONGITUDE,
+       coalesce(NUM_UNITS, 0) AS NUM_UNITS, coalesce(INJURIES_TOTAL, 0) AS INJURIES_TOTAL,
+       coalesce(REPORT_TYPE, 'ON SCENE') AS REPORT_TYPE
+FROM crashes
+"""
+
+DROP_SPARSE_ROWS_SQL = """
+WITH n AS (SELECT *, (CASE WHEN CRASH_RECORD_ID IS NULL THEN 0 ELSE 1 END + CASE WHEN CRASH_DATE_EST_I IS NULL THEN 0 ELSE 1 END
+  + CASE WHEN CRASH_DATE IS NULL THEN 0 ELSE 1 END + CASE WHEN CRASH_HOUR IS NULL THEN 0 ELSE 1 END
+  + CASE WHEN CRASH_DAY_OF_WEEK IS NULL THEN 0 ELSE 1 END + CASE WHEN CRASH_MONTH IS NULL THEN 0 ELSE 1 END
+  + CASE WHEN LATITUDE IS NULL THEN 0 ELSE 1 END + CASE WHEN LONGITUDE IS NULL THEN 0 ELSE 1 END
+  + CASE WHEN NUM_UNITS IS NULL THEN 0 ELSE 1 END + CASE WHEN INJURIES_TOTAL IS NULL THEN 0 ELSE 1 END
+  + CASE WHEN REPORT_TYPE IS NULL THEN 0 ELSE 1 END)::INTEGER AS n_values FROM crashes)
+SELECT * FROM n WHERE n_values >= 2
+"""
+
+PARSE_CRASH_DATES_SQL = """
+WITH c AS (SELECT DISTINCT CRASH_RECORD_ID, CRASH_DATE, CRASH_HOUR, CRASH_DAY_OF_WEEK, CRASH_MONTH FROM crashes),
+t AS (SELECT *, coalesce(try_strptime(CRASH_DATE, '%m/%d/%Y %I:%M:%S %p'), try_strptime(CRASH_DATE, '%Y-%m-%d %H:%M:%S'))
+             AS crash_ts FROM c)
+SELECT CRASH_RECORD_ID, CRASH_DATE, crash_ts,
+       coalesce(crash_ts IS NOT NULL AND hour(crash_ts) = CRASH_HOUR AND dayofweek(crash_ts) + 1 = CRASH_DAY_OF_WEEK
+                AND month(crash_ts) = CRASH_MONTH, false) AS consistent
+FROM t
+"""
+
+FILL_DOWN_VEHICLE_MAKE_SQL = """
+SELECT CRASH_UNIT_ID, MAKE,
+       last_value(MAKE IGNORE NULLS) OVER (ORDER BY CRASH_UNIT_ID ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS make_filled
+FROM crash_vehicles
+"""
+
+DROP_EMPTY_COLUMNS_SQL = """
+SELECT * FROM (UNPIVOT (SELECT count(CRASH_UNIT_ID) AS CRASH_UNIT_ID, count(CRASH_RECORD_ID) AS CRASH_RECORD_ID,
+    count(CRASH_DATE) AS CRASH_DATE, count(VEHICLE_ID) AS VEHICLE_ID, count(MAKE) AS MAKE, count(MODEL) AS MODEL,
+    count(YEAR) AS YEAR, count(VEHICLE_TYPE) AS VEHICLE_TYPE FROM crash_vehicles)
+  ON COLUMNS(*) INTO NAME column_name VALUE n_values) WHERE n_values > 0
+"""

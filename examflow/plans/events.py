@@ -160,3 +160,48 @@ def run_hourly_event_counts_stream(spark: SparkSession, base_dir: str) -> DataFr
 
     work = work_dir(spark, "hourly_event_counts_stream", base_dir)
     return hourly_counts.run_stream(spark, f"{base_dir.rstrip('/')}/ui_events*.parquet", work)
+
+
+# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+
+EVENT_DURATIONS_SQL = """
+WITH e AS (SELECT *, CASE WHEN json_valid(metadata) THEN json_extract_string(metadata, '$.type') END AS mtype
+           FROM ui_events WHERE starts_with(itemId, 'cluster')),
+g AS (SELECT deliveryExecutionId, itemId,
+             min(timestamp) FILTER (WHERE domEventType = 'play') AS play,
+             min(timestamp) FILTER (WHERE domEventType = 'record') AS rec,
+             min(timestamp) FILTER (WHERE mtype = 'move') AS mv
+      FROM e GROUP BY deliveryExecutionId, itemId)
+SELECT deliveryExecutionId, itemId,
+       CASE WHEN play IS NOT NULL AND rec IS NOT NULL THEN (rec - play) / 1000.0 ELSE 0.0 END AS dur_ui_1,
+       CASE WHEN play IS NOT NULL AND rec IS NOT NULL THEN (mv - rec) / 1000.0 ELSE 0.0 END AS dur_ui_2
+FROM g
+"""
+
+EVENT_RUNS_SQL = """
+WITH d AS (SELECT DISTINCT _id, deliveryExecutionId, timestamp, domEventType FROM ui_events),
+l AS (SELECT *, lag(domEventType) OVER w AS prev, row_number() OVER w AS rn FROM d
+      WINDOW w AS (PARTITION BY deliveryExecutionId ORDER BY timestamp, _id))
+SELECT _id, deliveryExecutionId,
+       1 + sum(CASE WHEN rn > 1 AND prev IS DISTINCT FROM domEventType THEN 1 ELSE 0 END)
+             OVER (PARTITION BY deliveryExecutionId ORDER BY timestamp, _id ROWS UNBOUNDED PRECEDING) AS run_id
+FROM l
+"""
+
+RECONCILE_INGEST_SQL = """
+WITH d AS (SELECT DISTINCT _id, timestamp FROM ui_events),
+s AS (SELECT make_timestamp(CAST(floor(timestamp / 3600000) AS BIGINT) * 3600000000) AS slice_start, count(*) AS n_rows,
+             max(struct_pack(t := timestamp, i := _id)).i AS last_id
+      FROM d GROUP BY 1)
+SELECT slice_start, n_rows, last_id, sum(n_rows) OVER (ORDER BY slice_start ROWS UNBOUNDED PRECEDING) AS cumulative FROM s
+"""
+
+LOAD_WITH_REJECTS_SQL = """
+WITH r AS (SELECT _id, CASE WHEN itemId IS NULL THEN 'null_itemId'
+                            WHEN last_update_date IS NULL THEN 'null_last_update_date'
+                            WHEN messageId IS NULL THEN 'null_messageId'
+                            WHEN metadata IS NOT NULL AND NOT json_valid(metadata) THEN 'bad_metadata' END AS reason
+           FROM ui_events),
+n AS (SELECT *, row_number() OVER (PARTITION BY _id, reason) AS k FROM r)
+SELECT _id, coalesce(reason, 'duplicate_key') AS reason FROM n WHERE reason IS NOT NULL OR k > 1
+"""

@@ -124,3 +124,15 @@ def run_export_flagged_media(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_speaking_audio_files(spark: SparkSession, base_dir: str) -> DataFrame:
     items = S.session_items(S.with_document(S.distinct_sessions(Tables(spark, base_dir).deliveries)))
     return speaking_audio_files(items)
+
+
+# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+
+PARSE_RECORDING_KEYS_SQL = """
+WITH k AS (SELECT object_key, string_split(object_key, '/') AS p FROM audio_objects),
+f AS (SELECT object_key, p[2] AS deliveryExecutionId, p[3] AS clusterid, p[4] AS response, p[5] AS filename,
+             reverse(split_part(p[2], '#', 1)) AS StdID FROM k WHERE len(p) = 5),
+m AS (SELECT DISTINCT clusterid, item_id FROM item_mapping)
+SELECT f.object_key, f.deliveryExecutionId, f.clusterid, f.response, f.filename, f.StdID, m.item_id
+FROM f LEFT JOIN m USING (clusterid)
+"""

@@ -117,3 +117,47 @@ def run_country_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_country_status(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return country_status(t.countries, t.roster)
+
+
+# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+
+RECODE_COUNTRY_ALIASES_SQL = """
+SELECT row_no, source, username,
+  CASE WHEN isoalpha3 IN ('QBL', 'QBR') THEN 'BEL' WHEN isoalpha3 = 'TWN' THEN 'TAP' WHEN isoalpha3 = 'TJK' THEN 'QTJ'
+       WHEN isoalpha3 = 'GBR' AND source = 'provisional' THEN 'QUK' ELSE isoalpha3 END AS isoalpha3
+FROM roster
+"""
+
+SPLIT_SUBREGION_SQL = f"""
+WITH r AS (SELECT row_no, username, isoalpha3, isoname,
+             CASE WHEN regexp_matches(substring(username, 5, 4), '^[0-9]{{4}}$')
+                  THEN CAST(substring(username, 5, 4) AS INTEGER) END AS schid
+           FROM (SELECT roster.* REPLACE (a.isoalpha3 AS isoalpha3) FROM roster
+                 JOIN ({RECODE_COUNTRY_ALIASES_SQL}) a USING (row_no)))
+SELECT row_no, username, schid,
+  CASE WHEN isoalpha3 = 'BEL' AND schid <= 118 THEN 'QBL' WHEN isoalpha3 = 'BEL' AND schid >= 119 THEN 'QBR'
+       ELSE isoalpha3 END AS isoalpha3,
+  CASE WHEN isoalpha3 = 'BEL' AND schid <= 118 THEN 'Belgium (Flemish)'
+       WHEN isoalpha3 = 'BEL' AND schid >= 119 THEN 'Belgium (French)' ELSE isoname END AS isoname
+FROM r
+"""
+
+COUNTRY_CODES_SQL = """
+WITH p AS (SELECT CASE WHEN length(isocntcd) >= 3 THEN isocntcd ELSE lpad(isocntcd, 3, '0') END AS isocntcd,
+                  isoalpha3, isoname, row_no FROM countries),
+r AS (SELECT *, row_number() OVER (PARTITION BY isocntcd ORDER BY row_no DESC) AS rn FROM p)
+SELECT isocntcd, isoalpha3, isoname FROM r WHERE rn = 1
+"""
+
+COUNTRY_STATUS_SQL = f"""
+WITH r AS (SELECT roster.* REPLACE (a.isoalpha3 AS isoalpha3) FROM roster
+           JOIN ({RECODE_COUNTRY_ALIASES_SQL}) a USING (row_no)),
+s AS (SELECT isoalpha3, bool_or(source = 'validated' AND batch = '3') AS now_, bool_or(source = 'validated') AS post_,
+             bool_or(source = 'provisional') AS pre_ FROM r GROUP BY isoalpha3),
+c AS (SELECT *, CASE WHEN isoalpha3 IN ('QBR', 'QBL') THEN 'BEL' WHEN isoalpha3 = 'TWN' THEN 'TAP' ELSE isoalpha3 END
+             AS match_iso FROM ({COUNTRY_CODES_SQL}))
+SELECT isocntcd, c.isoalpha3, isoname,
+       CASE WHEN now_ THEN 'now' WHEN post_ THEN 'post' WHEN pre_ THEN 'pre' END AS status
+FROM c JOIN s ON s.isoalpha3 = c.match_iso
+WHERE coalesce(now_ OR post_ OR pre_, false)
+"""

@@ -515,3 +515,40 @@ def run_reconcile_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_export_wide_file(spark: SparkSession, base_dir: str, domain: str = "FLA-R") -> DataFrame:
     plan = ScoringPlan(Tables(spark, base_dir))
     return export_wide(plan.long_file(), plan.built, domain)
+
+
+# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+
+COMPLETE_RATER_MARKS_SQL = r"""
+WITH r AS (SELECT * FROM speaking_ratings WHERE starts_with(item_code, 'FLA')),
+k AS (SELECT login, item_code, criteria_1,
+             row_number() OVER (PARTITION BY login, item_code ORDER BY rated_at DESC, rating_id DESC) AS rn FROM r),
+m AS (SELECT login, item_code,
+             CASE WHEN contains(criteria_1, '.')
+                  THEN regexp_replace(regexp_replace(criteria_1, '(\.[0-9]*?)0+$', '\1'), '\.$', '')
+                  ELSE criteria_1 END AS mark
+      FROM k WHERE rn = 1),
+l AS (SELECT DISTINCT login FROM r),
+u AS (SELECT unnest(['FLA25SP1', 'FLA25SP2', 'FLA25SP3', 'FLA25SP4']) AS unit_id)
+SELECT l.login, u.unit_id, coalesce(m.mark, '9') AS db_resp, right(u.unit_id, 1) AS item_order
+FROM l CROSS JOIN u LEFT JOIN m ON m.login = l.login AND m.item_code = u.unit_id
+"""
+
+BAND_SPEAKING_MARKS_SQL = f"""
+SELECT login, unit_id, db_resp,
+       CASE db_resp WHEN '0' THEN 'A' WHEN '0.5' THEN 'B' WHEN '1' THEN 'C' WHEN '1.5' THEN 'D' WHEN '2' THEN 'E'
+                    WHEN '2.5' THEN 'F' WHEN '3' THEN 'G' WHEN '3.5' THEN 'H' WHEN '4' THEN 'I' WHEN '4.5' THEN 'J'
+                    WHEN '5' THEN 'K' WHEN '5.5' THEN 'L' WHEN '6' THEN 'M' ELSE db_resp END AS band
+FROM ({COMPLETE_RATER_MARKS_SQL})
+"""
+
+FORM_ITEM_LOOKUP_SQL = """
+WITH f AS (SELECT DISTINCT * FROM form_assembly),
+u AS (UNPIVOT f ON part1, part2, part3, part4 INTO NAME part VALUE cell)
+SELECT form, 'FLA25SP' || right(part, 1) AS unit_id,
+       'FLA-S-' || CAST(TRY_CAST(right(form, 2) AS INTEGER) AS VARCHAR) AS testQtiLabel,
+       CASE WHEN regexp_matches(cell, '^Part([0-9]+)Ver([0-9]+)$')
+            THEN 'FLAS' || regexp_extract(cell, '^Part([0-9]+)Ver([0-9]+)$', 1) || '0'
+                 || regexp_extract(cell, '^Part([0-9]+)Ver([0-9]+)$', 2) END AS qtiLabel
+FROM u
+"""

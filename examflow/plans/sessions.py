@@ -359,3 +359,69 @@ def run_latest_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
     work = work_dir(spark, "latest_sessions_stream", base_dir)
     return latest_sessions.run_stream(spark, f"{base_dir.rstrip('/')}/deliveries*.parquet", work)
+
+
+# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+
+LATEST_SESSION_PER_TEST_SQL = """
+WITH d AS (SELECT DISTINCT login, test_qti_id, delivery_execution_id, last_update_date FROM deliveries),
+r AS (SELECT *, row_number() OVER (PARTITION BY login, test_qti_id
+        ORDER BY last_update_date DESC, delivery_execution_id DESC) AS rn,
+      count(DISTINCT delivery_execution_id) OVER (PARTITION BY login, test_qti_id) AS n_sessions FROM d)
+SELECT login, test_qti_id, delivery_execution_id, last_update_date, n_sessions FROM r WHERE rn = 1
+"""
+
+COHORT_SESSIONS_SQL = """
+SELECT DISTINCT delivery_execution_id, login, test_qti_id, substring(login, 2, 3) AS country
+FROM deliveries
+WHERE starts_with(test_qti_id, 'FLA-') AND regexp_matches(login, '^[125][0-9]{3}')
+  AND NOT contains(login, '9999') AND NOT contains(login, 'demo')
+"""
+
+STUDENTS_PER_COUNTRY_SQL = f"""
+WITH c AS ({COHORT_SESSIONS_SQL})
+SELECT country, count(DISTINCT login) AS n_students, count(DISTINCT delivery_execution_id) AS n_sessions,
+       count(DISTINCT (login, test_qti_id)) AS n_student_tests
+FROM c GROUP BY country
+"""
+
+DUPLICATE_SESSION_KEYS_SQL = """
+SELECT login, test_qti_id, count(DISTINCT delivery_execution_id) AS n FROM deliveries
+GROUP BY login, test_qti_id HAVING count(DISTINCT delivery_execution_id) > 1
+"""
+
+LOGIN_SHAPE_FILTER_SQL = """
+SELECT DISTINCT delivery_execution_id, login, test_qti_id FROM deliveries
+WHERE length(login) IN (11, 12) AND regexp_matches(login, '^[125d]')
+  AND substring(login, 5, 4) <> '9999' AND substring(login, 5, 5) <> 'A9999' AND NOT contains(login, 'demo')
+"""
+
+OFFLINE_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT delivery_execution_id, row_id, login, test_qti_id, last_update_date, raw_data
+           FROM deliveries WHERE starts_with(test_qti_id, 'FLA-')),
+j AS (SELECT *, CASE WHEN json_valid(raw_data) THEN json_extract_string(raw_data,
+        '$.ltiParameters.spec_lti_claim_custom_deliverySettings_attemptId') END AS offline FROM d)
+SELECT delivery_execution_id, row_id, login, test_qti_id, last_update_date, offline FROM j
+WHERE starts_with(offline, 'VM_')
+"""
+
+TEST_FORMS_SQL = """
+WITH d AS (SELECT DISTINCT login, test_qti_id, delivery_execution_id, last_update_date, raw_data FROM deliveries),
+r AS (SELECT *, row_number() OVER (PARTITION BY login, test_qti_id
+        ORDER BY last_update_date DESC, delivery_execution_id DESC) AS rn FROM d),
+u AS (SELECT login, test_qti_id, CASE WHEN json_valid(raw_data) THEN json_extract_string(raw_data,
+        '$.ltiParameters.spec_lti_claim_target_link_uri') END AS uri FROM r WHERE rn = 1)
+SELECT login, test_qti_id,
+       CASE WHEN regexp_matches(uri, 'test-assembly-[^-]*-') THEN regexp_extract(uri, 'test-assembly-([^-]*)-', 1) END
+         AS test_form
+FROM u
+"""
+
+TOKEN_PREFIX_SEARCH_SQL = """
+WITH d AS (SELECT DISTINCT delivery_execution_id, login, test_qti_id FROM deliveries),
+t AS (SELECT *, regexp_extract_all(lower(concat_ws(' ', login, test_qti_id, delivery_execution_id)),
+        '[\\p{L}\\p{N}]+') AS tokens FROM d)
+SELECT delivery_execution_id, login, test_qti_id FROM t
+WHERE len(list_filter(tokens, lambda x: starts_with(x, '1056'))) > 0
+  AND len(list_filter(tokens, lambda x: starts_with(x, 'fla'))) > 0
+"""
