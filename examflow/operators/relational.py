@@ -52,3 +52,34 @@ def zero_filled_counts(counts: DataFrame, combos_keys: list[str], fill_keys: lis
     grid = combos.join(fills, group_key, "inner")
     keys = list(dict.fromkeys([*combos_keys, *fill_keys]))
     return grid.join(counts, keys, "left").withColumn(value, F.coalesce(F.col(value), F.lit(0)).cast("bigint"))
+
+
+# Dimensions up to this many rows are held as local relations, which the planner broadcasts.
+LOCAL_DIMENSION_LIMIT = 100_000
+
+
+def localize_dimension(df: DataFrame, limit: int = LOCAL_DIMENSION_LIMIT) -> DataFrame:
+    """A small dimension (codebook, form list) as a local relation, so every join against it is a
+    broadcast hash join and it is derived once instead of once per use. Only `limit + 1` rows are
+    ever fetched; a larger input is returned unchanged and joined by the planner's own choice."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return df
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a stage once as Parquet under the shared checkpoint folder and read it back.
+
+    Used where a stage feeds several branches (the parsed items, the coded rows): without it each
+    branch would parse and shuffle again, and a lost executor would rebuild from the raw input.
+    One write job, unlike `checkpoint()`, which computes its input a second time to write it.
+    """
+    import uuid
+
+    from examflow.session import checkpoint_root
+
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/examflow-stages/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

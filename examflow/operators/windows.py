@@ -11,20 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examflow.session import checkpoint_root
+from examflow.operators.relational import materialize
 
 
 def _slices(df: DataFrame, cols: list, n: int | None) -> DataFrame:
     """Range-partition on `cols` and tag each row with its slice.
 
     Range bounds come from a sample whose content depends on the order shuffle blocks arrive in,
-    so the tagged rows are checkpointed (written once to the shared checkpoint folder): every
+    so the tagged rows are written once to the shared checkpoint folder: every
     later branch, and every retry after a lost executor, then sees the same slices.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *cols).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    n = n or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartitionByRange(n, *cols).withColumn("_slice", F.spark_partition_id()))
 
 
 def fill_down(df: DataFrame, order: list[str], value: str, out: str, slices: int | None = None) -> DataFrame:

@@ -208,7 +208,9 @@ def speaking_scores(items: DataFrame, marks: DataFrame, lookup: DataFrame) -> Da
         F.col("test_qti_id").contains(SPEAKING_TEST_MARK) & F.col("itemId").contains(SPEAKING_ITEM_MARK)
     )
     sessions = speaking_items.groupBy("delivery_execution_id").agg(
-        *[F.max(c).alias(c) for c in ("login", "test_qti_id", "last_update_date", "language", "session_start", "session_end")]
+        *[F.max(c).alias(c) for c in ("login", "test_qti_id", "last_update_date", "language", "session_start", "session_end")
+          if c in speaking_items.columns],
+        *[F.max(c).alias(c) for c in ("test_form",) if c in speaking_items.columns]
     )
     labels = lookup.groupBy("testQtiLabel", "unit_id").agg(F.min("qtiLabel").alias("qtiLabel"))
     j = sessions.join(marks.drop("item_order"), "login", "left")
@@ -298,16 +300,27 @@ def attach_participants(rows: DataFrame, roster_rows: DataFrame) -> DataFrame:
 # The chain ------------------------------------------------------------------------------------
 
 class ScoringPlan:
-    """The whole scoring chain over one set of input tables, with each stage exposed as a plan."""
+    """The whole scoring chain over one set of input tables, with each stage exposed as a plan.
 
-    def __init__(self, tables: Tables, speaking_ratings: DataFrame | None = None):
+    Two stages feed several branches and are materialized once: the parsed items of the newest
+    sessions (with timings, duplicate flags and the session's test form) and the coded rows after
+    not-reached coding (which also feed the unit totals). The codebook is a small dimension held as
+    a local relation, so its joins are broadcasts.
+    """
+
+    def __init__(self, tables: Tables, speaking_ratings: DataFrame | None = None, materialize: bool = True):
         self.t = tables
-        self.built = CB.build_codebook(tables.codebook)
-        latest = S.latest_sessions(tables.deliveries)
-        self.latest_doc = S.with_document(latest)
-        items = S.session_items(self.latest_doc)
-        self.items = S.session_timings(S.flag_duplicate_items(items))
+        self._materialize = materialize
+        self.built = R.localize_dimension(CB.build_codebook(tables.codebook))
+        latest_doc = S.with_document(S.latest_sessions(tables.deliveries)).withColumn(
+            "test_form", S.test_form_of_document())
+        items = S.session_items(latest_doc, carry=("test_form",))
+        self.items = self._stage(S.session_timings(S.flag_duplicate_items(items)))
         self.ratings = speaking_ratings if speaking_ratings is not None else tables.speaking_ratings
+        self._coded = None
+
+    def _stage(self, df: DataFrame) -> DataFrame:
+        return R.materialize(df) if self._materialize else df
 
     def fla_responses(self) -> DataFrame:
         """Answer slots of foreign-language items (speaking items excluded), unit kinds flagged."""
@@ -333,7 +346,9 @@ class ScoringPlan:
         return self.scored().unionByName(self.speaking(), allowMissingColumns=True)
 
     def not_reached(self) -> DataFrame:
-        return code_not_reached(self.not_reached_input())
+        if self._coded is None:
+            self._coded = self._stage(code_not_reached(self.not_reached_input()))
+        return self._coded
 
     def totals(self, coded: DataFrame | None = None) -> DataFrame:
         return composite_scores(coded if coded is not None else self.not_reached(), self.built)
@@ -344,9 +359,7 @@ class ScoringPlan:
         return attach_participants(rows, roster_by_login(self.t.roster))
 
     def long_file(self) -> DataFrame:
-        p = self.participants()
-        forms = S.test_forms(self.latest_doc)
-        j = p.join(forms, ["login", "test_qti_id"], "left")
+        j = self.participants()
         is_total = F.coalesce(F.col("_total"), F.lit(False))
         return j.select(
             "isocntcd", "isoalpha3", "isoname", "username", "login",

@@ -61,21 +61,22 @@ def latest_sessions(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def session_items(sessions_with_doc: DataFrame) -> DataFrame:
+def session_items(sessions_with_doc: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (session, itemId) for every object entry of the document's item map.
 
-    Keeps the item's `responses` map for the slot expansion that follows.
+    Keeps the item's `responses` map for the slot expansion that follows; `carry` names further
+    session columns to repeat on every item row.
     """
     s = sessions_with_doc.filter("json_ok")
     exploded = s.select(
-        "delivery_execution_id", "login", "last_update_date", "test_qti_id",
+        "delivery_execution_id", "login", "last_update_date", "test_qti_id", *carry,
         C.text_after_last(F.col("doc.metadata").getItem("Test Languages"), "/").alias("language"),
         F.col("doc.sessionStartTime").alias("session_start"),
         F.col("doc.sessionEndTime").alias("session_end"),
         F.explode(F.col("doc.items")).alias("itemId", "item"),
     ).filter(F.col("item").isNotNull())
     return exploded.select(
-        "delivery_execution_id", "login", "last_update_date", "test_qti_id", "language", "session_start",
+        "delivery_execution_id", "login", "last_update_date", "test_qti_id", *carry, "language", "session_start",
         "session_end", "itemId",
         F.col("item.qtiId").alias("unit_id"), F.col("item.qtiLabel").alias("qti_label"),
         F.col("item.score").alias("score"), F.col("item.maxScore").alias("max_score"),
@@ -245,14 +246,15 @@ def token_prefix_search(deliveries: DataFrame, terms=("1056", "fla")) -> DataFra
     return s.withColumn("tokens", tokens).filter(cond).select("delivery_execution_id", "login", "test_qti_id")
 
 
-def test_forms(latest_with_doc: DataFrame) -> DataFrame:
+def test_form_of_document() -> F.Column:
     """Assembled form from the launch address: the text after 'test-assembly-' up to the next '-'."""
     uri = F.col("doc.ltiParameters").getItem("spec_lti_claim_target_link_uri")
     pattern = "test-assembly-([^-]*)-"
-    return latest_with_doc.select(
-        "login", "test_qti_id",
-        F.when(uri.rlike(pattern), F.regexp_extract(uri, pattern, 1)).alias("test_form"),
-    )
+    return F.when(uri.rlike(pattern), F.regexp_extract(uri, pattern, 1))
+
+
+def test_forms(latest_with_doc: DataFrame) -> DataFrame:
+    return latest_with_doc.select("login", "test_qti_id", test_form_of_document().alias("test_form"))
 
 
 def ingest_deliveries(deliveries: DataFrame) -> DataFrame:
