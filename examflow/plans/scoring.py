@@ -565,3 +565,176 @@ SELECT form, 'FLA25SP' || right(part, 1) AS unit_id,
                  || regexp_extract(cell, '^Part([0-9]+)Ver([0-9]+)$', 2) END AS qtiLabel
 FROM u
 """
+
+_RESPONSES_WITH_UNIT = f"""
+SELECT r.*, s.unit_id, s.login, s.test_qti_id, s.language, s.session_start, s.session_end, s.item_start, s.item_end,
+       s.last_update_date, s.completion_status, s.status_correct, s.score
+FROM ({S.ITEM_RESPONSES_SQL}) r JOIN ({S.SESSION_ITEMS_SQL}) s USING (delivery_execution_id, itemId)
+"""
+
+_UNIT_KINDS = f"""
+built AS ({CB.BUILD_CODEBOOK_SQL}),
+gu AS (SELECT DISTINCT unit_id FROM built WHERE starts_with(resp_cat, 'gap')),
+eu AS (SELECT DISTINCT unit_id FROM built WHERE starts_with(qtiLabel, 'RMMB2'))
+"""
+
+
+def _gap_rows(source: str) -> str:
+    """Gap expansion of the rows of `source` (a relation with delivery_execution_id, itemId, db_resp)."""
+    return f"""
+SELECT * EXCLUDE (gaps, choices, ns, n, db_resp, resp_cat), 'gap_' || n AS resp_cat,
+       CASE WHEN list_contains(gaps, n) THEN choices[len(gaps) - list_position(list_reverse(gaps), n) + 1] END AS db_resp
+FROM (SELECT *, unnest(ns) AS n FROM (
+  SELECT *, list_distinct(list_concat([1, 2, 3, 4, 5]::BIGINT[], gaps)) AS ns FROM (
+    SELECT *, coalesce(list_transform(regexp_extract_all(db_resp, 'gap_([0-9]+)', 1), lambda x: TRY_CAST(x AS BIGINT)),
+                       []::BIGINT[]) AS gaps,
+              coalesce(regexp_extract_all(db_resp, '(choice_[0-9]+)', 1), []::VARCHAR[]) AS choices
+    FROM {source})))
+"""
+
+
+def _embedded_rows(source: str) -> str:
+    """Ten-slot expansion of embedded answers in `source` (rows must contain 'string')."""
+    return f"""
+SELECT * EXCLUDE (obj, i, sub, db_resp, resp_cat),
+       CASE WHEN i = 1 THEN 'RESPONSE' ELSE 'RESPONSE_' || (i - 1) END AS resp_cat,
+       CASE json_type(obj, sub) WHEN 'VARCHAR' THEN json_extract_string(obj, sub) WHEN 'NULL' THEN NULL
+            ELSE CAST(json_extract(obj, sub) AS VARCHAR) END AS db_resp
+FROM (SELECT *, '$."' || unit_id || lpad(CAST(i AS VARCHAR), 2, '0') || '"' AS sub FROM (
+  SELECT *, unnest(range(1, 11)) AS i,
+         CASE WHEN json_valid(db_resp) THEN json_extract(db_resp, '$[2].base.string') END AS obj
+  FROM {source} WHERE contains(db_resp, 'string')))
+"""
+
+
+GAP_RESPONSES_SQL = f"""
+WITH {_UNIT_KINDS},
+resp AS ({_RESPONSES_WITH_UNIT}),
+g AS (SELECT delivery_execution_id, itemId, resp_cat, db_resp FROM resp
+      WHERE EXISTS (SELECT 1 FROM gu WHERE contains(resp.unit_id, gu.unit_id)))
+SELECT delivery_execution_id, itemId, resp_cat, db_resp FROM ({_gap_rows('g')})
+"""
+
+EMBEDDED_RESPONSES_SQL = f"""
+WITH {_UNIT_KINDS},
+resp AS ({_RESPONSES_WITH_UNIT}),
+e AS (SELECT delivery_execution_id, itemId, unit_id, resp_cat, db_resp FROM resp WHERE unit_id IN (SELECT unit_id FROM eu))
+SELECT delivery_execution_id, itemId, resp_cat, db_resp FROM ({_embedded_rows('e')})
+"""
+
+_ATTACHED = f"""
+WITH {_UNIT_KINDS},
+latest AS ({S.LATEST_SESSION_PER_TEST_SQL}),
+dup AS ({S.FLAG_DUPLICATE_ITEMS_SQL}),
+resp AS (SELECT r.* FROM ({_RESPONSES_WITH_UNIT}) r JOIN latest USING (delivery_execution_id)
+         WHERE starts_with(r.test_qti_id, 'FLA-') AND NOT contains(r.itemId, 'FLAS')),
+flag AS (SELECT resp.* EXCLUDE (slot, db_correct),
+                EXISTS (SELECT 1 FROM gu WHERE contains(resp.unit_id, gu.unit_id)) AS is_gap,
+                coalesce(resp.unit_id IN (SELECT unit_id FROM eu), false) AS is_emb FROM resp),
+g AS (SELECT * EXCLUDE (is_gap, is_emb) FROM flag WHERE is_gap),
+e AS (SELECT * EXCLUDE (is_gap, is_emb) FROM flag WHERE is_emb AND NOT is_gap),
+slots AS (SELECT * EXCLUDE (is_gap, is_emb) FROM flag WHERE NOT is_gap AND NOT is_emb
+          UNION ALL BY NAME SELECT * FROM ({_gap_rows('g')})
+          UNION ALL BY NAME SELECT * FROM ({_embedded_rows('e')})),
+opts AS (SELECT * FROM built WHERE coalesce(opt_1, opt_2, opt_3, opt_4, opt_5, opt_6, opt_a, opt_b) IS NOT NULL)
+SELECT s.*, d.dup_std_item, o.qtiLabel, o.domain, o.item_order, o.item_type, o.item_format, o.db_key, o.cq_key,
+       CASE WHEN o.opt_1 = s.db_resp THEN '1' WHEN o.opt_2 = s.db_resp THEN '2' WHEN o.opt_3 = s.db_resp THEN '3'
+            WHEN o.opt_4 = s.db_resp THEN '4' WHEN o.opt_5 = s.db_resp THEN '5' WHEN o.opt_6 = s.db_resp THEN '6'
+            WHEN o.opt_a = s.db_resp THEN 'A' WHEN o.opt_b = s.db_resp THEN 'B' END AS cq_cat,
+       CASE WHEN o.unit_id IS NOT NULL THEN 'present' ELSE 'stimulus' END AS cbk_status,
+       CASE WHEN o.unit_id IS NOT NULL AND d.dup_std_item = '' THEN '1' ELSE '0' END AS in_cq,
+       s.item_end - s.item_start AS item_dur, s.session_end - s.session_start AS session_dur
+FROM slots s JOIN dup d USING (delivery_execution_id, itemId)
+LEFT JOIN opts o ON o.unit_id = s.unit_id AND o.resp_cat IS NOT DISTINCT FROM s.resp_cat
+"""
+
+ATTACH_CODEBOOK_SQL = f"""
+SELECT delivery_execution_id, itemId, resp_cat, login, test_qti_id, unit_id, db_resp, cq_cat, qtiLabel, domain,
+       item_order, item_type, db_key, cq_key, dup_std_item, cbk_status, in_cq
+FROM ({_ATTACHED})
+"""
+
+_SCORED = f"""
+WITH a AS ({_ATTACHED}),
+b AS (SELECT *, CASE WHEN db_resp IS NOT NULL AND db_key IS NOT NULL AND db_resp = db_key THEN '1'
+                     WHEN db_resp IS NOT NULL AND db_key IS NOT NULL THEN '0'
+                     WHEN db_key IS NOT NULL THEN '9' END AS db_score_code FROM a),
+c AS (SELECT *, CASE WHEN completion_status = 'not_attempted' AND status_correct = 'skipped' THEN '7'
+                     WHEN completion_status IN ('unknown', 'completed') AND status_correct = 'skipped' AND item_dur = 0
+                       THEN 't'
+                     WHEN db_score_code = '9' THEN '9' END AS override FROM b)
+SELECT * EXCLUDE (override, cq_cat), coalesce(override, db_score_code) AS score_code,
+       CASE WHEN override IS NOT NULL THEN override ELSE cq_cat END AS cq_cat,
+       coalesce(override, db_score_code) AS cq_score
+FROM c
+"""
+
+SCORE_RESPONSES_SQL = f"""
+SELECT delivery_execution_id, itemId, resp_cat, login, qtiLabel, domain, db_resp, db_key, db_score_code, score_code,
+       cq_cat, cq_score, in_cq
+FROM ({_SCORED})
+"""
+
+_SPEAKING = f"""
+WITH latest AS ({S.LATEST_SESSION_PER_TEST_SQL}),
+items AS (SELECT s.* FROM ({S.SESSION_ITEMS_SQL}) s JOIN latest USING (delivery_execution_id)
+          WHERE contains(s.test_qti_id, 'FLA-S') AND contains(s.itemId, 'FLAS')),
+sessions AS (SELECT delivery_execution_id, max(login) AS login, max(test_qti_id) AS test_qti_id,
+                    max(language) AS language, max(session_start) AS session_start, max(session_end) AS session_end
+             FROM items GROUP BY delivery_execution_id),
+marks AS ({BAND_SPEAKING_MARKS_SQL}),
+lookup AS (SELECT testQtiLabel, unit_id, min(qtiLabel) AS qtiLabel FROM ({FORM_ITEM_LOOKUP_SQL}) GROUP BY ALL)
+SELECT s.delivery_execution_id, s.login, s.test_qti_id, m.unit_id, l.qtiLabel, 'FLA-S' AS domain,
+       TRY_CAST(right(m.unit_id, 1) AS INTEGER) AS item_order, m.db_resp, m.db_resp AS score_code,
+       m.db_resp AS cq_score, m.band AS cq_cat, CASE WHEN l.qtiLabel IS NOT NULL THEN '1' ELSE '0' END AS in_cq,
+       s.language, s.session_start, s.session_end, s.session_end - s.session_start AS session_dur
+FROM sessions s LEFT JOIN marks m USING (login)
+LEFT JOIN lookup l ON l.testQtiLabel = s.test_qti_id AND l.unit_id = m.unit_id
+"""
+
+SPEAKING_SCORES_SQL = f"""
+SELECT delivery_execution_id, login, test_qti_id, unit_id, qtiLabel, domain, item_order, db_resp, score_code,
+       cq_score, cq_cat, in_cq
+FROM ({_SPEAKING})
+"""
+
+_CODED = f"""
+WITH u AS (
+  SELECT delivery_execution_id, login, domain, qtiLabel, item_order, score_code, cq_cat, cq_score, in_cq, item_end,
+         itemId, resp_cat, unit_id, language, session_dur, session_end FROM ({_SCORED})
+  UNION ALL
+  SELECT delivery_execution_id, login, domain, qtiLabel, item_order, score_code, cq_cat, cq_score, in_cq, NULL,
+         NULL, NULL, unit_id, language, session_dur, session_end FROM ({_SPEAKING})),
+e AS (SELECT *, coalesce(in_cq = '1' AND cq_cat IS NOT NULL AND cq_cat NOT IN ('t', 'u'), false) AS elig FROM u),
+n AS (SELECT *, row_number() OVER (PARTITION BY domain, login, elig ORDER BY floor(item_end / 1000) NULLS LAST,
+             item_order NULLS LAST, qtiLabel NULLS LAST, delivery_execution_id NULLS LAST, itemId NULLS LAST,
+             resp_cat NULLS LAST) AS rn FROM e),
+a AS (SELECT *, max(CASE WHEN cq_cat <> '9' THEN rn END) OVER (PARTITION BY domain, login, elig) AS am,
+             count(*) OVER (PARTITION BY domain, login, elig) AS sz FROM n),
+f AS (SELECT *, elig AND (am IS NULL OR rn > am + 1) AND (domain IS DISTINCT FROM 'FLA-S' OR sz = 4) AS recode FROM a)
+SELECT * EXCLUDE (score_code, cq_cat, cq_score, elig, rn, am, sz, recode),
+       CASE WHEN recode THEN 'r' ELSE score_code END AS score_code,
+       CASE WHEN recode THEN 'r' ELSE cq_cat END AS cq_cat,
+       CASE WHEN recode THEN 'r' ELSE cq_score END AS cq_score
+FROM f
+"""
+
+CODE_NOT_REACHED_SQL = f"""
+SELECT delivery_execution_id, login, domain, qtiLabel, item_order, score_code, cq_cat, cq_score, in_cq FROM ({_CODED})
+"""
+
+COMPOSITE_SCORES_SQL = f"""
+WITH {_UNIT_KINDS},
+t AS (SELECT unit_id, qtiLabel, domain FROM built WHERE item_type = 'CMC' AND ends_with(qtiLabel, 'T')),
+r AS (SELECT c.language, c.login, c.session_dur, c.session_end, c.cq_score, t.qtiLabel, t.domain
+      FROM ({_CODED}) c JOIN t ON c.unit_id = t.unit_id
+      WHERE c.in_cq = '1' AND c.language IS NOT NULL AND c.login IS NOT NULL AND c.session_dur IS NOT NULL
+        AND c.session_end IS NOT NULL),
+g AS (SELECT language, login, session_dur, session_end, qtiLabel, domain,
+             CASE WHEN bool_and(coalesce(cq_score = '9', false)) THEN '9'
+                  ELSE CAST(count(*) FILTER (WHERE cq_score = '1') AS VARCHAR) END AS cq_score
+      FROM r GROUP BY ALL)
+SELECT language, login, session_dur, session_end, qtiLabel, domain, cq_score, cq_score AS cq_cat,
+       cq_score AS score_code, '1' AS in_cq
+FROM g
+"""

@@ -427,3 +427,88 @@ SELECT delivery_execution_id, login, test_qti_id FROM t
 WHERE len(list_filter(tokens, lambda x: starts_with(x, '1056'))) > 0
   AND len(list_filter(tokens, lambda x: starts_with(x, 'fla'))) > 0
 """
+
+_VALID_SESSIONS = "(SELECT DISTINCT * FROM deliveries WHERE json_valid(raw_data))"
+
+SESSION_ITEMS_SQL = f"""
+WITH i AS (
+  SELECT v.delivery_execution_id, v.login, v.last_update_date, v.test_qti_id,
+         json_extract_string(v.raw_data, '$.metadata."Test Languages"') AS lang_uri,
+         TRY_CAST(json_extract(v.raw_data, '$.sessionStartTime') AS BIGINT) AS session_start,
+         TRY_CAST(json_extract(v.raw_data, '$.sessionEndTime') AS BIGINT) AS session_end,
+         e.key AS itemId, e.value AS item, e.type AS t
+  FROM {_VALID_SESSIONS} v, json_each(v.raw_data, '$.items') e)
+SELECT delivery_execution_id, login, last_update_date, test_qti_id, regexp_extract(lang_uri, '[^/]*$') AS language,
+       session_start, session_end, itemId,
+       json_extract_string(item, '$.qtiId') AS unit_id, json_extract_string(item, '$.qtiLabel') AS qti_label,
+       TRY_CAST(json_extract(item, '$.score') AS DOUBLE) AS score,
+       TRY_CAST(json_extract(item, '$.maxScore') AS DOUBLE) AS max_score,
+       TRY_CAST(json_extract(item, '$.duration') AS BIGINT) AS duration,
+       TRY_CAST(json_extract(item, '$.numAttempts') AS INTEGER) AS num_attempts,
+       TRY_CAST(json_extract(item, '$.itemStartTime') AS BIGINT) AS item_start,
+       TRY_CAST(json_extract(item, '$.itemEndTime') AS BIGINT) AS item_end,
+       TRY_CAST(json_extract(item, '$.submissionTime') AS BIGINT) AS submission_time,
+       json_extract_string(item, '$.statusCorrect') AS status_correct,
+       json_extract_string(item, '$.completionStatus') AS completion_status
+FROM i WHERE t = 'OBJECT'
+"""
+
+_ITEM_JSON = f"""
+  SELECT v.delivery_execution_id, v.login, e.key AS itemId, e.value AS item
+  FROM {_VALID_SESSIONS} v, json_each(v.raw_data, '$.items') e WHERE e.type = 'OBJECT'
+"""
+
+ITEM_RESPONSES_SQL = f"""
+WITH it AS ({_ITEM_JSON}),
+withslots AS (SELECT * FROM it WHERE json_type(item, '$.responses') = 'OBJECT'
+              AND len(json_keys(item, '$.responses')) > 0),
+slots AS (SELECT w.delivery_execution_id, w.itemId, r.key AS slot, r.value AS entry
+          FROM withslots w, json_each(w.item, '$.responses') r)
+SELECT delivery_execution_id, itemId, slot, regexp_replace(slot, '^.*RESPONSE', 'RESPONSE') AS resp_cat,
+       CASE WHEN json_type(entry, '$.value') = 'VARCHAR' THEN json_extract_string(entry, '$.value')
+            WHEN json_type(entry, '$.value') IN ('NULL') THEN NULL
+            ELSE CAST(json_extract(entry, '$.value') AS VARCHAR) END AS db_resp,
+       CASE WHEN json_type(entry, '$.correct') = 'BOOLEAN' THEN CAST(json_extract(entry, '$.correct') AS BOOLEAN) END
+         AS db_correct
+FROM slots
+UNION ALL
+SELECT delivery_execution_id, itemId, NULL, NULL, NULL, NULL FROM it
+WHERE NOT (coalesce(json_type(item, '$.responses') = 'OBJECT', false)
+           AND coalesce(len(json_keys(item, '$.responses')), 0) > 0)
+"""
+
+SESSION_TIMINGS_SQL = f"""
+SELECT delivery_execution_id, itemId, session_end - session_start AS session_dur, item_end - item_start AS item_dur,
+       strftime(make_timestamp(session_start * 1000), '%Y-%m-%d %H:%M:%S') AS session_start_text,
+       strftime(make_timestamp(session_end * 1000), '%Y-%m-%d %H:%M:%S') AS session_end_text,
+       strftime(make_timestamp(item_start * 1000), '%Y-%m-%d %H:%M:%S') AS item_start_text,
+       strftime(make_timestamp(item_end * 1000), '%Y-%m-%d %H:%M:%S') AS item_end_text
+FROM ({SESSION_ITEMS_SQL})
+"""
+
+_LATEST_ITEMS = f"""
+SELECT s.* FROM ({SESSION_ITEMS_SQL}) s
+JOIN ({LATEST_SESSION_PER_TEST_SQL}) l USING (delivery_execution_id)
+"""
+
+FLAG_DUPLICATE_ITEMS_SQL = f"""
+WITH s AS ({_LATEST_ITEMS}),
+r AS (SELECT *, CASE WHEN session_end IS NULL THEN NULL
+                     ELSE dense_rank() OVER (PARTITION BY login, itemId ORDER BY session_end DESC NULLS LAST) END AS rk
+      FROM s)
+SELECT delivery_execution_id, itemId, login, CASE WHEN rk > 1 THEN 'duplicate' ELSE '' END AS dup_std_item FROM r
+"""
+
+CHECK_JSON_VALID_SQL = """
+SELECT DISTINCT delivery_execution_id, coalesce(json_valid(raw_data), false) AS json_valid FROM deliveries
+"""
+
+CHECK_ITEM_KEYS_SQL = """
+WITH d AS (SELECT DISTINCT delivery_execution_id, raw_data FROM deliveries),
+k AS (SELECT delivery_execution_id,
+             CASE WHEN json_valid(raw_data) AND json_type(raw_data, '$.items') = 'OBJECT'
+                  THEN json_keys(raw_data, '$.items') END AS keys FROM d)
+SELECT delivery_execution_id, CAST(len(keys) AS INTEGER) AS n_keys,
+       CASE WHEN keys IS NOT NULL THEN len(list_filter(keys, lambda x: NOT contains(x, 'item-'))) = 0 END AS keys_ok
+FROM k
+"""
