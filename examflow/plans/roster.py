@@ -161,3 +161,30 @@ SELECT isocntcd, c.isoalpha3, isoname,
 FROM c JOIN s ON s.isoalpha3 = c.match_iso
 WHERE coalesce(now_ OR post_ OR pre_, false)
 """
+
+_RECODED_ROSTER = f"""
+SELECT roster.* REPLACE (a.isoalpha3 AS isoalpha3) FROM roster JOIN ({RECODE_COUNTRY_ALIASES_SQL}) a USING (row_no)
+"""
+
+CONSOLIDATED_ROSTER_ALL_SQL = f"""
+WITH r AS ({_RECODED_ROSTER}),
+v AS (SELECT * FROM r WHERE source = 'validated'),
+p AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY username ORDER BY row_no DESC) AS rn
+                                  FROM r WHERE source = 'provisional') q
+      WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM v WHERE v.isoalpha3 = q.isoalpha3)),
+u AS (SELECT * FROM v UNION ALL SELECT * REPLACE (username AS login) FROM p),
+s AS (SELECT * REPLACE (substring(username, 2, 3) AS isocntcd),
+             CASE WHEN regexp_matches(substring(username, 5, 4), '^[0-9]{{4}}$')
+                  THEN CAST(substring(username, 5, 4) AS INTEGER) END AS schid FROM u)
+SELECT * REPLACE (
+  CASE WHEN isoalpha3 = 'BEL' AND schid <= 118 THEN 'QBL' WHEN isoalpha3 = 'BEL' AND schid >= 119 THEN 'QBR'
+       ELSE isoalpha3 END AS isoalpha3,
+  CASE WHEN isoalpha3 = 'BEL' AND schid <= 118 THEN 'Belgium (Flemish)'
+       WHEN isoalpha3 = 'BEL' AND schid >= 119 THEN 'Belgium (French)' ELSE isoname END AS isoname)
+FROM s
+"""
+
+CONSOLIDATE_ROSTER_SQL = f"""
+SELECT row_no, source, login, username, isocntcd, schid, isoalpha3, isoname, batch, mpop1, ppart1
+FROM ({CONSOLIDATED_ROSTER_ALL_SQL})
+"""

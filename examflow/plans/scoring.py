@@ -680,14 +680,15 @@ WITH latest AS ({S.LATEST_SESSION_PER_TEST_SQL}),
 items AS (SELECT s.* FROM ({S.SESSION_ITEMS_SQL}) s JOIN latest USING (delivery_execution_id)
           WHERE contains(s.test_qti_id, 'FLA-S') AND contains(s.itemId, 'FLAS')),
 sessions AS (SELECT delivery_execution_id, max(login) AS login, max(test_qti_id) AS test_qti_id,
-                    max(language) AS language, max(session_start) AS session_start, max(session_end) AS session_end
+                    max(language) AS language, max(session_start) AS session_start, max(session_end) AS session_end,
+                    max(last_update_date) AS last_update_date
              FROM items GROUP BY delivery_execution_id),
 marks AS ({BAND_SPEAKING_MARKS_SQL}),
 lookup AS (SELECT testQtiLabel, unit_id, min(qtiLabel) AS qtiLabel FROM ({FORM_ITEM_LOOKUP_SQL}) GROUP BY ALL)
 SELECT s.delivery_execution_id, s.login, s.test_qti_id, m.unit_id, l.qtiLabel, 'FLA-S' AS domain,
        TRY_CAST(right(m.unit_id, 1) AS INTEGER) AS item_order, m.db_resp, m.db_resp AS score_code,
        m.db_resp AS cq_score, m.band AS cq_cat, CASE WHEN l.qtiLabel IS NOT NULL THEN '1' ELSE '0' END AS in_cq,
-       s.language, s.session_start, s.session_end, s.session_end - s.session_start AS session_dur
+       s.language, s.session_start, s.session_end, s.session_end - s.session_start AS session_dur, s.last_update_date
 FROM sessions s LEFT JOIN marks m USING (login)
 LEFT JOIN lookup l ON l.testQtiLabel = s.test_qti_id AND l.unit_id = m.unit_id
 """
@@ -701,10 +702,13 @@ FROM ({_SPEAKING})
 _CODED = f"""
 WITH u AS (
   SELECT delivery_execution_id, login, domain, qtiLabel, item_order, score_code, cq_cat, cq_score, in_cq, item_end,
-         itemId, resp_cat, unit_id, language, session_dur, session_end FROM ({_SCORED})
+         itemId, resp_cat, unit_id, language, session_dur, session_end, session_start, item_start, item_dur,
+         test_qti_id, last_update_date, score, completion_status, status_correct, item_format, db_key, db_score_code,
+         db_resp FROM ({_SCORED})
   UNION ALL
   SELECT delivery_execution_id, login, domain, qtiLabel, item_order, score_code, cq_cat, cq_score, in_cq, NULL,
-         NULL, NULL, unit_id, language, session_dur, session_end FROM ({_SPEAKING})),
+         NULL, NULL, unit_id, language, session_dur, session_end, session_start, NULL, NULL,
+         test_qti_id, last_update_date, NULL, NULL, NULL, NULL, NULL, db_resp, db_resp FROM ({_SPEAKING})),
 e AS (SELECT *, coalesce(in_cq = '1' AND cq_cat IS NOT NULL AND cq_cat NOT IN ('t', 'u'), false) AS elig FROM u),
 n AS (SELECT *, row_number() OVER (PARTITION BY domain, login, elig ORDER BY floor(item_end / 1000) NULLS LAST,
              item_order NULLS LAST, qtiLabel NULLS LAST, delivery_execution_id NULLS LAST, itemId NULLS LAST,
@@ -738,3 +742,71 @@ SELECT language, login, session_dur, session_end, qtiLabel, domain, cq_score, cq
        cq_score AS score_code, '1' AS in_cq
 FROM g
 """
+
+_ROSTER_BY_LOGIN = f"""
+SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY login ORDER BY row_no DESC) AS rn
+                            FROM ({RO.CONSOLIDATED_ROSTER_ALL_SQL})) WHERE rn = 1
+"""
+
+_ROSTER_COLUMNS_SQL = ", ".join(
+    f"CASE WHEN rr.login IS NOT NULL THEN coalesce(rr.{c}, '') END AS {c}" for c in ROSTER_COLUMNS)
+
+ATTACH_PARTICIPANTS_SQL = f"""
+WITH c AS (SELECT login, qtiLabel, domain, score_code, cq_cat, in_cq FROM ({_CODED})
+           UNION ALL SELECT login, qtiLabel, domain, score_code, cq_cat, in_cq FROM ({COMPOSITE_SCORES_SQL})),
+rr AS ({_ROSTER_BY_LOGIN})
+SELECT c.login, c.qtiLabel, c.domain, c.score_code, c.cq_cat,
+       CASE WHEN rr.login IS NULL THEN '0' ELSE c.in_cq END AS in_cq, {_ROSTER_COLUMNS_SQL}
+FROM c LEFT JOIN rr ON rr.login = c.login
+"""
+
+EXPORT_LONG_FILE_SQL = f"""
+WITH coded AS ({_CODED}),
+rows AS (SELECT *, false AS is_total FROM coded
+         UNION ALL BY NAME SELECT *, true AS is_total FROM ({COMPOSITE_SCORES_SQL})),
+rr AS ({_ROSTER_BY_LOGIN}),
+tf AS ({S.TEST_FORMS_SQL}),
+j AS (SELECT rows.*, tf.test_form, {_ROSTER_COLUMNS_SQL}, rr.login AS _matched
+      FROM rows LEFT JOIN rr ON rr.login = rows.login
+      LEFT JOIN tf ON tf.login = rows.login AND tf.test_qti_id = rows.test_qti_id)
+SELECT isocntcd, isoalpha3, isoname, username, login, CASE WHEN NOT is_total THEN last_update_date END AS last_update_date,
+       domain, mpop1, ppart1, gender, batch, language, test_qti_id AS testQtiLabel, test_form, itemId, qtiLabel, score,
+       CASE WHEN NOT is_total THEN strftime(make_timestamp(session_start * 1000), '%Y-%m-%d %H:%M:%S') END
+         AS sessionStartTime,
+       CASE WHEN NOT is_total THEN strftime(make_timestamp(session_end * 1000), '%Y-%m-%d %H:%M:%S') END
+         AS sessionEndTime,
+       session_dur, strftime(make_timestamp(item_start * 1000), '%Y-%m-%d %H:%M:%S') AS itemStartTime,
+       strftime(make_timestamp(item_end * 1000), '%Y-%m-%d %H:%M:%S') AS itemEndTime, item_dur,
+       completion_status AS item_completionStatus, status_correct AS statusCorrect, unit_id, item_format, item_order,
+       db_key, db_score_code, db_resp, score_code, cq_cat, cq_score,
+       CASE WHEN _matched IS NULL THEN '0' ELSE in_cq END AS in_cq
+FROM j
+"""
+
+SCORE_FREQUENCY_BY_COUNTRY_SQL = f"""
+WITH f AS (SELECT domain, qtiLabel, score_code, isoalpha3 FROM ({EXPORT_LONG_FILE_SQL})
+           WHERE in_cq = '1' AND domain IS NOT NULL AND qtiLabel IS NOT NULL AND score_code IS NOT NULL
+             AND isoalpha3 IS NOT NULL),
+c AS (SELECT domain, qtiLabel, score_code, isoalpha3, count(*) AS n FROM f GROUP BY ALL),
+combos AS (SELECT DISTINCT domain, qtiLabel, score_code FROM f),
+ctry AS (SELECT DISTINCT domain, isoalpha3 FROM f)
+SELECT combos.domain, combos.qtiLabel, combos.score_code, ctry.isoalpha3, coalesce(c.n, 0) AS n
+FROM combos JOIN ctry USING (domain) LEFT JOIN c USING (domain, qtiLabel, score_code, isoalpha3)
+"""
+
+COUNT_NOT_REACHED_SPEAKERS_SQL = f"""
+WITH p AS (SELECT login, count(*) FILTER (WHERE in_cq = '1') AS n_rows,
+                  coalesce(bool_or(in_cq = '1' AND score_code = 'r'), false) AS any_r,
+                  coalesce(bool_or(score_code = 'r'), false) AS has_r
+           FROM ({_CODED}) WHERE domain = 'FLA-S' GROUP BY login)
+SELECT count(*) FILTER (WHERE n_rows = 4 AND any_r) AS n_students, count(*) FILTER (WHERE has_r) AS n_with_r FROM p
+"""
+
+RECONCILE_SCORES_SQL = f"""
+WITH {_UNIT_KINDS},
+l AS (SELECT * FROM ({EXPORT_LONG_FILE_SQL}) WHERE in_cq = '1' AND unit_id NOT IN (SELECT unit_id FROM gu)),
+g AS (SELECT username, unit_id, score,
+             coalesce(sum(CASE WHEN score_code = '1' THEN 1 WHEN score_code IN ('0', '9') THEN 0 END), 0) AS n_correct
+      FROM l WHERE username IS NOT NULL AND unit_id IS NOT NULL AND score IS NOT NULL GROUP BY ALL)
+SELECT username, unit_id, score, n_correct FROM g WHERE CAST(floor(score) AS BIGINT) <> n_correct
+"""
