@@ -107,11 +107,17 @@ def parse_iso_datetime(c) -> Column:
 def json_valid(c) -> Column:
     """True when the text is exactly one well-formed JSON value (surrounding white space allowed).
 
-    Spark's JSON parser stops after the first value, so the text is parsed twice, once inside an
-    array and once as an object member: extra values or stray closing brackets break at least one
-    of the two wrappers. Null text is not valid.
+    Spark's JSON functions stop after the first value, so the text is checked inside two wrappers,
+    as the only element of an array and as the only member of an object: extra values or stray
+    closing brackets break at least one of them. Both checks are streaming token scans. Texts with
+    control characters (which are legal between tokens but not inside strings) take a stricter
+    parse into variants instead. Null text is not valid.
     """
     c = col(c)
+    in_array = F.json_array_length(F.concat(F.lit("["), c, F.lit("]")))
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    streaming = (in_array == 1) & (F.size(in_object) == 1)
     as_array = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$", "array<variant>")
     as_member = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}"))), "$", "map<string,variant>")
-    return F.coalesce((F.array_size(as_array) == 1) & (F.size(as_member) == 1), F.lit(False))
+    strict = (F.array_size(as_array) == 1) & (F.size(as_member) == 1)
+    return F.coalesce(F.when(c.rlike("[\\x00-\\x1f]"), strict).otherwise(streaming), F.lit(False))
