@@ -1,0 +1,139 @@
+"""Partitioned reads from remote services, with the transport supplied by the caller.
+
+- `sliced_api_source`: a Python data source over a paged search API. Each half-open time slice
+  [from, to) is one input partition, so slices are fetched in parallel on the executors; every
+  slice is paged until a short or empty page, and each request is retried once.
+- `events_by_key`: for each key (a session id), page through a search-index snapshot by cursor
+  until an empty page. Keys are spread over tasks; the paging of one key is inherently sequential.
+
+A transport is any picklable callable; it receives a request dict and returns a response dict. No
+network client lives in this module, so the same code runs against a live service or a file-backed
+stand-in.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
+
+# Ship this module's code with the tasks, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+HOUR_MS = 3_600_000
+
+
+def build_payload(time_field: str, start: int, end: int, filters=None, fields=None, page_size: int | None = None,
+                  page_number: int | None = None, search_after=None) -> dict:
+    """Request body: term filters plus the half-open time range, ascending sort on the time field."""
+    body = {
+        "filters": list(filters or []) + [{
+            "field": time_field, "type": "range", "fromValue": start, "toValue": end, "toValueIncluded": False}],
+        "sort": [{"type": "ASC", "field": time_field}],
+    }
+    if fields:
+        body["response"] = {"fields": list(fields)}
+    if page_size is not None:
+        body["pageSize"] = page_size
+    if page_number is not None:
+        body["pageNumber"] = page_number
+    if search_after is not None:
+        body["searchAfter"] = search_after
+    return body
+
+
+def call_with_retry(transport: Callable[[dict], dict], request: dict, attempts: int = 2) -> dict:
+    """Call the transport; on failure try once more (a fresh token or connection is the transport's job)."""
+    for attempt in range(attempts):
+        try:
+            return transport(request)
+        except Exception:
+            if attempt == attempts - 1:
+                raise
+    raise RuntimeError("unreachable")
+
+
+class _Slices(InputPartition):
+    """Consecutive half-open slices read by one task, each with its own requests."""
+
+    def __init__(self, bounds: list[tuple[int, int]]):
+        self.bounds = bounds
+
+
+class _SlicedReader(DataSourceReader):
+    def __init__(self, schema: StructType, options: dict, transport):
+        self.schema, self.options, self.transport = schema, options, transport
+        self.start, self.end = int(options["from_ms"]), int(options["to_ms"])
+        self.step = int(options.get("slice_ms", HOUR_MS))
+
+    def partitions(self):
+        edges = list(range(self.start, self.end, self.step)) + [self.end]
+        slices = list(zip(edges, edges[1:]))
+        per = int(self.options.get("slices_per_partition", "24"))
+        return [_Slices(slices[i:i + per]) for i in range(0, len(slices), per)]
+
+    def read(self, partition: _Slices) -> Iterator[tuple]:
+        names = [f.name for f in self.schema.fields]
+        time_field = self.options.get("time_field", "timestamp")
+        filters = json.loads(self.options.get("filters", "[]"))
+        fields = json.loads(self.options.get("fields", "null"))
+        size = int(self.options.get("page_size", "1000"))
+        for start, end in partition.bounds:
+            page = 1
+            while True:
+                body = build_payload(time_field, start, end, filters, fields, size, page)
+                data = call_with_retry(self.transport, body).get("data") or []
+                for record in data:
+                    yield tuple(record.get(n) for n in names)
+                if len(data) < size:
+                    break
+                page += 1
+
+
+def sliced_api_source(name: str, schema: StructType, transport: Callable[[dict], dict]) -> type[DataSource]:
+    """A data source class named `name`; register it with `spark.dataSource.register(cls)` and read with
+    `spark.read.format(name).option("from_ms", a).option("to_ms", b)`. Other options: slice_ms,
+    slices_per_partition, time_field, filters (JSON list), fields (JSON list), page_size."""
+
+    class SlicedApi(DataSource):
+        @classmethod
+        def name(cls):
+            return name
+
+        def schema(self):
+            return schema
+
+        def reader(self, schema: StructType):
+            return _SlicedReader(schema, dict(self.options), transport)
+
+    return SlicedApi
+
+
+def events_by_key(keys: DataFrame, key_column: str, transport: Callable[[dict], dict], schema: StructType,
+                  page_size: int = 5000, tasks: int | None = None) -> DataFrame:
+    """All records of each key, paged by cursor: the transport gets {key, size, search_after} and
+    returns {"hits": [{"sort": [...], "source": {...}}, ...]}; paging stops at an empty page."""
+    names = [f.name for f in schema.fields]
+    n = tasks or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def fetch(batches):
+        for batch in batches:
+            out = []
+            for key in batch[key_column]:
+                cursor = None
+                while True:
+                    hits = call_with_retry(transport, {"key": key, "size": page_size, "search_after": cursor}).get("hits")
+                    if not hits:
+                        break
+                    out.extend(tuple(h["source"].get(c) for c in names) for h in hits)
+                    cursor = hits[-1]["sort"]
+            yield pd.DataFrame(out, columns=names)
+
+    distinct = keys.select(key_column).filter(keys[key_column].isNotNull()).distinct()
+    return distinct.repartition(n, key_column).mapInPandas(fetch, schema)
