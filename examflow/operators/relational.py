@@ -45,10 +45,12 @@ def zero_filled_counts(counts: DataFrame, combos_keys: list[str], fill_keys: lis
     seen within the same `group_key`; missing cells count 0.
 
     The grid is built by an equi-join on `group_key` between two distinct aggregates of the counts,
-    so its size is the size of the output itself.
+    so its size is the size of the output itself. The fill side (for example domains x countries) is
+    small and held as a local relation, so the join is a broadcast: `group_key` has few values, and
+    a shuffle on it would put each group's whole grid in one task.
     """
     combos = counts.select(*combos_keys).distinct()
-    fills = counts.select(group_key, *fill_keys).distinct()
+    fills = localize_dimension(counts.select(group_key, *fill_keys).distinct())
     grid = combos.join(fills, group_key, "inner")
     keys = list(dict.fromkeys([*combos_keys, *fill_keys]))
     return grid.join(counts, keys, "left").withColumn(value, F.coalesce(F.col(value), F.lit(0)).cast("bigint"))
