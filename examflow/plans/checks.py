@@ -178,3 +178,119 @@ def run_reconcile_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_item_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     items = S.session_items(S.with_document(S.distinct_sessions(Tables(spark, base_dir).deliveries)))
     return item_duration_quantiles(S.session_timings(items))
+
+
+# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+
+def _rule_row(column, dimension, rule, unexpected, examined) -> str:
+    return f"""
+SELECT 'roster' AS "table", '{column}' AS "column", '{dimension}' AS dimension,
+       CASE WHEN u = 0 THEN 'PASSED' ELSE 'FAILED' END AS status, '{rule}' AS expectation_type,
+       u AS unexpected_count, n AS element_count,
+       CASE WHEN e > 0 THEN u * 100.0 / e ELSE 0.0 END AS unexpected_percent,
+       100.0 - CASE WHEN e > 0 THEN u * 100.0 / e ELSE 0.0 END AS percent
+FROM (SELECT {unexpected} AS u, {examined} AS e, (SELECT count(*) FROM roster) AS n FROM roster)"""
+
+
+QUALITY_SUITE_REPORT_SQL = "\nUNION ALL".join([
+    _rule_row("username", "Completeness", "expect_column_values_to_not_be_null",
+              "count(*) FILTER (WHERE username IS NULL)", "count(*)"),
+    _rule_row("username", "Uniqueness", "expect_column_values_to_be_unique",
+              "coalesce((SELECT sum(c) FROM (SELECT count(*) AS c FROM roster WHERE username IS NOT NULL "
+              "GROUP BY username HAVING count(*) > 1)), 0)", "count(username)"),
+    _rule_row("username", "Validity", "expect_column_value_lengths_to_equal",
+              "count(*) FILTER (WHERE username IS NOT NULL AND length(username) <> 11)", "count(username)"),
+    _rule_row("gender", "Validity", "expect_column_values_to_be_in_set",
+              "count(*) FILTER (WHERE gender IS NOT NULL AND gender NOT IN ('1', '2'))", "count(gender)"),
+    _rule_row("ppart1", "Validity", "expect_column_values_to_be_in_set",
+              "count(*) FILTER (WHERE ppart1 IS NOT NULL AND ppart1 NOT IN ('0', '1', '2', '3', '4', '5', '9'))",
+              "count(ppart1)"),
+    _rule_row("login; username", "Consistency", "expect_column_pair_values_to_be_equal",
+              "count(*) FILTER (WHERE NOT (login IS NULL AND username IS NULL) AND login IS DISTINCT FROM username)",
+              "count(*) FILTER (WHERE NOT (login IS NULL AND username IS NULL))"),
+])
+
+RESPONSE_SLOTS_BY_LISTING_SQL = f"""
+WITH v AS (SELECT DISTINCT login FROM roster WHERE source = 'validated'),
+d AS (SELECT DISTINCT delivery_execution_id, login, raw_data FROM deliveries
+      WHERE starts_with(test_qti_id, 'FLA-') AND login IN (SELECT login FROM v) AND json_valid(raw_data)),
+it AS (SELECT d.login, e.key AS itemId, e.value AS item FROM d, json_each(d.raw_data, '$.items') e),
+sl AS (SELECT it.login, it.itemId, json_extract_string(it.item, '$.qtiLabel') AS unit_id, r.key AS resp_cat
+       FROM it, json_each(it.item, '$.responses') r WHERE json_type(it.item, '$.responses') = 'OBJECT'),
+b AS ({CB.BUILD_CODEBOOK_SQL})
+SELECT DISTINCT sl.login, sl.itemId, sl.unit_id, sl.resp_cat, b.qtiLabel
+FROM sl JOIN b ON b.unit_id = sl.unit_id AND b.resp_cat = sl.resp_cat
+"""
+
+RECONCILE_SOURCES_SQL = f"""
+WITH gu AS (SELECT DISTINCT unit_id FROM ({CB.BUILD_CODEBOOK_SQL}) WHERE starts_with(resp_cat, 'gap')),
+l AS (SELECT DISTINCT a.login, a.qtiLabel FROM ({SC._ATTACHED}) a WHERE a.in_cq = '1'
+      AND NOT EXISTS (SELECT 1 FROM gu WHERE gu.unit_id = a.unit_id) AND a.login IS NOT NULL
+      AND a.qtiLabel IS NOT NULL),
+r AS (SELECT DISTINCT login, qtiLabel FROM ({RESPONSE_SLOTS_BY_LISTING_SQL})
+      WHERE login IS NOT NULL AND qtiLabel IS NOT NULL)
+SELECT coalesce(l.login, r.login) AS login, coalesce(l.qtiLabel, r.qtiLabel) AS qtiLabel,
+       CASE WHEN l.login IS NOT NULL AND r.login IS NOT NULL THEN 'match' WHEN l.login IS NOT NULL THEN 'dat'
+            ELSE 'sql' END AS source
+FROM l FULL JOIN r ON l.login = r.login AND l.qtiLabel = r.qtiLabel
+"""
+
+RECONCILE_ROW_COUNTS_SQL = f"""
+WITH v AS (SELECT DISTINCT delivery_execution_id, raw_data FROM deliveries WHERE json_valid(raw_data)),
+ei AS (SELECT count(*) AS n FROM v, json_each(v.raw_data, '$.items') e WHERE e.type <> 'NULL'),
+si AS ({S.SESSION_ITEMS_SQL}),
+it AS (SELECT v.delivery_execution_id, e.key AS itemId, e.value AS item
+       FROM v, json_each(v.raw_data, '$.items') e WHERE e.type = 'OBJECT'),
+er AS (SELECT sum(greatest(CASE WHEN json_type(item, '$.responses') = 'OBJECT'
+                                THEN len(json_keys(item, '$.responses')) ELSE 0 END, 1)) AS n FROM it),
+ir AS ({S.ITEM_RESPONSES_SQL}),
+{SC._UNIT_KINDS},
+ru AS (SELECT ir.*, si.unit_id FROM ir JOIN si USING (delivery_execution_id, itemId)),
+eg AS (SELECT 5 * count(*) AS n FROM ru WHERE EXISTS (SELECT 1 FROM gu WHERE contains(ru.unit_id, gu.unit_id))),
+ee AS (SELECT 10 * count(*) AS n FROM ru WHERE unit_id IN (SELECT unit_id FROM eu) AND contains(db_resp, 'string')),
+c AS (
+  SELECT 'items' AS step, (SELECT n FROM ei) AS expected, (SELECT count(*) FROM si) AS actual
+  UNION ALL SELECT 'responses', (SELECT n FROM er), (SELECT count(*) FROM ir)
+  UNION ALL SELECT 'gaps', (SELECT n FROM eg), (SELECT count(*) FROM ({SC.GAP_RESPONSES_SQL}))
+  UNION ALL SELECT 'embedded', (SELECT n FROM ee), (SELECT count(*) FROM ({SC.EMBEDDED_RESPONSES_SQL})))
+SELECT step, CAST(expected AS BIGINT) AS expected, CAST(actual AS BIGINT) AS actual, expected = actual AS ok FROM c
+"""
+
+_INT = "('BIGINT', 'UBIGINT')"
+_NUM = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+
+def _field_check(key: str) -> str:
+    t = f"json_type(item, '$.\"{key}\"')"
+    if key in STRING_KEYS:
+        ok = f"{t} = 'VARCHAR'"
+    elif key in INTEGER_KEYS:
+        ok = f"{t} IN {_INT}"
+    elif key in OBJECT_KEYS:
+        ok = f"{t} = 'OBJECT'"
+    else:
+        ok = f"{t} IN {_NUM}"
+    rng = (f" WHEN TRY_CAST(json_extract(item, '$.\"{key}\"') AS BIGINT) < 0 THEN 'range'"
+           if key == "numAttempts" else "")
+    return (f"SELECT delivery_execution_id, itemId, '{key}' AS field, CASE WHEN {t} IS NULL THEN 'missing' "
+            f"WHEN NOT ({ok}) THEN 'type'{rng} END AS problem FROM it WHERE t = 'OBJECT'")
+
+
+ITEM_SCHEMA_VIOLATIONS_SQL = f"""
+WITH v AS (SELECT DISTINCT delivery_execution_id, raw_data FROM deliveries WHERE json_valid(raw_data)),
+it AS (SELECT v.delivery_execution_id, e.key AS itemId, e.value AS item, e.type AS t
+       FROM v, json_each(v.raw_data, '$.items') e),
+sl AS (SELECT it.delivery_execution_id, it.itemId, r.key AS slot, r.value AS entry, r.type AS et
+       FROM it, json_each(it.item, '$.responses') r WHERE it.t = 'OBJECT' AND json_type(it.item, '$.responses') = 'OBJECT'),
+checks AS (
+  SELECT delivery_execution_id, itemId, 'item' AS field, 'type' AS problem FROM it WHERE t <> 'OBJECT'
+  UNION ALL {" UNION ALL ".join(_field_check(k) for k in REQUIRED_KEYS)}
+  UNION ALL SELECT delivery_execution_id, itemId, 'responses.' || slot, CASE WHEN et <> 'OBJECT' THEN 'type' END FROM sl
+  UNION ALL SELECT delivery_execution_id, itemId, 'responses.' || slot || '.value',
+                   CASE WHEN et = 'OBJECT' AND json_type(entry, '$.value') IS NOT NULL
+                             AND json_type(entry, '$.value') <> 'VARCHAR' THEN 'type' END FROM sl
+  UNION ALL SELECT delivery_execution_id, itemId, 'responses.' || slot || '.correct',
+                   CASE WHEN et = 'OBJECT' AND json_type(entry, '$.correct') IS NOT NULL
+                             AND json_type(entry, '$.correct') <> 'BOOLEAN' THEN 'type' END FROM sl)
+SELECT delivery_execution_id, itemId, field, problem FROM checks WHERE problem IS NOT NULL
+"""

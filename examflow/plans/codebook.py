@@ -203,3 +203,19 @@ SELECT unit_id, resp_cat, qtiLabel, cq_key, db_key, found_key,
          AS "check"
 FROM f
 """
+
+
+def _codebook_coverage_sql() -> str:
+    from examflow.plans.sessions import SESSION_ITEMS_SQL
+
+    return f"""
+WITH d AS (SELECT DISTINCT unit_id FROM ({SESSION_ITEMS_SQL}) WHERE starts_with(test_qti_id, 'FLA-')
+           AND unit_id IS NOT NULL),
+c AS (SELECT DISTINCT unit_id FROM ({BUILD_CODEBOOK_SQL}))
+SELECT unit_id, 'data_only' AS side FROM d WHERE unit_id NOT IN (SELECT unit_id FROM c)
+UNION ALL
+SELECT unit_id, 'codebook_only' AS side FROM c WHERE unit_id NOT IN (SELECT unit_id FROM d)
+"""
+
+
+CODEBOOK_COVERAGE_SQL = _codebook_coverage_sql()

@@ -280,3 +280,17 @@ SELECT * FROM (UNPIVOT (SELECT count(CRASH_UNIT_ID) AS CRASH_UNIT_ID, count(CRAS
     count(YEAR) AS YEAR, count(VEHICLE_TYPE) AS VEHICLE_TYPE FROM crash_vehicles)
   ON COLUMNS(*) INTO NAME column_name VALUE n_values) WHERE n_values > 0
 """
+
+
+def _profile_columns_sql() -> str:
+    from examflow import schemas
+
+    parts = [
+        f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+        f"count(*) - count({f.name}) AS null_count, count({f.name}) AS non_null_count FROM crashes"
+        for f in schemas.CRASHES.fields
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_COLUMNS_SQL = _profile_columns_sql()

@@ -128,8 +128,9 @@ def load_with_rejects(spark: SparkSession, events: DataFrame, target: str) -> Da
 def run_ingest_ui_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the event table partitioned by event_date (replaced whole on every run) and return it."""
     out = f"{work_dir(spark, 'ingest_ui_events', base_dir)}/events"
-    K.write_table(ingest_ui_events(Tables(spark, base_dir).ui_events), out, ["event_date"])
-    return spark.read.parquet(out).select(
+    table = ingest_ui_events(Tables(spark, base_dir).ui_events)
+    K.write_table(table, out, ["event_date"])
+    return spark.read.schema(table.schema).parquet(out).select(
         "_id", "itemId", "metadata", "tenantId", "batteryId", "messageId", "timestamp", "deliveryId", "responseId",
         "metadataRaw", "domEventType", "last_update_date", "deliveryExecutionId", "meta_type", "event_time",
         "event_date")
@@ -205,3 +206,19 @@ WITH r AS (SELECT _id, CASE WHEN itemId IS NULL THEN 'null_itemId'
 n AS (SELECT *, row_number() OVER (PARTITION BY _id, reason) AS k FROM r)
 SELECT _id, coalesce(reason, 'duplicate_key') AS reason FROM n WHERE reason IS NOT NULL OR k > 1
 """
+
+INGEST_UI_EVENTS_SQL = """
+SELECT DISTINCT _id, itemId, metadata, tenantId, batteryId, messageId, timestamp, deliveryId, responseId,
+       regexp_replace(metadataRaw, 'data:image/[A-Za-z0-9.+-]+;base64,[A-Za-z0-9+/=]*', '[image removed]', 'g')
+         AS metadataRaw,
+       domEventType, last_update_date, deliveryExecutionId,
+       CASE WHEN json_valid(metadata) THEN json_extract_string(metadata, '$.type') END AS meta_type,
+       make_timestamp(timestamp * 1000) AS event_time, CAST(make_timestamp(timestamp * 1000) AS DATE) AS event_date
+FROM ui_events
+"""
+
+HOURLY_EVENT_COUNTS_STREAM_SQL = """
+SELECT make_timestamp(CAST(floor(timestamp / 3600000) AS BIGINT) * 3600000000) AS hour_start, domEventType,
+       count(DISTINCT _id) AS n_events
+FROM ui_events GROUP BY ALL
+"""

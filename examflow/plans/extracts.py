@@ -51,7 +51,7 @@ def incremental_extract(spark: SparkSession, extract: DataFrame, target: str, ov
     else:
         pending = extract
     K.write_table(pending, target, ["country"], dynamic=True)
-    return spark.read.parquet(target).select(*EXTRACT_COLUMNS)
+    return spark.read.schema(extract.schema).parquet(target).select(*EXTRACT_COLUMNS)
 
 
 def run_extract_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,8 +72,9 @@ def ingest_deliveries_job(spark: SparkSession, deliveries: DataFrame, target: st
     K.write_table(table.filter(~F.col("json_ok")).select(*deliveries.columns), f"{target}/quarantine")
     session_cols = ["delivery_execution_id", "login", "test_qti_id", "country", "last_update_date", "is_deleted",
                     "json_ok", "session_start", "session_end", "n_items"]
-    K.write_table(table.select(*session_cols), f"{target}/sessions", ["country"])
-    return spark.read.parquet(f"{target}/sessions").select(*session_cols)
+    sessions = table.select(*session_cols)
+    K.write_table(sessions, f"{target}/sessions", ["country"])
+    return spark.read.schema(sessions.schema).parquet(f"{target}/sessions").select(*session_cols)
 
 
 def run_ingest_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,8 +98,9 @@ def score_assessment(spark: SparkSession, t: Tables, target: str, run_date: str
     one dated CSV folder per country and domain, with row counts around each expansion."""
     plan = SC.ScoringPlan(t)
     long_rows = plan.long_file()
-    K.write_table(long_rows.withColumn("country", F.col("isoalpha3")), f"{target}/long", ["country"])
-    written = spark.read.parquet(f"{target}/long")
+    long_rows = long_rows.withColumn("country", F.col("isoalpha3"))
+    K.write_table(long_rows, f"{target}/long", ["country"])
+    written = spark.read.schema(long_rows.schema).parquet(f"{target}/long")
     K.write_csv_dated(written.drop("country").withColumn("country", F.col("isoalpha3")), f"{target}/csv", "long",
                       run_date, ["country", "domain"])
     K.write_table(CK.reconcile_row_counts(t), f"{target}/row_counts")
@@ -107,3 +109,43 @@ def score_assessment(spark: SparkSession, t: Tables, target: str, run_date: str
 
 def run_score_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_assessment(spark, Tables(spark, base_dir), work_dir(spark, "score_assessment", base_dir))
+
+
+# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+
+EXTRACT_SESSIONS_SQL = f"""
+WITH st AS (SELECT isocntcd AS country, status FROM ({RO.COUNTRY_STATUS_SQL})),
+v AS (SELECT DISTINCT login FROM roster WHERE source = 'validated'),
+d AS (SELECT DISTINCT delivery_execution_id, login, test_qti_id, raw_data FROM deliveries
+      WHERE starts_with(test_qti_id, 'FLA-')),
+c AS (SELECT *, CASE WHEN regexp_matches(substring(login, 2, 3), '^[0-9]{{3}}$') THEN substring(login, 2, 3) END
+             AS country FROM d)
+SELECT delivery_execution_id, login, test_qti_id, c.country, st.status,
+       CASE WHEN json_valid(raw_data)
+            THEN regexp_extract(json_extract_string(raw_data, '$.metadata."Test Languages"'), '[^/]*$') END AS language
+FROM c JOIN st ON st.country = c.country
+WHERE (st.status IN ('now', 'post') AND login IN (SELECT login FROM v))
+   OR (st.status = 'pre' AND regexp_matches(login, '^[125][0-9]{{3}}') AND NOT contains(login, '9999')
+       AND NOT contains(login, 'demo'))
+"""
+
+INGEST_DELIVERIES_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM deliveries),
+j AS (SELECT *, coalesce(json_valid(raw_data) AND regexp_matches(raw_data, '^\s*\{'), false) AS json_ok FROM d)
+SELECT delivery_execution_id, login, test_qti_id,
+       CASE WHEN regexp_matches(substring(login, 2, 3), '^[0-9]{3}$') THEN substring(login, 2, 3) END AS country,
+       last_update_date, is_deleted, json_ok,
+       CASE WHEN json_ok THEN make_timestamp(TRY_CAST(json_extract(raw_data, '$.sessionStartTime') AS BIGINT) * 1000) END
+         AS session_start,
+       CASE WHEN json_ok THEN make_timestamp(TRY_CAST(json_extract(raw_data, '$.sessionEndTime') AS BIGINT) * 1000) END
+         AS session_end,
+       CASE WHEN json_ok AND json_type(raw_data, '$.items') = 'OBJECT'
+            THEN CAST(len(json_keys(raw_data, '$.items')) AS INTEGER) END AS n_items
+FROM j
+"""
+
+UPSERT_SESSIONS_SQL = """
+SELECT DISTINCT delivery_execution_id, row_id, battery_id, delivery_id, is_deleted, last_update_date, login, test_qti_id,
+       test_qti_label, test_qti_title, raw_data
+FROM deliveries
+"""

@@ -136,3 +136,20 @@ m AS (SELECT DISTINCT clusterid, item_id FROM item_mapping)
 SELECT f.object_key, f.deliveryExecutionId, f.clusterid, f.response, f.filename, f.StdID, m.item_id
 FROM f LEFT JOIN m USING (clusterid)
 """
+
+
+def _speaking_audio_files_sql() -> str:
+    from examflow.plans.sessions import ITEM_RESPONSES_SQL, SESSION_ITEMS_SQL
+
+    return rf"""
+WITH r AS (SELECT s.login, s.unit_id, x.db_resp FROM ({ITEM_RESPONSES_SQL}) x
+           JOIN ({SESSION_ITEMS_SQL}) s USING (delivery_execution_id, itemId) WHERE contains(x.itemId, 'FLAS')),
+g AS (SELECT DISTINCT login, unit_id FROM r),
+m AS (SELECT login, unit_id, unnest(regexp_extract_all(db_resp, '([^/\s,]+\.wav)', 1)) AS f FROM r)
+SELECT g.login, g.unit_id, string_agg(m.f, ', ' ORDER BY m.f) AS files, count(m.f) AS n_files
+FROM g LEFT JOIN m ON g.login IS NOT DISTINCT FROM m.login AND g.unit_id IS NOT DISTINCT FROM m.unit_id
+GROUP BY g.login, g.unit_id
+"""
+
+
+SPEAKING_AUDIO_FILES_SQL = _speaking_audio_files_sql()

@@ -512,3 +512,7 @@ SELECT delivery_execution_id, CAST(len(keys) AS INTEGER) AS n_keys,
        CASE WHEN keys IS NOT NULL THEN len(list_filter(keys, lambda x: NOT contains(x, 'item-'))) = 0 END AS keys_ok
 FROM k
 """
+
+LATEST_SESSIONS_STREAM_SQL = f"""
+SELECT login, test_qti_id, delivery_execution_id, last_update_date FROM ({LATEST_SESSION_PER_TEST_SQL})
+"""

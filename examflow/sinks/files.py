@@ -62,13 +62,13 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[st
     A rerun finds every key present and appends nothing, so outputs already written are skipped.
     """
     if table_exists(spark, path):
-        done = spark.read.parquet(path).select(*keys).distinct()
+        done = spark.read.schema(df.schema).parquet(path).select(*keys).distinct()
         new = df.join(done, keys, "left_anti")
         mode = "append"
     else:
         new, mode = df, "overwrite"
     write_table(new, path, partition_by, mode=mode)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
