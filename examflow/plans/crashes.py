@@ -294,3 +294,13 @@ def _profile_columns_sql() -> str:
 
 
 PROFILE_COLUMNS_SQL = _profile_columns_sql()
+
+_CRASH_LOAD_COUNTS_SQL = f"""
+SELECT 'crash' AS target, (SELECT count(*) FROM crashes) AS rows_read, (SELECT count(*) FROM ({CLEAN_CRASHES_SQL})) AS rows_loaded
+UNION ALL SELECT 'vehicle', (SELECT count(*) FROM crash_vehicles), (SELECT count(*) FROM ({CLEAN_VEHICLES_SQL}))
+UNION ALL SELECT 'person', (SELECT count(*) FROM crash_people), (SELECT count(*) FROM ({CLEAN_PEOPLE_SQL}))
+"""
+
+CRASH_LOAD_SQL = f"""
+SELECT target, rows_read, rows_loaded, rows_read - rows_loaded AS rows_dropped FROM ({_CRASH_LOAD_COUNTS_SQL})
+"""

@@ -222,3 +222,9 @@ SELECT make_timestamp(CAST(floor(timestamp / 3600000) AS BIGINT) * 3600000000) A
        count(DISTINCT _id) AS n_events
 FROM ui_events GROUP BY ALL
 """
+
+SNAKE_CASE_COLUMNS_SQL = r"""
+SELECT column_name AS original, lower(regexp_replace(column_name, '([a-z0-9])([A-Z])', '\1_\2', 'g')) AS renamed,
+       CAST(row_number() OVER () AS INTEGER) AS position
+FROM (DESCRIBE ui_events)
+"""

@@ -153,3 +153,14 @@ GROUP BY g.login, g.unit_id
 
 
 SPEAKING_AUDIO_FILES_SQL = _speaking_audio_files_sql()
+
+EXPORT_FLAGGED_MEDIA_SQL = f"""
+WITH k AS ({PARSE_RECORDING_KEYS_SQL}),
+j AS (SELECT r.rating_id, r.login, r.isoname, r.item_id, r.item_code, r.audio_filename, r.flag, k.object_key
+      FROM speaking_ratings r LEFT JOIN k ON r.login = k.StdID AND r.item_id = k.item_id),
+o AS (SELECT *, row_number() OVER (PARTITION BY login, item_code, audio_filename
+                                   ORDER BY rating_id, object_key IS NULL, object_key) AS rn FROM j),
+a AS (SELECT * FROM o WHERE rn = 1 AND object_key IS NOT NULL AND flag = 'black')
+SELECT a.login, a.isoname, a.item_id, a.item_code, a.object_key, b.size_bytes, b.content
+FROM a JOIN audio_objects b USING (object_key) WHERE octet_length(b.content) > 0
+"""
