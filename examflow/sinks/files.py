@@ -76,3 +76,11 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
+
+
+def write_json(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """JSON lines, optionally one folder per partition value (e.g. one extract per country)."""
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.json(path)
