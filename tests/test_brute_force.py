@@ -136,3 +136,12 @@ def test_review_sample_is_a_bounded_subset_of_candidates(spark, base):
     sample = [tuple(r) for r in recordings.run_recording_review_sample(spark, base).collect()]
     assert len(sample) == min(100, len(candidates)) and len(set(sample)) == len(sample)
     assert set(sample) <= candidates
+
+
+def test_session_time_outliers_lie_outside_their_fences(spark, base):
+    from examflow.plans import reports
+
+    out = reports.run_session_time_outliers(spark, base).collect()
+    assert out, "expected some outliers in the sample data"
+    for r in out:
+        assert (r.side == "short" and r.session_dur < r.low) or (r.side == "long" and r.session_dur > r.high)
