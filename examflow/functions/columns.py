@@ -121,3 +121,12 @@ def json_valid(c) -> Column:
     as_member = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}"))), "$", "map<string,variant>")
     strict = (F.array_size(as_array) == 1) & (F.size(as_member) == 1)
     return F.coalesce(F.when(c.rlike("[\\x00-\\x1f]"), strict).otherwise(streaming), F.lit(False))
+
+
+def json_text(c, escape_controls: bool = False) -> Column:
+    """A nested value as JSON text; optionally double-escape tabs and newlines, for targets that
+    unescape once on load."""
+    t = F.to_json(col(c))
+    if escape_controls:
+        t = F.replace(F.replace(t, F.lit("\\t"), F.lit("\\\\t")), F.lit("\\n"), F.lit("\\\\n"))
+    return t

@@ -21,16 +21,27 @@ def bounded_values(df: DataFrame, column: str, limit: int = INLINE_VALUE_LIMIT):
     return sorted(r[0] for r in rows)
 
 
-def flag_contains_any(df: DataFrame, column: str, patterns: DataFrame, pattern_column: str, flag: str) -> DataFrame:
-    """Add boolean `flag`: `column` contains at least one of the patterns as a substring."""
-    values = bounded_values(patterns, pattern_column)
+def flag_contains_any(df: DataFrame, column: str, patterns: DataFrame, pattern_column: str, flag: str,
+                      limit: int = INLINE_VALUE_LIMIT) -> DataFrame:
+    """Add boolean `flag`: `column` contains at least one of the patterns as a substring.
+
+    Up to `limit` patterns become a literal array tested inside the expression. Beyond that the
+    match is an equi-join: every substring of the searched values with a length that some pattern
+    has is joined to the patterns, so nothing is compared pair by pair.
+    """
+    values = bounded_values(patterns, pattern_column, limit)
     if values is not None:
         arr = F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
         match = F.exists(arr, lambda p: F.col(column).contains(p))
         return df.withColumn(flag, F.coalesce(match, F.lit(False)))
-    ids = df.select(column).filter(F.col(column).isNotNull()).distinct()
     p = patterns.select(F.col(pattern_column).alias("_pattern")).filter(F.col("_pattern").isNotNull()).distinct()
-    matched = ids.join(p, F.col(column).contains(F.col("_pattern")), "left_semi").withColumn(flag, F.lit(True))
+    lengths = [r[0] for r in p.select(F.length("_pattern")).distinct().collect()]
+    ids = df.select(column).filter(F.col(column).isNotNull()).distinct()
+    starts = F.sequence(F.lit(1), F.length(column) - F.col("_n") + 1)
+    pieces = ids.select(column, F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_n")) \
+        .filter(F.length(column) >= F.col("_n")) \
+        .select(column, F.explode(F.transform(starts, lambda i: F.substring(F.col(column), i, F.col("_n")))).alias("_pattern"))
+    matched = pieces.join(p, "_pattern", "left_semi").select(column).distinct().withColumn(flag, F.lit(True))
     return df.join(matched, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

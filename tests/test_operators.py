@@ -4,6 +4,8 @@ import io
 import random
 import wave
 
+from pyspark.sql import functions as F
+
 from examflow.functions import columns as C
 from examflow.functions import jsonwalk as J
 from examflow.functions.wav import wav_duration
@@ -122,3 +124,20 @@ def test_event_durations_case(spark):
                                      "metadata string")
     out = {r.deliveryExecutionId: (r.dur_ui_1, r.dur_ui_2) for r in EV.event_durations(df).collect()}
     assert out == {"e1": (3.0, 5.0), "e2": (0.0, 0.0)}
+
+
+def test_contains_match_is_the_same_inline_and_by_join(spark):
+    from examflow.operators import relational as R
+
+    df = spark.createDataFrame([("FLALDD2201",), ("XLDD22",), ("FLARMC1001",), (None,), ("",)], "u string")
+    pats = spark.createDataFrame([("LDD22",), ("RMC1",), ("ZZZZZZZZZZZZ",)], "p string")
+    inline = {r.u: r.f for r in R.flag_contains_any(df, "u", pats, "p", "f").collect()}
+    joined = {r.u: r.f for r in R.flag_contains_any(df, "u", pats, "p", "f", limit=1).collect()}
+    assert inline == joined == {"FLALDD2201": True, "XLDD22": True, "FLARMC1001": True, None: False, "": False}
+
+
+def test_json_text_escaping(spark):
+    df = spark.createDataFrame([("a\tb\nc",)], "s string").select(F.struct("s").alias("v"))
+    plain, escaped = df.select(C.json_text("v").alias("p"), C.json_text("v", True).alias("e")).first()
+    assert plain == '{"s":"a\\tb\\nc"}'
+    assert escaped == '{"s":"a\\\\tb\\\\nc"}'
