@@ -84,12 +84,10 @@ def country_status(countries: DataFrame, roster: DataFrame, batch: str = "3") ->
         F.bool_or(validated).alias("post"),
         F.bool_or(F.col("source") == "provisional").alias("pre"),
     )
-    c = country_codes(countries).withColumn("match_iso", recode("isoalpha3", COUNTRY_LIST_ALIASES))
-    status = (
-        F.when(F.col("now"), "now").when(F.col("post"), "post").when(F.col("pre"), "pre")
-    )
+    c = country_codes(countries).withColumn("isoalpha3", recode("isoalpha3", COUNTRY_LIST_ALIASES))
+    status = F.when(F.col("now"), "now").when(F.col("post"), "post").when(F.col("pre"), "pre")
     return (
-        c.join(per_country.withColumnRenamed("isoalpha3", "match_iso"), "match_iso", "inner")
+        c.join(per_country, "isoalpha3", "inner")
         .select("isocntcd", "isoalpha3", "isoname", status.alias("status"))
         .filter(F.col("status").isNotNull())
     )
@@ -154,9 +152,9 @@ WITH r AS (SELECT roster.* REPLACE (a.isoalpha3 AS isoalpha3) FROM roster
            JOIN ({RECODE_COUNTRY_ALIASES_SQL}) a USING (row_no)),
 s AS (SELECT isoalpha3, bool_or(source = 'validated' AND batch = '3') AS now_, bool_or(source = 'validated') AS post_,
              bool_or(source = 'provisional') AS pre_ FROM r GROUP BY isoalpha3),
-c AS (SELECT *, CASE WHEN isoalpha3 IN ('QBR', 'QBL') THEN 'BEL' WHEN isoalpha3 = 'TWN' THEN 'TAP' ELSE isoalpha3 END
-             AS match_iso FROM ({COUNTRY_CODES_SQL}))
-SELECT isocntcd, c.isoalpha3, isoname,
+c AS (SELECT isocntcd, isoname, CASE WHEN isoalpha3 IN ('QBR', 'QBL') THEN 'BEL' WHEN isoalpha3 = 'TWN' THEN 'TAP'
+             ELSE isoalpha3 END AS match_iso FROM ({COUNTRY_CODES_SQL}))
+SELECT isocntcd, c.match_iso AS isoalpha3, isoname,
        CASE WHEN now_ THEN 'now' WHEN post_ THEN 'post' WHEN pre_ THEN 'pre' END AS status
 FROM c JOIN s ON s.isoalpha3 = c.match_iso
 WHERE coalesce(now_ OR post_ OR pre_, false)

@@ -410,7 +410,7 @@ def reconcile_scores(long_rows: DataFrame, built: DataFrame) -> DataFrame:
         .groupBy("username", "unit_id", "score")
         .agg(F.coalesce(F.sum(check), F.lit(0)).cast("bigint").alias("n_correct"))
     )
-    return g.filter(F.floor(F.col("score")).cast("bigint") != F.col("n_correct"))
+    return g.filter(F.col("score").cast("bigint") != F.col("n_correct"))
 
 
 def export_wide(long_rows: DataFrame, built: DataFrame, domain: str, items: list[str] | None = None) -> DataFrame:
@@ -808,5 +808,5 @@ l AS (SELECT * FROM ({EXPORT_LONG_FILE_SQL}) WHERE in_cq = '1' AND unit_id NOT I
 g AS (SELECT username, unit_id, score,
              coalesce(sum(CASE WHEN score_code = '1' THEN 1 WHEN score_code IN ('0', '9') THEN 0 END), 0) AS n_correct
       FROM l WHERE username IS NOT NULL AND unit_id IS NOT NULL AND score IS NOT NULL GROUP BY ALL)
-SELECT username, unit_id, score, n_correct FROM g WHERE CAST(floor(score) AS BIGINT) <> n_correct
+SELECT username, unit_id, score, n_correct FROM g WHERE CAST(trunc(score) AS BIGINT) <> n_correct
 """

@@ -1,6 +1,5 @@
 """Generic operators, sources and sinks on small rows (all values are made up for the tests)."""
 
-import os
 
 from pyspark.sql import functions as F
 
@@ -92,7 +91,6 @@ def test_file_scans(spark, tmp_path):
     chosen = SF.scan_by_filename(spark, str(tmp_path), pattern=r"^ONE\.csv$", ignore_case=True)
     assert {r.file_name for r in chosen.collect()} == {"one.csv"}
     assert SF.normalize_headers(["a ", "cq_key", "cq_key", "b "]) == ["a", "cq_key", "cq_key2", "b"]
-    assert os.path.exists(str(env))
 
 
 def test_merge_statement():

@@ -26,3 +26,10 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     text = _plan(sessions.run_cohort_sessions(spark, base))
     assert "StringStartsWith(test_qti_id,FLA-)" in text
     assert "ReadSchema: struct<delivery_execution_id:string,login:string,test_qti_id:string>" in text
+
+
+def test_newest_session_choice_never_reads_the_documents(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    text = _plan(sessions.run_latest_session_per_test(spark, base))
+    scans = [line for line in text.split("\n") if "ReadSchema" in line]
+    assert scans and all("raw_data" not in line.split("ReadSchema")[1] for line in scans)
