@@ -41,6 +41,23 @@ def session_time_outliers(items: DataFrame, k: float = 1.5, accuracy: int = 10_0
         "delivery_execution_id", "login", "test_qti_id", "session_dur", "low", "high", "side")
 
 
+def item_time_outliers(items: DataFrame, k: float = 3.0, accuracy: int = 10_000) -> DataFrame:
+    """Item rows whose time (item_dur) lies outside [Q1 - k*IQR, Q3 + k*IQR] of their unit, plus all
+    negative times: a check for broken item timers. Quartiles come from a sketch per unit."""
+    rows = items.filter(F.col("unit_id").isNotNull() & F.col("item_dur").isNotNull())
+    q = rows.groupBy("unit_id").agg(F.percentile_approx("item_dur", [0.25, 0.75], accuracy).alias("q"))
+    bounds = q.select("unit_id", (F.col("q")[0] - k * (F.col("q")[1] - F.col("q")[0])).alias("low"),
+                      (F.col("q")[1] + k * (F.col("q")[1] - F.col("q")[0])).alias("high"))
+    side = (F.when(F.col("item_dur") < 0, "negative").when(F.col("item_dur") < F.col("low"), "short")
+            .when(F.col("item_dur") > F.col("high"), "long"))
+    return rows.join(bounds, "unit_id", "inner").withColumn("side", side).filter(F.col("side").isNotNull()).select(
+        "delivery_execution_id", "itemId", "login", "unit_id", "item_dur", "low", "high", "side")
+
+
+def run_item_time_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return item_time_outliers(SC.ScoringPlan(Tables(spark, base_dir)).items)
+
+
 def run_item_omission_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return item_omission_rates(SC.ScoringPlan(Tables(spark, base_dir)).long_file())
 

@@ -145,3 +145,13 @@ def test_session_time_outliers_lie_outside_their_fences(spark, base):
     assert out, "expected some outliers in the sample data"
     for r in out:
         assert (r.side == "short" and r.session_dur < r.low) or (r.side == "long" and r.session_dur > r.high)
+
+
+def test_item_time_outliers_lie_outside_their_fences(spark, base):
+    from examflow.plans import reports
+
+    out = reports.run_item_time_outliers(spark, base).collect()
+    assert out
+    for r in out:
+        assert ((r.side == "negative" and r.item_dur < 0) or (r.side == "short" and r.item_dur < r.low)
+                or (r.side == "long" and r.item_dur > r.high))
