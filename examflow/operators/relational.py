@@ -22,14 +22,15 @@ def bounded_values(df: DataFrame, column: str, limit: int = INLINE_VALUE_LIMIT):
 
 
 def flag_contains_any(df: DataFrame, column: str, patterns: DataFrame, pattern_column: str, flag: str,
-                      limit: int = INLINE_VALUE_LIMIT) -> DataFrame:
+                      limit: int = INLINE_VALUE_LIMIT, values: list | None = None) -> DataFrame:
     """Add boolean `flag`: `column` contains at least one of the patterns as a substring.
 
     Up to `limit` patterns become a literal array tested inside the expression. Beyond that the
     match is an equi-join: every substring of the searched values with a length that some pattern
     has is joined to the patterns, so nothing is compared pair by pair.
     """
-    values = bounded_values(patterns, pattern_column, limit)
+    if values is None or len(values) > limit:
+        values = bounded_values(patterns, pattern_column, limit)
     if values is not None:
         arr = F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
         match = F.exists(arr, lambda p: F.col(column).contains(p))
@@ -74,11 +75,14 @@ LOCAL_DIMENSION_LIMIT = 100_000
 def localize_dimension(df: DataFrame, limit: int = LOCAL_DIMENSION_LIMIT) -> DataFrame:
     """A small dimension (codebook, form list) as a local relation, so every join against it is a
     broadcast hash join and it is derived once instead of once per use. Only `limit + 1` rows are
-    ever fetched; a larger input is returned unchanged and joined by the planner's own choice."""
+    ever fetched; a larger input is returned unchanged and joined by the planner's own choice. The
+    fetched rows stay available as `.rows` for lookups that are cheaper in Python."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         return df
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    local = df.sparkSession.createDataFrame(rows, df.schema)
+    local.rows = rows
+    return local
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -88,7 +88,10 @@ def slots_type() -> str:
 
 def flag_unit_kinds(responses: DataFrame, built: DataFrame) -> DataFrame:
     """Mark rows of gap units (unit id contains a gap unit id) and embedded units (equal id)."""
-    r = R.flag_contains_any(responses, "unit_id", CB.gap_units(built), "unit_id", "is_gap")
+    rows = getattr(built, "rows", None)
+    gaps = sorted({r.unit_id for r in rows if r.resp_cat and r.resp_cat.startswith("gap") and r.unit_id}) \
+        if rows is not None else None
+    r = R.flag_contains_any(responses, "unit_id", CB.gap_units(built), "unit_id", "is_gap", values=gaps)
     return R.flag_in(r, "unit_id", CB.embedded_units(built), "unit_id", "is_emb")
 
 
