@@ -210,15 +210,11 @@ def speaking_scores(items: DataFrame, marks: DataFrame, lookup: DataFrame) -> Da
     speaking_items = items.filter(
         F.col("test_qti_id").contains(SPEAKING_TEST_MARK) & F.col("itemId").contains(SPEAKING_ITEM_MARK)
     )
-    sessions = speaking_items.groupBy("delivery_execution_id").agg(
-        *[F.max(c).alias(c) for c in ("login", "test_qti_id", "last_update_date", "language", "session_start", "session_end")
-          if c in speaking_items.columns],
-        *[F.max(c).alias(c) for c in ("test_form",) if c in speaking_items.columns]
-    )
-    labels = lookup.groupBy("testQtiLabel", "unit_id").agg(F.min("qtiLabel").alias("qtiLabel"))
-    j = sessions.join(marks.drop("item_order"), "login", "left")
-    j = j.join(labels, (F.col("test_qti_id") == F.col("testQtiLabel")) & (j["unit_id"] == labels["unit_id"]), "left").drop(
-        labels["unit_id"]).drop("testQtiLabel")
+    fields = [c for c in ("login", "test_qti_id", "last_update_date", "language", "session_start", "session_end",
+                          "test_form") if c in speaking_items.columns]
+    sessions = speaking_items.groupBy("delivery_execution_id").agg(*[F.max(c).alias(c) for c in fields])
+    labels = lookup.groupBy(F.col("testQtiLabel").alias("test_qti_id"), "unit_id").agg(F.min("qtiLabel").alias("qtiLabel"))
+    j = sessions.join(marks.drop("item_order"), "login", "left").join(labels, ["test_qti_id", "unit_id"], "left")
     return j.withColumns({
         "domain": F.lit(SPEAKING_DOMAIN),
         "item_order": F.substring("unit_id", -1, 1).try_cast("int"),
