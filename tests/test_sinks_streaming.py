@@ -88,3 +88,21 @@ def test_latest_sessions_stream_ignores_arrival_order(spark, tmp_path):
     batch("deliveries_2.parquet", [("e0", 50), ("e3", 200)])
     out = latest_sessions.run_stream(spark, f"{src}/deliveries_*.parquet", work).collect()
     assert [(r.delivery_execution_id, r.last_update_date) for r in out] == [("e3", 200)]
+
+
+def test_scoring_job_writes_long_table_csv_and_counts(spark, data_root, tmp_path):
+    from examflow.plans import scoring
+    from examflow.sources.tables import Tables
+
+    base = os.path.join(data_root, "sf0.001")
+    target = str(tmp_path / "job")
+    first = EX.score_assessment(spark, Tables(spark, base), target, run_date="20250701")
+    rows = sorted(map(tuple, first.collect()), key=repr)
+    assert rows == sorted(map(tuple, scoring.run_export_long_file(spark, base).collect()), key=repr)
+    csv_root = os.path.join(target, "csv", "long_20250701")
+    countries = [d for d in os.listdir(csv_root) if d.startswith("country=")]
+    assert countries and all(any(x.startswith("domain=") for x in os.listdir(os.path.join(csv_root, c))) for c in countries)
+    counts = {r.step for r in spark.read.parquet(os.path.join(target, "row_counts")).collect()}
+    assert counts == {"items", "responses", "gaps", "embedded"}
+    again = EX.score_assessment(spark, Tables(spark, base), target, run_date="20250701")
+    assert sorted(map(tuple, again.collect()), key=repr) == rows
