@@ -155,3 +155,37 @@ def test_item_time_outliers_lie_outside_their_fences(spark, base):
     for r in out:
         assert ((r.side == "negative" and r.item_dur < 0) or (r.side == "short" and r.item_dur < r.low)
                 or (r.side == "long" and r.item_dur > r.high))
+
+
+def _compact(v):
+    if isinstance(v, tuple) and v[0] == "obj":
+        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(x) for k, x in v[1]) + "}"
+    if isinstance(v, tuple) and v[0] == "num":
+        return v[1]
+    if isinstance(v, list):
+        return "[" + ",".join(_compact(x) for x in v) + "]"
+    return json.dumps(v, ensure_ascii=False)
+
+
+def test_flatten_leaves(spark, base):
+    want = set()
+    for deid, doc in _valid_docs(base).items():
+        items = dict(doc[1]).get("items") if isinstance(doc, tuple) and doc[0] == "obj" else None
+        if not (isinstance(items, tuple) and items[0] == "obj"):
+            continue
+        for item_id, item in items[1]:
+            if not (isinstance(item, tuple) and item[0] == "obj"):
+                continue
+            named = {}
+
+            def walk(members):
+                for k, x in members:
+                    if isinstance(x, tuple) and x[0] == "obj":
+                        walk(x[1])
+                    else:
+                        named[k] = _compact(x) if isinstance(x, list) else _text(x)
+
+            walk(item[1])
+            want |= {(deid, item_id, k, v) for k, v in named.items()}
+    got = {tuple(r) for r in nested.run_flatten_leaves(spark, base).collect()}
+    assert got == want
