@@ -3,7 +3,8 @@
 Events can arrive days late and a hit can be delivered again later, so a watermark would either
 drop late events or keep every id in state forever. Instead each micro-batch appends its new
 (hour, type, _id) rows to an id table partitioned by hour, after an anti join that only touches the
-hours the batch holds; the counts are an aggregate over that table. A micro-batch re-run after a
+hours the batch holds (the table is partitioned by batch and hour, so only those hour folders are
+read); the counts are an aggregate over that table. A micro-batch re-run after a
 failure rewrites its own folder, so nothing is counted twice.
 """
 
@@ -18,21 +19,23 @@ from examflow.sinks import files as K
 
 
 def _seen(spark: SparkSession, ids_path: str, below_batch: int, hours: list) -> DataFrame | None:
+    """Ids stored by earlier micro-batches for the given hours; both filters prune partition folders."""
     fs, p = K._fs(spark, ids_path)
     if not fs.exists(p):
         return None
     df = spark.read.parquet(ids_path)
-    return df.filter((F.col("batch") < below_batch) & F.col("hour_start").isin(*hours)).select("_id", "hour_start")
+    return df.filter((F.col("batch") < below_batch) & F.col("hour_key").isin(*hours)).select("_id", "hour_key")
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ids_path: str) -> None:
-    rows = batch.select("_id", C.hour_start("timestamp").alias("hour_start"), "domEventType").dropDuplicates(["_id"])
-    hours = [r.hour_start for r in rows.select("hour_start").distinct().collect()]
+    rows = batch.select(
+        "_id", C.hour_start("timestamp").alias("hour_start"), F.floor(F.col("timestamp") / 3_600_000).alias("hour_key"),
+        "domEventType").dropDuplicates(["_id"])
+    hours = [r.hour_key for r in rows.select("hour_key").distinct().collect()]
     seen = _seen(spark, ids_path, batch_id, hours) if hours else None
     if seen is not None:
-        rows = rows.join(seen, ["_id", "hour_start"], "left_anti")
-    out = rows.withColumn("batch", F.lit(batch_id))
-    out.write.mode("overwrite").parquet(f"{ids_path}/batch={batch_id}")
+        rows = rows.join(seen, ["_id", "hour_key"], "left_anti")
+    rows.write.mode("overwrite").partitionBy("hour_key").parquet(f"{ids_path}/batch={batch_id}")
 
 
 def hourly_counts(spark: SparkSession, ids_path: str) -> DataFrame:
