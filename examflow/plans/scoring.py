@@ -303,13 +303,16 @@ class ScoringPlan:
 
     Two stages feed several branches and are materialized once: the parsed items of the newest
     sessions (with timings, duplicate flags and the session's test form) and the coded rows after
-    not-reached coding (which also feed the unit totals). The codebook is a small dimension held as
+    not-reached coding (which also feed the unit totals). Jobs that use a stage only once turn its
+    materialization off. The codebook is a small dimension held as
     a local relation, so its joins are broadcasts.
     """
 
-    def __init__(self, tables: Tables, speaking_ratings: DataFrame | None = None, materialize: bool = True):
+    def __init__(self, tables: Tables, speaking_ratings: DataFrame | None = None, materialize: bool = True,
+                 materialize_coded: bool | None = None):
         self.t = tables
         self._materialize = materialize
+        self._materialize_coded = materialize if materialize_coded is None else materialize_coded
         self.built = R.localize_dimension(CB.build_codebook(tables.codebook))
         latest_doc = S.with_document(S.latest_sessions(tables.deliveries)).withColumn(
             "test_form", S.test_form_of_document())
@@ -346,7 +349,8 @@ class ScoringPlan:
 
     def not_reached(self) -> DataFrame:
         if self._coded is None:
-            self._coded = self._stage(code_not_reached(self.not_reached_input()))
+            coded = code_not_reached(self.not_reached_input())
+            self._coded = R.materialize(coded) if self._materialize_coded else coded
         return self._coded
 
     def totals(self, coded: DataFrame | None = None) -> DataFrame:
@@ -457,14 +461,14 @@ def run_embedded_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_attach_codebook(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ScoringPlan(Tables(spark, base_dir)).attached().select(
+    return ScoringPlan(Tables(spark, base_dir), materialize=False).attached().select(
         "delivery_execution_id", "itemId", "resp_cat", "login", "test_qti_id", "unit_id", "db_resp", "cq_cat",
         "qtiLabel", "domain", "item_order", "item_type", "db_key", "cq_key", "dup_std_item", "cbk_status", "in_cq",
     )
 
 
 def run_score_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ScoringPlan(Tables(spark, base_dir)).scored().select(
+    return ScoringPlan(Tables(spark, base_dir), materialize=False).scored().select(
         "delivery_execution_id", "itemId", "resp_cat", "login", "qtiLabel", "domain", "db_resp", "db_key",
         "db_score_code", "score_code", "cq_cat", "cq_score", "in_cq",
     )
@@ -484,20 +488,20 @@ def run_form_item_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_speaking_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ScoringPlan(Tables(spark, base_dir)).speaking().select(
+    return ScoringPlan(Tables(spark, base_dir), materialize=False).speaking().select(
         "delivery_execution_id", "login", "test_qti_id", "unit_id", "qtiLabel", "domain", "item_order", "db_resp",
         "score_code", "cq_score", "cq_cat", "in_cq",
     )
 
 
 def run_code_not_reached(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ScoringPlan(Tables(spark, base_dir)).not_reached().select(
+    return ScoringPlan(Tables(spark, base_dir), materialize_coded=False).not_reached().select(
         "delivery_execution_id", "login", "domain", "qtiLabel", "item_order", "score_code", "cq_cat", "cq_score", "in_cq",
     )
 
 
 def run_composite_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ScoringPlan(Tables(spark, base_dir)).totals()
+    return ScoringPlan(Tables(spark, base_dir), materialize_coded=False).totals()
 
 
 def run_attach_participants(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -515,7 +519,7 @@ def run_score_frequency_by_country(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def run_count_not_reached_speakers(spark: SparkSession, base_dir: str) -> DataFrame:
-    coded = ScoringPlan(Tables(spark, base_dir)).not_reached()
+    coded = ScoringPlan(Tables(spark, base_dir), materialize_coded=False).not_reached()
     return count_not_reached_speakers(coded.filter(F.col("domain") == SPEAKING_DOMAIN))
 
 
