@@ -96,3 +96,11 @@ def test_file_scans(spark, tmp_path):
 def test_merge_statement():
     sql = jdbc.merge_statement("t", "t_staging", ["k", "row_id", "v"], ["k"], ["row_id"])
     assert sql.endswith("ON CONFLICT (k) DO UPDATE SET v = EXCLUDED.v")
+
+
+def test_command_line_lists_and_runs_jobs(tmp_path, data_root, capsys):
+    from examflow.__main__ import jobs, main
+
+    assert "export_long_file" in jobs() and "country_status" in jobs()
+    assert main(["list"]) == 0
+    assert "score_responses" in capsys.readouterr().out
