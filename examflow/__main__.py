@@ -4,7 +4,8 @@
     python -m examflow run <job> <data folder> <output folder> [--format parquet|csv|json]
                            [--master local[*]] [--partition-by COLUMN ...]
 
-A job is any `run_<job>(spark, folder)` function of the modules in `examflow.plans`.
+A job is any `run_<job>(spark, folder)` function of the modules in `examflow.plans`. The output
+folder must not exist yet; nothing is replaced.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     spark = build_session(args.master)
     df = available[args.job](spark, args.data)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if args.partition_by:
         writer = writer.partitionBy(*args.partition_by)
     if args.format == "csv":

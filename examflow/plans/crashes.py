@@ -119,7 +119,7 @@ def fill_down_vehicle_make(vehicles: DataFrame) -> DataFrame:
 def crash_load(spark: SparkSession, t: Tables, target_root: str) -> DataFrame:
     """Clean each extract and load it into its own target table; report rows read, loaded, dropped.
 
-    Each target is replaced as a whole by one committed write, so a rerun leaves the same tables.
+    Each target gets a new committed version per run, so a rerun leaves the same tables.
     """
     jobs = [
         ("crash", t.crashes, clean_crashes),
@@ -128,8 +128,7 @@ def crash_load(spark: SparkSession, t: Tables, target_root: str) -> DataFrame:
     ]
     report = []
     for target, source, cleaner in jobs:
-        path = f"{target_root}/{target}"
-        K.write_table(cleaner(source), path)
+        path = K.publish(cleaner(source), f"{target_root}/{target}")
         report.append((target, source.count(), spark.read.parquet(path).count()))
     return spark.createDataFrame(report, "target string, rows_read bigint, rows_loaded bigint").withColumn(
         "rows_dropped", F.col("rows_read") - F.col("rows_loaded"))
@@ -176,7 +175,7 @@ def run_fill_missing(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_drop_sparse_rows(spark: SparkSession, base_dir: str, threshold: int = 2) -> DataFrame:
     """Kept rows are returned; rejected rows are written to their own table beside the job's output."""
     kept, rejected = CL.split_sparse_rows(Tables(spark, base_dir).crashes, threshold)
-    K.write_table(rejected, f"{work_dir(spark, 'drop_sparse_rows', base_dir)}/rejects")
+    K.publish(rejected, f"{work_dir(spark, 'drop_sparse_rows', base_dir)}/rejects")
     return kept
 
 

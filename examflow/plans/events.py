@@ -115,21 +115,21 @@ def split_rejects(events: DataFrame):
 
 def load_with_rejects(spark: SparkSession, events: DataFrame, target: str) -> DataFrame:
     accepted, rejected = split_rejects(events)
-    K.write_table(accepted, f"{target}/events")
-    K.write_table(rejected, f"{target}/rejects")
+    version = K.new_version_id()
+    loaded_path = K.publish(accepted, f"{target}/events", version=version)
+    rejects_path = K.publish(rejected, f"{target}/rejects", version=version)
     attempted = events.count()
-    loaded = spark.read.parquet(f"{target}/events").count()
-    n_rejected = spark.read.parquet(f"{target}/rejects").count()
+    loaded = spark.read.parquet(loaded_path).count()
+    n_rejected = spark.read.parquet(rejects_path).count()
     report = spark.createDataFrame([(attempted, loaded, n_rejected)], "attempted bigint, loaded bigint, rejected bigint")
-    K.write_table(report, f"{target}/report")
-    return spark.read.parquet(f"{target}/rejects")
+    K.publish(report, f"{target}/report", version=version)
+    return spark.read.schema(rejected.schema).parquet(rejects_path)
 
 
 def run_ingest_ui_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the event table partitioned by event_date (replaced whole on every run) and return it."""
-    out = f"{work_dir(spark, 'ingest_ui_events', base_dir)}/events"
     table = ingest_ui_events(Tables(spark, base_dir).ui_events)
-    K.write_table(table, out, ["event_date"])
+    out = K.publish(table, f"{work_dir(spark, 'ingest_ui_events', base_dir)}/events", ["event_date"])
     return spark.read.schema(table.schema).parquet(out).select(
         "_id", "itemId", "metadata", "tenantId", "batteryId", "messageId", "timestamp", "deliveryId", "responseId",
         "metadataRaw", "domEventType", "last_update_date", "deliveryExecutionId", "meta_type", "event_time",

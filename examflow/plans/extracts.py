@@ -50,7 +50,7 @@ def incremental_extract(spark: SparkSession, extract: DataFrame, target: str, ov
         pending = extract.filter(~F.col("country").isin(*skip)) if skip else extract
     else:
         pending = extract
-    K.write_table(pending, target, ["country"], dynamic=True)
+    K.write_table(pending, target, ["country"], mode="overwrite", dynamic=True)
     return spark.read.schema(extract.schema).parquet(target).select(*EXTRACT_COLUMNS)
 
 
@@ -66,15 +66,16 @@ def run_incremental_session_extract(spark: SparkSession, base_dir: str) -> DataF
 
 
 def ingest_deliveries_job(spark: SparkSession, deliveries: DataFrame, target: str) -> DataFrame:
-    """Session table partitioned by country plus a quarantine of unparseable rows; both replaced
-    whole by committed writes, so reruns give the same tables."""
+    """Session table partitioned by country plus a quarantine of unparseable rows; each run commits
+    new versions of both, so reruns give the same tables."""
     table = S.ingest_deliveries(deliveries)
-    K.write_table(table.filter(~F.col("json_ok")).select(*deliveries.columns), f"{target}/quarantine")
+    version = K.new_version_id()
+    K.publish(table.filter(~F.col("json_ok")).select(*deliveries.columns), f"{target}/quarantine", version=version)
     session_cols = ["delivery_execution_id", "login", "test_qti_id", "country", "last_update_date", "is_deleted",
                     "json_ok", "session_start", "session_end", "n_items"]
     sessions = table.select(*session_cols)
-    K.write_table(sessions, f"{target}/sessions", ["country"])
-    return spark.read.schema(sessions.schema).parquet(f"{target}/sessions").select(*session_cols)
+    path = K.publish(sessions, f"{target}/sessions", ["country"], version=version)
+    return spark.read.schema(sessions.schema).parquet(path).select(*session_cols)
 
 
 def run_ingest_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,11 +100,12 @@ def score_assessment(spark: SparkSession, t: Tables, target: str, run_date: str
     plan = SC.ScoringPlan(t)
     long_rows = plan.long_file()
     long_rows = long_rows.withColumn("country", F.col("isoalpha3"))
-    K.write_table(long_rows, f"{target}/long", ["country"])
-    written = spark.read.schema(long_rows.schema).parquet(f"{target}/long")
-    K.write_csv_dated(written.drop("country").withColumn("country", F.col("isoalpha3")), f"{target}/csv", "long",
-                      run_date, ["country", "domain"])
-    K.write_table(CK.reconcile_row_counts(t), f"{target}/row_counts")
+    version = K.new_version_id()
+    path = K.publish(long_rows, f"{target}/long", ["country"], version=version)
+    written = spark.read.schema(long_rows.schema).parquet(path)
+    K.write_csv_dated(written.drop("country").withColumn("country", F.col("isoalpha3")),
+                      f"{target}/csv/version={version}", "long", run_date, ["country", "domain"])
+    K.publish(CK.reconcile_row_counts(t), f"{target}/row_counts", version=version)
     return written.select(*SC.LONG_FILE_COLUMNS)
 
 

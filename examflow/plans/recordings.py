@@ -111,7 +111,7 @@ def export_flagged_media(spark: SparkSession, audit: DataFrame, objects: DataFra
         objects.select("object_key", "size_bytes", "content"), "object_key", "inner")
     ok = flagged.filter(F.length("content") > 0).select(*EXPORT_COLUMNS)
     errors = flagged.filter(F.length("content") == 0).select("deliveryExecutionId", "object_key")
-    K.write_table(errors, f"{target}/errors")
+    K.publish(errors, f"{target}/errors")
     return K.append_new_keys(spark, ok, f"{target}/media", ["object_key"], ["isoname"]).select(*EXPORT_COLUMNS)
 
 

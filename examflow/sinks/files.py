@@ -1,8 +1,16 @@
 """File sinks. Every writer commits through Spark's job commit, so a stopped run leaves either the
-previous table or the new one, and a rerun converges on the same table."""
+previous table or the new one, and a rerun converges on the same table.
+
+Nothing here deletes: writers refuse to replace an existing path unless the caller asks for it, and
+jobs publish each run as a new `version=<id>` folder under their table root, read back through the
+newest committed version. A rerun therefore yields the same table without removing the earlier one.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,7 +42,7 @@ def existing_partitions(spark: SparkSession, path: str, column: str) -> list[str
     return values
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists",
                 fmt: str = "parquet", dynamic: bool = False) -> None:
     """Write a table; with `dynamic`, an overwrite replaces only the partitions present in `df`."""
     w = df.write.mode(mode).format(fmt)
@@ -48,7 +56,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def write_csv_dated(df: DataFrame, folder: str, name: str, run_date: str, partition_by: list[str] | None = None) -> str:
     """CSV with header under `<folder>/<name>_<run_date>`; the run date is a parameter, not the clock."""
     path = f"{folder.rstrip('/')}/{name}_{run_date}"
-    w = df.write.mode("overwrite").option("header", True)
+    w = df.write.mode("errorifexists").option("header", True)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
@@ -64,10 +72,9 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[st
     if table_exists(spark, path):
         done = spark.read.schema(df.schema).parquet(path).select(*keys).distinct()
         new = df.join(done, keys, "left_anti")
-        mode = "append"
     else:
-        new, mode = df, "overwrite"
-    write_table(new, path, partition_by, mode=mode)
+        new = df
+    write_table(new, path, partition_by, mode="append")
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -80,7 +87,30 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def write_json(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """JSON lines, optionally one folder per partition value (e.g. one extract per country)."""
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.json(path)
+
+
+def new_version_id() -> str:
+    """Sortable id of a new version: creation time in ms, then a random suffix."""
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(df: DataFrame, root: str, partition_by: list[str] | None = None, version: str | None = None) -> str:
+    """Write `df` as a new committed version `<root>/version=<id>` and return its path."""
+    path = f"{root.rstrip('/')}/version={version or new_version_id()}"
+    write_table(df, path, partition_by)
+    return path
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest committed version under `root`, or None."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return None
+    done = sorted(s.getPath().toString() for s in fs.listStatus(p)
+                  if s.isDirectory() and s.getPath().getName().startswith("version=")
+                  and table_exists(spark, s.getPath().toString()))
+    return done[-1] if done else None

@@ -67,7 +67,7 @@ def merge_into(spark: SparkSession, target: str, batch: DataFrame, keys: list[st
     With no keys the batch is appended. `reduce` chooses the row kept per key within the batch
     (default: any, for batches whose rows with one key are copies).
     """
-    staged_path = f"{target}/_staging/{batch_id}"
+    staged_path = f"{target}/_staging/{batch_id}-{K.new_version_id()}"
     staged = batch if not keys else (reduce(batch) if reduce else batch.dropDuplicates(keys))
     K.write_table(staged, staged_path)
     staged = spark.read.schema(batch.schema).parquet(staged_path)

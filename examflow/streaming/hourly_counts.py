@@ -4,12 +4,15 @@ Events can arrive days late and a hit can be delivered again later, so a waterma
 drop late events or keep every id in state forever. Instead each micro-batch appends its new
 (hour, type, _id) rows to an id table partitioned by hour, after an anti join that only touches the
 hours the batch holds (the table is partitioned by batch and hour, so only those hour folders are
-read); the counts are an aggregate over that table. A micro-batch re-run after a
+read); the counts are an aggregate over that table. A micro-batch run again after a failure writes a
+new attempt folder; its rows repeat the earlier attempt's ids, which distinct counting ignores. A micro-batch re-run after a
 failure rewrites its own folder, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +38,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ids_path
     seen = _seen(spark, ids_path, batch_id, hours) if hours else None
     if seen is not None:
         rows = rows.join(seen, ["_id", "hour_key"], "left_anti")
-    rows.write.mode("overwrite").partitionBy("hour_key").parquet(f"{ids_path}/batch={batch_id}")
+    attempt = uuid.uuid4().hex[:12]
+    rows.write.mode("errorifexists").partitionBy("hour_key").parquet(f"{ids_path}/batch={batch_id}/attempt={attempt}")
 
 
 def hourly_counts(spark: SparkSession, ids_path: str) -> DataFrame:

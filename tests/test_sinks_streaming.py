@@ -99,10 +99,13 @@ def test_scoring_job_writes_long_table_csv_and_counts(spark, data_root, tmp_path
     first = EX.score_assessment(spark, Tables(spark, base), target, run_date="20250701")
     rows = sorted(map(tuple, first.collect()), key=repr)
     assert rows == sorted(map(tuple, scoring.run_export_long_file(spark, base).collect()), key=repr)
-    csv_root = os.path.join(target, "csv", "long_20250701")
+    version = K.latest_version(spark, os.path.join(target, "long")).rsplit("/", 1)[1]
+    csv_root = os.path.join(target, "csv", version, "long_20250701")
     countries = [d for d in os.listdir(csv_root) if d.startswith("country=")]
     assert countries and all(any(x.startswith("domain=") for x in os.listdir(os.path.join(csv_root, c))) for c in countries)
-    counts = {r.step for r in spark.read.parquet(os.path.join(target, "row_counts")).collect()}
+    counts = {r.step for r in spark.read.parquet(K.latest_version(spark, os.path.join(target, "row_counts"))).collect()}
     assert counts == {"items", "responses", "gaps", "embedded"}
     again = EX.score_assessment(spark, Tables(spark, base), target, run_date="20250701")
     assert sorted(map(tuple, again.collect()), key=repr) == rows
+    # The earlier run's version is kept; the newest one holds the same rows.
+    assert len([d for d in os.listdir(os.path.join(target, "long")) if d.startswith("version=")]) == 2
