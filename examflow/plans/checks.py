@@ -180,7 +180,7 @@ def run_item_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
     return item_duration_quantiles(S.session_timings(items))
 
 
-# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+# Statements of the expected results, in DuckDB SQL over the input tables, used by the tests.
 
 def _rule_row(column, dimension, rule, unexpected, examined) -> str:
     return f"""

@@ -157,7 +157,7 @@ def run_codebook_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return codebook_coverage(items.select("unit_id"), build_codebook(t.codebook))
 
 
-# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+# Statements of the expected results, in DuckDB SQL over the input tables, used by the tests.
 
 EXPAND_ANSWER_KEYS_SQL = """
 WITH r AS (SELECT DISTINCT * FROM codebook WHERE contains(db_key, '|')),

@@ -191,7 +191,7 @@ def run_crash_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return crash_load(spark, Tables(spark, base_dir), work_dir(spark, "crash_load", base_dir))
 
 
-# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+# Statements of the expected results, in DuckDB SQL over the input tables, used by the tests.
 
 _US_DATE = "try_strptime(CRASH_DATE, '%m/%d/%Y %I:%M:%S %p')"
 

@@ -163,7 +163,7 @@ def run_hourly_event_counts_stream(spark: SparkSession, base_dir: str) -> DataFr
     return hourly_counts.run_stream(spark, f"{base_dir.rstrip('/')}/ui_events*.parquet", work)
 
 
-# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+# Statements of the expected results, in DuckDB SQL over the input tables, used by the tests.
 
 EVENT_DURATIONS_SQL = """
 WITH e AS (SELECT *, CASE WHEN json_valid(metadata) THEN json_extract_string(metadata, '$.type') END AS mtype

@@ -113,7 +113,7 @@ def run_score_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_assessment(spark, Tables(spark, base_dir), work_dir(spark, "score_assessment", base_dir))
 
 
-# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+# Statements of the expected results, in DuckDB SQL over the input tables, used by the tests.
 
 EXTRACT_SESSIONS_SQL = f"""
 WITH st AS (SELECT isocntcd AS country, status FROM ({RO.COUNTRY_STATUS_SQL})),

@@ -126,7 +126,7 @@ def run_speaking_audio_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return speaking_audio_files(items)
 
 
-# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+# Statements of the expected results, in DuckDB SQL over the input tables, used by the tests.
 
 PARSE_RECORDING_KEYS_SQL = """
 WITH k AS (SELECT object_key, string_split(object_key, '/') AS p FROM audio_objects),

@@ -66,7 +66,7 @@ def run_session_time_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return session_time_outliers(SC.ScoringPlan(Tables(spark, base_dir)).items)
 
 
-# Reference statement of the result, in DuckDB SQL over the input tables, used by the tests.
+# Statement of the expected result, in DuckDB SQL over the input tables, used by the tests.
 
 ITEM_OMISSION_RATES_SQL = f"""
 WITH l AS (SELECT * FROM ({SC.EXPORT_LONG_FILE_SQL})

@@ -117,7 +117,7 @@ def run_country_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return country_status(t.countries, t.roster)
 
 
-# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+# Statements of the expected results, in DuckDB SQL over the input tables, used by the tests.
 
 RECODE_COUNTRY_ALIASES_SQL = """
 SELECT row_no, source, username,

@@ -533,7 +533,7 @@ def run_export_wide_file(spark: SparkSession, base_dir: str, domain: str = "FLA-
     return export_wide(plan.long_file(), plan.built, domain)
 
 
-# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+# Statements of the expected results, in DuckDB SQL over the input tables, used by the tests.
 
 COMPLETE_RATER_MARKS_SQL = r"""
 WITH r AS (SELECT * FROM speaking_ratings WHERE starts_with(item_code, 'FLA')),

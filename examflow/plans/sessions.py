@@ -363,7 +363,7 @@ def run_latest_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_sessions.run_stream(spark, f"{base_dir.rstrip('/')}/deliveries*.parquet", work)
 
 
-# Reference statements of the results, in DuckDB SQL over the input tables, used by the tests.
+# Statements of the expected results, in DuckDB SQL over the input tables, used by the tests.
 
 LATEST_SESSION_PER_TEST_SQL = """
 WITH d AS (SELECT DISTINCT login, test_qti_id, delivery_execution_id, last_update_date FROM deliveries),
