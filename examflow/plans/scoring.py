@@ -341,7 +341,8 @@ class ScoringPlan:
         return complete_rater_marks(self.ratings)
 
     def speaking(self) -> DataFrame:
-        s = speaking_scores(self.items, self.marks(), form_item_lookup(self.t.form_assembly))
+        lookup = R.localize_dimension(form_item_lookup(self.t.form_assembly))
+        s = speaking_scores(self.items, self.marks(), lookup)
         return s.withColumn("session_dur", F.col("session_end") - F.col("session_start"))
 
     def not_reached_input(self) -> DataFrame:
