@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -114,3 +115,26 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
                   if s.isDirectory() and s.getPath().getName().startswith("version=")
                   and table_exists(spark, s.getPath().toString()))
     return done[-1] if done else None
+
+
+def json_documents(df: DataFrame, key: str, order: list[str], field: str = "raw_data",
+                   max_records: int = 5000) -> DataFrame:
+    """One `{key, part, <field>: [records]}` document per key, split into parts of about
+    `max_records` records so that no document (and no task building one) holds an unbounded group.
+
+    Records of a key go to part `hash(record) mod ceil(n / max_records)`; each part lists its records
+    in `order`. The count per key is a partially aggregated group-by.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    parts = F.greatest(F.ceil(F.col("_n") / F.lit(max_records)), F.lit(1))
+    record = F.struct(*[F.col(c) for c in df.columns])
+    tagged = df.join(counts, key).withColumn(
+        "part", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), parts)).withColumn("_r", record)
+    docs = tagged.groupBy(key, "part").agg(F.collect_list(F.struct(*[F.col(c) for c in order], F.col("_r"))).alias("_l"))
+    return docs.select(key, "part", F.transform(F.array_sort("_l"), lambda x: x["_r"]).alias(field))
+
+
+def write_json_documents(df: DataFrame, key: str, path: str, order: list[str], field: str = "raw_data",
+                         max_records: int = 5000) -> None:
+    """Write `json_documents` as JSON lines, one document per line."""
+    write_json(json_documents(df, key, order, field, max_records), path)

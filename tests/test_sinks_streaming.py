@@ -109,3 +109,17 @@ def test_scoring_job_writes_long_table_csv_and_counts(spark, data_root, tmp_path
     assert sorted(map(tuple, again.collect()), key=repr) == rows
     # The earlier run's version is kept; the newest one holds the same rows.
     assert len([d for d in os.listdir(os.path.join(target, "long")) if d.startswith("version=")]) == 2
+
+
+def test_json_documents_split_a_hot_key_into_bounded_parts(spark, tmp_path):
+    rows = [("hot", i, f"h{i}") for i in range(250)] + [("cold", 1, "c1"), ("cold", 0, "c0")]
+    df = spark.createDataFrame(rows, "execution string, ts long, _id string")
+    docs = K.json_documents(df, "execution", ["ts", "_id"], max_records=100).collect()
+    hot = [d for d in docs if d.execution == "hot"]
+    assert len(hot) == 3 and all(len(d.raw_data) <= 150 for d in hot)
+    assert sorted(r._id for d in hot for r in d.raw_data) == sorted(f"h{i}" for i in range(250))
+    assert all([r.ts for r in d.raw_data] == sorted(r.ts for r in d.raw_data) for d in docs)
+    cold = [d for d in docs if d.execution == "cold"]
+    assert len(cold) == 1 and [r._id for r in cold[0].raw_data] == ["c0", "c1"]
+    K.write_json_documents(df, "execution", str(tmp_path / "docs"), ["ts", "_id"], max_records=100)
+    assert spark.read.json(str(tmp_path / "docs")).count() == 4
