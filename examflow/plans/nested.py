@@ -63,7 +63,9 @@ def nested_to_table(deliveries: DataFrame) -> DataFrame:
         F.concat_ws(".", F.col("itemId"), F.regexp_extract("name", r"^(.*)\.[^.]*$", 1)).alias("parent"),
         F.regexp_extract("name", r"([^.]*)$", 1).alias("key"), "value",
     ).withColumn("parent", F.regexp_replace("parent", r"\.$", ""))
-    return split.groupBy("delivery_execution_id", "parent").agg(
+    # A key repeated under one parent (repeated JSON member names) keeps its greatest value.
+    cells = split.groupBy("delivery_execution_id", "parent", "key").agg(F.max("value").alias("value"))
+    return cells.groupBy("delivery_execution_id", "parent").agg(
         F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("columns"))
 
 

@@ -141,3 +141,13 @@ def test_json_text_escaping(spark):
     plain, escaped = df.select(C.json_text("v").alias("p"), C.json_text("v", True).alias("e")).first()
     assert plain == '{"s":"a\\tb\\nc"}'
     assert escaped == '{"s":"a\\\\tb\\\\nc"}'
+
+
+def test_nested_to_table_tolerates_repeated_member_names(spark):
+    from examflow.plans import nested
+
+    # Made-up session document with a member name written twice.
+    doc = '{"items": {"item-A": {"qtiId": "A", "qtiId": "B", "responses": {"R": {"value": "c1"}}}}}'
+    d = spark.createDataFrame([("e1", doc)], "delivery_execution_id string, raw_data string")
+    out = {r.parent: r.columns for r in nested.nested_to_table(d).collect()}
+    assert out == {"item-A": {"qtiId": "B"}, "item-A.responses.R": {"value": "c1"}}
