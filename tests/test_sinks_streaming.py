@@ -1,4 +1,7 @@
-"""Writers and streams: reruns change nothing, merges keep protected columns, streams resume."""
+"""Writers and streams: reruns change nothing, merges keep protected columns, streams resume.
+
+All ids, logins and timestamps below are made up for the tests.
+"""
 
 import os
 
