@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examflow.functions import columns as C
 from examflow.plans import scoring as SC
 from examflow.sources.tables import Tables
 
@@ -54,6 +55,31 @@ def item_time_outliers(items: DataFrame, k: float = 3.0, accuracy: int = 10_000)
         "delivery_execution_id", "itemId", "login", "unit_id", "item_dur", "low", "high", "side")
 
 
+def rater_agreement(ratings: DataFrame) -> DataFrame:
+    """Agreement between the first and the last rating of each rated speaking part, per part code.
+
+    First and last come from `min_by` / `max_by` on (rated_at, rating_id): partially aggregated, so a
+    student with many ratings is reduced before the shuffle. Marks compare in canonical form; a
+    numeric difference is taken where both are numbers.
+    """
+    order = F.struct("rated_at", "rating_id")
+    mark = C.canonical_number("criteria_1")
+    per_part = ratings.groupBy("login", "item_code").agg(
+        F.count(F.lit(1)).alias("n"), F.min_by(mark, order).alias("first"), F.max_by(mark, order).alias("last"))
+    pairs = per_part.filter(F.col("n") >= 2)
+    diff = F.abs(F.col("first").try_cast("double") - F.col("last").try_cast("double"))
+    return pairs.groupBy("item_code").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count_if(F.col("first").eqNullSafe(F.col("last"))).alias("n_exact"),
+        F.count_if(diff <= 0.5).alias("n_within_half"),
+        F.avg(diff).alias("mean_abs_diff"),
+    )
+
+
+def run_rater_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rater_agreement(Tables(spark, base_dir).speaking_ratings)
+
+
 def run_item_time_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return item_time_outliers(SC.ScoringPlan(Tables(spark, base_dir)).items)
 
@@ -81,3 +107,18 @@ SELECT *, n_omitted / n AS rate_omitted, n_not_administered / n AS rate_not_admi
        n_timed_out / n AS rate_timed_out, n_not_reached / n AS rate_not_reached
 FROM g
 """
+
+RATER_AGREEMENT_SQL = r"""
+WITH m AS (SELECT *, CASE WHEN contains(criteria_1, '.')
+                         THEN regexp_replace(regexp_replace(criteria_1, '(\.[0-9]*?)0+$', '\1'), '\.$', '')
+                         ELSE criteria_1 END AS mark FROM speaking_ratings),
+r AS (SELECT *, row_number() OVER (PARTITION BY login, item_code ORDER BY rated_at, rating_id) AS a,
+             row_number() OVER (PARTITION BY login, item_code ORDER BY rated_at DESC, rating_id DESC) AS z,
+             count(*) OVER (PARTITION BY login, item_code) AS n FROM m),
+p AS (SELECT login, item_code, max(CASE WHEN a = 1 THEN mark END) AS first_mark,
+             max(CASE WHEN z = 1 THEN mark END) AS last_mark FROM r WHERE n >= 2 GROUP BY login, item_code),
+d AS (SELECT *, abs(TRY_CAST(first_mark AS DOUBLE) - TRY_CAST(last_mark AS DOUBLE)) AS diff FROM p)
+SELECT item_code, count(*) AS n_pairs, count(*) FILTER (WHERE first_mark IS NOT DISTINCT FROM last_mark) AS n_exact,
+       count(*) FILTER (WHERE diff <= 0.5) AS n_within_half, avg(diff) AS mean_abs_diff
+FROM d GROUP BY item_code
+"""
