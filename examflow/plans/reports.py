@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from examflow.functions import columns as C
 from examflow.plans import scoring as SC
+from examflow.plans import sessions as S
 from examflow.sources.tables import Tables
 
 # Missing-data codes reported per item, with the column names they get.
@@ -80,6 +81,29 @@ def run_rater_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return rater_agreement(Tables(spark, base_dir).speaking_ratings)
 
 
+def rating_turnaround(items: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per country name of the ratings: students with a speaking session and ratings, mean hours from
+    the end of their latest speaking session to their first and to their last rating, and how many
+    were first rated before that session ended. Grouped aggregates only."""
+    speaking = items.filter(F.col("test_qti_id").contains(SC.SPEAKING_TEST_MARK)
+                            & F.col("itemId").contains(SC.SPEAKING_ITEM_MARK) & F.col("session_end").isNotNull())
+    ends = speaking.groupBy("login").agg(F.max("session_end").alias("session_end"))
+    rated = ratings.groupBy("login").agg(F.min("rated_at").alias("first"), F.max("rated_at").alias("last"),
+                                         F.max("isoname").alias("isoname"))
+    j = ends.join(rated, "login")
+    to_first = (F.unix_millis("first") - F.col("session_end")) / 3_600_000.0
+    to_last = (F.unix_millis("last") - F.col("session_end")) / 3_600_000.0
+    return j.groupBy("isoname").agg(
+        F.count(F.lit(1)).alias("n_students"), F.avg(to_first).alias("mean_hours_to_first"),
+        F.avg(to_last).alias("mean_hours_to_last"), F.count_if(to_first < 0).alias("n_rated_before_end"))
+
+
+def run_rating_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    items = S.session_items(S.with_document(S.latest_sessions(t.deliveries)))
+    return rating_turnaround(items, t.speaking_ratings)
+
+
 def run_item_time_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return item_time_outliers(SC.ScoringPlan(Tables(spark, base_dir)).items)
 
@@ -122,3 +146,16 @@ SELECT item_code, count(*) AS n_pairs, count(*) FILTER (WHERE first_mark IS NOT
        count(*) FILTER (WHERE diff <= 0.5) AS n_within_half, avg(diff) AS mean_abs_diff
 FROM d GROUP BY item_code
 """
+
+RATING_TURNAROUND_SQL = f"""
+WITH it AS ({S._LATEST_ITEMS}),
+ends AS (SELECT login, max(session_end) AS session_end FROM it
+         WHERE contains(test_qti_id, 'FLA-S') AND contains(itemId, 'FLAS') AND session_end IS NOT NULL GROUP BY login),
+rated AS (SELECT login, min(rated_at) AS first_at, max(rated_at) AS last_at, max(isoname) AS isoname
+          FROM speaking_ratings GROUP BY login),
+j AS (SELECT isoname, (epoch_ms(first_at) - session_end) / 3600000.0 AS to_first,
+             (epoch_ms(last_at) - session_end) / 3600000.0 AS to_last FROM ends JOIN rated USING (login))
+SELECT isoname, count(*) AS n_students, avg(to_first) AS mean_hours_to_first, avg(to_last) AS mean_hours_to_last,
+       count(*) FILTER (WHERE to_first < 0) AS n_rated_before_end
+FROM j GROUP BY isoname
+"""
