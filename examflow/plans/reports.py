@@ -1,5 +1,6 @@
 """Review reports over the scored data: how often each item is omitted, not administered, timed out
-or not reached, per country; and sessions whose length is far from the rest of their test."""
+or not reached, per country; sessions and item times far from the rest of their test or unit; how
+closely repeated speaking ratings agree; how long ratings take and which sessions still wait."""
 
 from __future__ import annotations
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examflow.functions import columns as C
+from examflow.plans import recordings as RC
 from examflow.plans import scoring as SC
 from examflow.plans import sessions as S
 from examflow.sources.tables import Tables
@@ -104,6 +106,29 @@ def run_rating_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
     return rating_turnaround(items, t.speaking_ratings)
 
 
+def rating_backlog(items: DataFrame, uploads: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Newest speaking sessions that have uploaded recordings but whose student has no rating yet,
+    counted per country (characters 2-4 of the login) and week of the session end (UTC, weeks start
+    on Monday). A semi join to the uploads and an anti join to the rated students."""
+    speaking = items.filter(F.col("test_qti_id").contains(SC.SPEAKING_TEST_MARK)
+                            & F.col("itemId").contains(SC.SPEAKING_ITEM_MARK))
+    sessions = speaking.groupBy("delivery_execution_id").agg(F.max("login").alias("login"),
+                                                             F.max("session_end").alias("session_end"))
+    uploaded = uploads.select(F.col("deliveryExecutionId").alias("delivery_execution_id")).distinct()
+    rated = ratings.select("login").distinct()
+    waiting = sessions.join(uploaded, "delivery_execution_id", "left_semi").join(rated, "login", "left_anti")
+    week = F.to_date(F.date_trunc("week", C.epoch_ms_to_ntz("session_end")))
+    return waiting.groupBy(S.country_of_login().alias("country"), week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_sessions"))
+
+
+def run_rating_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    items = S.session_items(S.with_document(S.latest_sessions(t.deliveries)))
+    keys = RC.parse_recording_keys(t.audio_objects.select("object_key"), t.item_mapping)
+    return rating_backlog(items, keys, t.speaking_ratings)
+
+
 def run_item_time_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return item_time_outliers(SC.ScoringPlan(Tables(spark, base_dir)).items)
 
@@ -159,3 +184,19 @@ SELECT isoname, count(*) AS n_students, avg(to_first) AS mean_hours_to_first, av
        count(*) FILTER (WHERE to_first < 0) AS n_rated_before_end
 FROM j GROUP BY isoname
 """
+
+def _rating_backlog_sql() -> str:
+    return f"""
+WITH it AS ({S._LATEST_ITEMS}),
+s AS (SELECT delivery_execution_id, max(login) AS login, max(session_end) AS session_end FROM it
+      WHERE contains(test_qti_id, 'FLA-S') AND contains(itemId, 'FLAS') GROUP BY delivery_execution_id),
+w AS (SELECT * FROM s
+      WHERE delivery_execution_id IN (SELECT deliveryExecutionId FROM ({RC.PARSE_RECORDING_KEYS_SQL}))
+        AND login NOT IN (SELECT login FROM speaking_ratings))
+SELECT CASE WHEN regexp_matches(substring(login, 2, 3), '^[0-9]{{3}}$') THEN substring(login, 2, 3) END AS country,
+       CAST(date_trunc('week', make_timestamp(session_end * 1000)) AS DATE) AS week_start, count(*) AS n_sessions
+FROM w GROUP BY ALL
+"""
+
+
+RATING_BACKLOG_SQL = _rating_backlog_sql()
