@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.functions.wav import wav_duration_udf
+from examflow.functions.wav import wav_duration_udf, wav_header_duration_udf
 from examflow.plans import events as EV
 from examflow.plans import sessions as S
 from examflow.session import work_dir
@@ -32,9 +32,23 @@ def parse_recording_keys(objects: DataFrame, item_mapping: DataFrame) -> DataFra
         "object_key", "deliveryExecutionId", "clusterid", "response", "filename", "StdID", "item_id")
 
 
+# Bytes of each recording sent to the header reader; headers sit well inside this prefix.
+HEADER_BYTES = 65_536
+
+
 def media_durations(objects: DataFrame) -> DataFrame:
-    return objects.select("object_key", wav_duration_udf("content").alias("d")).select(
+    """Duration and status of every recording.
+
+    Only the first HEADER_BYTES of each body and its length cross into Python; the rare file whose
+    format chunk lies beyond the prefix is read again whole.
+    """
+    head = objects.select("object_key", F.substring("content", 1, HEADER_BYTES).alias("head"),
+                          F.length("content").alias("n"))
+    first = head.select("object_key", wav_header_duration_udf("head", "n").alias("d")).select(
         "object_key", "d.duration", "d.status")
+    again = objects.join(first.filter(F.col("status") == "need_full").select("object_key"), "object_key", "left_semi")
+    full = again.select("object_key", wav_duration_udf("content").alias("d")).select("object_key", "d.duration", "d.status")
+    return first.filter(F.col("status") != "need_full").unionByName(full)
 
 
 def recording_audit(ratings: DataFrame, keys: DataFrame, durations: DataFrame, ui: DataFrame) -> DataFrame:

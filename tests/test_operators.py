@@ -88,6 +88,10 @@ def test_wav_duration():
     assert abs(wav_duration(data[: len(data) - 8000])[0] - 1.0) < 1e-9
     assert wav_duration(b"") == (0.0, "empty")
     assert wav_duration(b"not a wave file at all") == (0.0, "unreadable")
+    # From the first bytes and the full length, as the job reads them.
+    assert wav_duration(data[:100], len(data)) == (1.5, "ok")
+    assert wav_duration(data[:20], len(data)) == (None, "need_full")
+    assert wav_duration(data[:100], len(data) - 8000)[1] == "ok"
 
 
 def test_json_walk_keeps_text_and_order():
