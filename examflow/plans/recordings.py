@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examflow.functions.wav import wav_duration_udf, wav_header_duration_udf
+from examflow.operators import relational as R
 from examflow.plans import events as EV
 from examflow.plans import sessions as S
 from examflow.session import work_dir
@@ -39,14 +40,18 @@ HEADER_BYTES = 65_536
 def media_durations(objects: DataFrame) -> DataFrame:
     """Duration and status of every recording.
 
-    Only the first HEADER_BYTES of each body and its length cross into Python; the rare file whose
-    format chunk lies beyond the prefix is read again whole.
+    Only the first HEADER_BYTES of each body and its length cross into Python. The small per-file
+    result is written once; the rare file whose format chunk lies beyond the prefix is then read
+    again whole, and when there is none no second pass runs.
     """
     head = objects.select("object_key", F.substring("content", 1, HEADER_BYTES).alias("head"),
                           F.length("content").alias("n"))
-    first = head.select("object_key", wav_header_duration_udf("head", "n").alias("d")).select(
-        "object_key", "d.duration", "d.status")
-    again = objects.join(first.filter(F.col("status") == "need_full").select("object_key"), "object_key", "left_semi")
+    first = R.materialize(head.select("object_key", wav_header_duration_udf("head", "n").alias("d")).select(
+        "object_key", "d.duration", "d.status"))
+    pending = first.filter(F.col("status") == "need_full").select("object_key")
+    if not pending.take(1):
+        return first
+    again = objects.join(pending, "object_key", "left_semi")
     full = again.select("object_key", wav_duration_udf("content").alias("d")).select("object_key", "d.duration", "d.status")
     return first.filter(F.col("status") != "need_full").unionByName(full)
 
