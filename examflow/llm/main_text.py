@@ -160,7 +160,11 @@ def _features(parent: list[int], tags: list[str], names: list[str], length: list
 
 @dataclass
 class TreeModel:
-    """`unary` weighs an element's features for "article"; `pair[p, c]` is the potential of parent p and child c."""
+    """`unary` weighs an element's features for "article"; `pair[p, c]` is the potential of parent p and child c.
+
+    Children that look foreign have no potential with their parent: an advert says nothing against the article
+    around it, nor the article for the advert.
+    """
 
     unary: np.ndarray
     pair: np.ndarray
@@ -168,21 +172,30 @@ class TreeModel:
     def marginals(self, features: np.ndarray, parent: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each element's probability of being article, and of each (parent, child) combination."""
         own = np.stack([np.zeros(len(features)), features @ self.unary], axis=1)
+        pair = self.pair * ~foreign_looking(features)[:, None, None]
         levels = [np.flatnonzero(depth == d) for d in range(1, depth.max() + 1)] if len(depth) else []
+        # A parent hears the mean of its children, so very many small ones don't outweigh what it is itself.
+        share = 1 / np.maximum(np.bincount(parent[depth > 0], minlength=len(own)), 1)[parent][:, None]
         belief, up = own.copy(), np.zeros_like(own)
         for at in reversed(levels):
-            up[at] = np.logaddexp(self.pair[:, 0] + belief[at, :1], self.pair[:, 1] + belief[at, 1:])
+            up[at] = share[at] * np.logaddexp(pair[at, :, 0] + belief[at, :1], pair[at, :, 1] + belief[at, 1:])
             np.add.at(belief, parent[at], up[at])
         both = np.zeros((len(features), 2, 2))
         for at in levels:
             above = belief[parent[at]] - up[at]
-            joint = above[:, :, None] + self.pair + belief[at][:, None, :]
+            joint = above[:, :, None] + pair[at] + belief[at][:, None, :]
             joint = np.exp(joint - joint.max(axis=(1, 2), keepdims=True))
             both[at] = joint / joint.sum(axis=(1, 2), keepdims=True)
-            belief[at] += np.logaddexp(above[:, :1] + self.pair[0], above[:, 1:] + self.pair[1])
+            belief[at] += np.logaddexp(above[:, :1] + pair[at, 0], above[:, 1:] + pair[at, 1])
         return 1 / (1 + np.exp(np.clip(belief[:, 0] - belief[:, 1], -500, 500))), both
 
 
+def foreign_looking(features: np.ndarray) -> np.ndarray:
+    """True for frames, forms and elements with a foreign name."""
+    kinds = list(_TAGS)
+    return features[:, [kinds.index("frame"), kinds.index("form"), len(_TAGS)]].any(axis=1)
+
+
 def _joined(pages: list[Page]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts = np.cumsum([0, *(len(p.parent) for p in pages)])
     parent = np.concatenate([np.array(p.parent) + s for p, s in zip(pages, starts)])
@@ -194,14 +207,14 @@ def fit(labelled: list[str], steps: int = 300) -> TreeModel:
     pages = [parse(p) for p in labelled]
     features, parent, depth = _joined(pages)
     truth = np.concatenate([p.labels for p in pages]).astype(int)
-    child = np.flatnonzero(depth > 0)
+    tied = np.flatnonzero((depth > 0) & ~foreign_looking(features))
     seen = np.zeros((2, 2))
-    np.add.at(seen, (truth[parent[child]], truth[child]), 1)
+    np.add.at(seen, (truth[parent[tied]], truth[tied]), 1)
     model = TreeModel(np.zeros(N_FEATURES), np.zeros((2, 2)))
     values, speed = np.zeros(N_FEATURES + 4), np.zeros(N_FEATURES + 4)
     for _ in range(steps):
         chance, both = model.marginals(features, parent, depth)
-        slope = np.concatenate([features.T @ (truth - chance), (seen - both.sum(axis=0)).ravel()]) / len(pages) - 0.002 * values
+        slope = np.concatenate([features.T @ (truth - chance), (seen - both[tied].sum(axis=0)).ravel()]) / len(pages) - 0.002 * values
         speed = 0.9 * speed + 0.1 * slope ** 2
         values = values + 0.05 * slope / (np.sqrt(speed) + 1e-6)
         model = TreeModel(values[:N_FEATURES], values[N_FEATURES:].reshape(2, 2))
@@ -233,7 +246,7 @@ def labelled_pages(n: int = 400, seed: int = 3) -> list[str]:
             lambda: f"<p{m}=1>{text(1, 120)}</p>", lambda: f"<h2{m}=1>{text(1, 6)}</h2>", lambda: f"<ul{m}=1><li{m}=1>{text(2, 20)}</li><li{m}=1>{text(2, 20)}</li></ul>",
             lambda: f"<blockquote{m}=1><p{m}=1>{text(3, 40)}</p></blockquote>", lambda: f"<div{m}=1>{text(3, 90)}</div>", foreign,
             lambda: f"<table{m}=1><tr{m}=1><td{m}=1>{text(1, 3)}</td></tr></table>", lambda: f'<p{m}=1><a href="/x">{text(2, 9)}</a></p>',
-        ], [12, 2, 1, 1, 2, 2, 1, 1])[0]()
+        ], [12, 2, 1, 1, 2, 3, 1, 1])[0]()
 
     pages = []
     for _ in range(n):
