@@ -1,49 +1,20 @@
-"""Joins and lookups against small dimensions, with their size checked before anything is broadcast."""
+"""Joins and lookups against small dimensions, planned by Spark from their sizes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Pattern lists up to this many values become a literal array inside the expression; beyond it the
-# match runs as a join over the distinct values of the searched column.
-INLINE_VALUE_LIMIT = 10_000
 
-
-def bounded_values(df: DataFrame, column: str, limit: int = INLINE_VALUE_LIMIT):
-    """Distinct non-null values of a small dimension column, or None when there are more than `limit`.
-
-    Only `limit + 1` values ever reach the driver, so an unexpectedly large input cannot flood it.
-    """
-    rows = df.select(column).filter(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r[0] for r in rows)
-
-
-def flag_contains_any(df: DataFrame, column: str, patterns: DataFrame, pattern_column: str, flag: str,
-                      limit: int = INLINE_VALUE_LIMIT, values: list | None = None) -> DataFrame:
+def flag_contains_any(df: DataFrame, column: str, patterns: DataFrame, pattern_column: str, flag: str) -> DataFrame:
     """Add boolean `flag`: `column` contains at least one of the patterns as a substring.
 
-    Up to `limit` patterns become a literal array tested inside the expression. Beyond that the
-    match is an equi-join: every substring of the searched values with a length that some pattern
-    has is joined to the patterns, so nothing is compared pair by pair.
+    The patterns (unit ids of the codebook) are gathered into one array by a scalar subquery, which Spark runs once
+    and hands to every task.
     """
-    if values is None or len(values) > limit:
-        values = bounded_values(patterns, pattern_column, limit)
-    if values is not None:
-        arr = F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
-        match = F.exists(arr, lambda p: F.col(column).contains(p))
-        return df.withColumn(flag, F.coalesce(match, F.lit(False)))
-    p = patterns.select(F.col(pattern_column).alias("_pattern")).filter(F.col("_pattern").isNotNull()).distinct()
-    lengths = [r[0] for r in p.select(F.length("_pattern")).distinct().collect()]
-    ids = df.select(column).filter(F.col(column).isNotNull()).distinct()
-    starts = F.sequence(F.lit(1), F.length(column) - F.col("_n") + 1)
-    pieces = ids.select(column, F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_n")) \
-        .filter(F.length(column) >= F.col("_n")) \
-        .select(column, F.explode(F.transform(starts, lambda i: F.substring(F.col(column), i, F.col("_n")))).alias("_pattern"))
-    matched = pieces.join(p, "_pattern", "left_semi").select(column).distinct().withColumn(flag, F.lit(True))
-    return df.join(matched, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    listed = patterns.agg(F.collect_set(pattern_column)).scalar()
+    found = F.coalesce(F.exists("_patterns", lambda p: F.col(column).contains(p)), F.lit(False))
+    return df.withColumn("_patterns", listed).withColumn(flag, found).drop("_patterns")
 
 
 def flag_in(df: DataFrame, column: str, values_df: DataFrame, value_column: str, flag: str) -> DataFrame:
@@ -57,34 +28,17 @@ def zero_filled_counts(counts: DataFrame, combos_keys: list[str], fill_keys: lis
     seen within the same `group_key`; missing cells count 0.
 
     The grid is built by an equi-join on `group_key` between two distinct aggregates of the counts,
-    so its size is the size of the output itself. The fill side (for example domains x countries) is
-    small and held as a local relation, so the join is a broadcast: `group_key` has few values, and
-    a shuffle on it would put each group's whole grid in one task.
+    so its size is the size of the output itself. The counts are written once and read three times; the
+    planner knows their size and broadcasts the fill side (for example domains x countries).
     """
+    counts = materialize(counts)
     combos = counts.select(*combos_keys).distinct()
-    fills = localize_dimension(counts.select(group_key, *fill_keys).distinct())
+    fills = counts.select(group_key, *fill_keys).distinct()
     grid = combos.join(fills, group_key, "inner")
     keys = list(dict.fromkeys([*combos_keys, *fill_keys]))
     return grid.join(counts, keys, "left").withColumn(value, F.coalesce(F.col(value), F.lit(0)).cast("bigint"))
 
 
-# Dimensions up to this many rows are held as local relations, which the planner broadcasts.
-LOCAL_DIMENSION_LIMIT = 100_000
-
-
-def localize_dimension(df: DataFrame, limit: int = LOCAL_DIMENSION_LIMIT) -> DataFrame:
-    """A small dimension (codebook, form list) as a local relation, so every join against it is a
-    broadcast hash join and it is derived once instead of once per use. Only `limit + 1` rows are
-    ever fetched; a larger input is returned unchanged and joined by the planner's own choice. The
-    fetched rows stay available as `.rows` for lookups that are cheaper in Python."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return df
-    local = df.sparkSession.createDataFrame(rows, df.schema)
-    local.rows = rows
-    return local
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write a stage once as Parquet under the shared checkpoint folder and read it back.
 

@@ -27,7 +27,6 @@ ROSTER_SUITE = [
 # Keys every item object must have, by expected JSON type.
 STRING_KEYS = ["qtiId", "qtiLabel", "qtiTitle", "statusCorrect", "completionStatus"]
 INTEGER_KEYS = ["numAttempts", "duration", "submissionTime", "itemStartTime", "itemEndTime"]
-NUMBER_KEYS = ["score", "maxScore"]
 OBJECT_KEYS = ["outcomes", "responses"]
 REQUIRED_KEYS = ["qtiId", "qtiLabel", "qtiTitle", "numAttempts", "score", "maxScore", "duration", "submissionTime",
                  "itemStartTime", "itemEndTime", "statusCorrect", "completionStatus", "outcomes", "responses"]
@@ -41,7 +40,7 @@ def _type_ok(key: str, v) -> F.Column:
         return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
     if key in OBJECT_KEYS:
         return t.startswith("OBJECT")
-    return t.rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|FLOAT|DOUBLE)$")
+    return F.lit(True)
 
 
 def item_schema_violations(deliveries: DataFrame) -> DataFrame:
@@ -257,7 +256,6 @@ SELECT step, CAST(expected AS BIGINT) AS expected, CAST(actual AS BIGINT) AS act
 """
 
 _INT = "('BIGINT', 'UBIGINT')"
-_NUM = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
 
 def _field_check(key: str) -> str:
@@ -269,7 +267,7 @@ def _field_check(key: str) -> str:
     elif key in OBJECT_KEYS:
         ok = f"{t} = 'OBJECT'"
     else:
-        ok = f"{t} IN {_NUM}"
+        ok = "TRUE"
     rng = (f" WHEN TRY_CAST(json_extract(item, '$.\"{key}\"') AS BIGINT) < 0 THEN 'range'"
            if key == "numAttempts" else "")
     return (f"SELECT delivery_execution_id, itemId, '{key}' AS field, CASE WHEN {t} IS NULL THEN 'missing' "

@@ -4,6 +4,8 @@ session upsert and the whole scoring job."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,17 +96,20 @@ def run_upsert_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return upsert_sessions(spark, Tables(spark, base_dir).deliveries, target)
 
 
-def score_assessment(spark: SparkSession, t: Tables, target: str, run_date: str = "19700101") -> DataFrame:
+def score_assessment(spark: SparkSession, t: Tables, target: str, run_date: str | None = None) -> DataFrame:
     """The whole scoring job: the long file for all countries, written partitioned by country and as
-    one dated CSV folder per country and domain, with row counts around each expansion."""
+    one CSV per country and domain stamped with the run date (today, unless given), with row counts around
+    each expansion."""
     plan = SC.ScoringPlan(t)
     long_rows = plan.long_file()
     long_rows = long_rows.withColumn("country", F.col("isoalpha3"))
     version = K.new_version_id()
     path = K.publish(long_rows, f"{target}/long", ["country"], version=version)
     written = spark.read.schema(long_rows.schema).parquet(path)
-    K.write_csv_dated(written.drop("country").withColumn("country", F.col("isoalpha3")),
-                      f"{target}/csv/version={version}", "long", run_date, ["country", "domain"])
+    # The folders are named by copies of the two columns, so the files keep them.
+    folders = ["for_country", "for_domain"]
+    files = written.drop("country").withColumns({"for_country": F.col("isoalpha3"), "for_domain": F.col("domain")}).repartition(*folders)
+    K.write_csv_dated(files, f"{target}/csv/version={version}", "long", run_date or f"{date.today():%Y%m%d}", folders)
     K.publish(CK.reconcile_row_counts(t), f"{target}/row_counts", version=version)
     return written.select(*SC.LONG_FILE_COLUMNS)
 

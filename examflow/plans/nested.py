@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examflow import schemas
 from examflow.functions import columns as C
 from examflow.functions import jsonwalk as J
 from examflow.operators import reshape as RS
@@ -51,7 +52,8 @@ def explode_all_lists(deliveries: DataFrame) -> DataFrame:
     """Every list of the typed session document exploded: one row per (session, item, slot,
     outcome) combination, children named by their parent path."""
     s = S.with_document(S.distinct_sessions(deliveries.select("delivery_execution_id", "raw_data"))).filter("json_ok")
-    return RS.explode_all(s.select("delivery_execution_id", F.col("doc.items").alias("items")))
+    items = F.transform_values("doc.items", lambda _, v: F.from_json(v, schemas.ITEM))
+    return RS.explode_all(s.select("delivery_execution_id", items.alias("items")))
 
 
 def nested_to_table(deliveries: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ Dimensions (codebook, forms, countries) are small and fixed; facts are partition
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from examflow.operators import relational as R
 from examflow.plans import codebook as CB
 from examflow.plans import roster as RO
 from examflow.plans import sessions as S
+from examflow.session import work_dir
+from examflow.sinks import files as K
 from examflow.sources.tables import Tables
 
 SPEAKING_ITEM_MARK = "FLAS"
@@ -88,10 +92,7 @@ def slots_type() -> str:
 
 def flag_unit_kinds(responses: DataFrame, built: DataFrame) -> DataFrame:
     """Mark rows of gap units (unit id contains a gap unit id) and embedded units (equal id)."""
-    rows = getattr(built, "rows", None)
-    gaps = sorted({r.unit_id for r in rows if r.resp_cat and r.resp_cat.startswith("gap") and r.unit_id}) \
-        if rows is not None else None
-    r = R.flag_contains_any(responses, "unit_id", CB.gap_units(built), "unit_id", "is_gap", values=gaps)
+    r = R.flag_contains_any(responses, "unit_id", CB.gap_units(built), "unit_id", "is_gap")
     return R.flag_in(r, "unit_id", CB.embedded_units(built), "unit_id", "is_emb")
 
 
@@ -304,8 +305,8 @@ class ScoringPlan:
     Two stages feed several branches and are materialized once: the parsed items of the newest
     sessions (with timings, duplicate flags and the session's test form) and the coded rows after
     not-reached coding (which also feed the unit totals). Jobs that use a stage only once turn its
-    materialization off. The codebook is a small dimension held as
-    a local relation, so its joins are broadcasts.
+    materialization off. The codebook is built once and
+    written, so the planner knows its size and broadcasts it.
     """
 
     def __init__(self, tables: Tables, speaking_ratings: DataFrame | None = None, materialize: bool = True,
@@ -313,7 +314,7 @@ class ScoringPlan:
         self.t = tables
         self._materialize = materialize
         self._materialize_coded = materialize if materialize_coded is None else materialize_coded
-        self.built = R.localize_dimension(CB.build_codebook(tables.codebook))
+        self.built = R.materialize(CB.build_codebook(tables.codebook))
         latest_doc = S.with_document(S.latest_sessions(tables.deliveries)).withColumn(
             "test_form", S.test_form_of_document())
         items = S.session_items(latest_doc, carry=("test_form",))
@@ -341,7 +342,7 @@ class ScoringPlan:
         return complete_rater_marks(self.ratings)
 
     def speaking(self) -> DataFrame:
-        lookup = R.localize_dimension(form_item_lookup(self.t.form_assembly))
+        lookup = R.materialize(form_item_lookup(self.t.form_assembly))
         s = speaking_scores(self.items, self.marks(), lookup)
         return s.withColumn("session_dur", F.col("session_end") - F.col("session_start"))
 
@@ -392,6 +393,34 @@ def score_frequency_by_country(long_rows: DataFrame) -> DataFrame:
     return R.zero_filled_counts(counts, ["domain", "qtiLabel", "score_code"], ["isoalpha3"], "domain").select(*keys, "n")
 
 
+FREQUENCY_REPORTS = ["score_overall", "option_overall", "option_by_country", "speaking_by_country"]
+
+
+def frequency_reports(long_rows: DataFrame, marks: DataFrame, roster_rows: DataFrame) -> DataFrame:
+    """Rows per (report, item, code), overall or by country, with a zero for combinations that do not occur.
+
+    Overall reports give every item every code of the report; country reports give every occurring (item, code) every
+    country of the report. Rows without a value that their report needs are left out.
+    """
+    rows = long_rows.filter("in_cq = '1'")
+    spoken = marks.join(roster_rows.select("login", "isoalpha3"), "login")
+    none = F.lit(None).cast("string")
+    inputs = [
+        rows.select(F.inline(F.array(
+            F.struct(F.lit("score_overall").alias("report"), F.col("qtiLabel").alias("item"), F.col("score_code").alias("code"), none.alias("isoalpha3")),
+            F.struct(F.lit("option_overall").alias("report"), F.col("qtiLabel").alias("item"), F.col("cq_cat").alias("code"), none.alias("isoalpha3")),
+            F.struct(F.lit("option_by_country").alias("report"), F.col("qtiLabel").alias("item"), F.col("cq_cat").alias("code"), F.col("isoalpha3").alias("isoalpha3"))))),
+        spoken.select(F.lit("speaking_by_country").alias("report"), F.col("unit_id").alias("item"), F.col("db_resp").alias("code"), "isoalpha3"),
+    ]
+    split = F.col("report").endswith("by_country")
+    counts = inputs[0].unionByName(inputs[1]).filter(F.col("item").isNotNull() & F.col("code").isNotNull() & (~split | F.col("isoalpha3").isNotNull())) \
+        .groupBy("report", "item", "code", "isoalpha3").agg(F.count("*").alias("n"))
+    counts = R.materialize(counts)
+    overall = R.zero_filled_counts(counts.filter(~split).drop("isoalpha3"), ["report", "item"], ["code"], "report").withColumn("isoalpha3", none)
+    by_country = R.zero_filled_counts(counts.filter(split), ["report", "item", "code"], ["isoalpha3"], "report")
+    return overall.unionByName(by_country).select("report", "item", "code", "isoalpha3", "n")
+
+
 def count_not_reached_speakers(speaking_coded: DataFrame) -> DataFrame:
     per_login = speaking_coded.groupBy("login").agg(
         F.count_if(F.col("in_cq") == "1").alias("rows"),
@@ -417,29 +446,35 @@ def reconcile_scores(long_rows: DataFrame, built: DataFrame) -> DataFrame:
     return g.filter(F.col("score").cast("bigint") != F.col("n_correct"))
 
 
-def export_wide(long_rows: DataFrame, built: DataFrame, domain: str, items: list[str] | None = None) -> DataFrame:
-    """Student-by-item matrix of one domain: score code (7 where absent), item time, start and end.
+WIDE_IDS = ["isocntcd", "isoalpha3", "isoname", "username", "login", "gender", "language", "mpop1", "ppart1"]
+ROSTER_EXTRAS = ["grade", "dob_mm", "dob_yy", "sen", "test_attendance", "questionnaire_attendance"]
+
 
-    Pivot values come from the codebook (a bounded dimension), never from the data, so the columns
-    are stable and the pivot needs no extra pass to discover them.
+def export_wide(long_rows: DataFrame, built: DataFrame, roster: DataFrame) -> DataFrame:
+    """One row per student, domain and language with a group of columns for every reported item.
+
+    `<item>` is the score code (7 where the student has no row for an item of the domain), `<item>-Resp` the chosen
+    option, `-Time`, `-StartT` and `-EndT` the item's timing. Items of other domains are null. The columns follow the
+    codebook, then the speaking parts, so they are the same for every data set; one column each is the
+    output itself, and so their names are read before the plan is built. If a student answered an item in several
+    sessions, the session that started last counts, then the greatest values.
     """
-    if items is None:
-        items = R.bounded_values(built.filter(F.col("domain") == domain), "qtiLabel") or []
-    rows = long_rows.filter((F.col("domain") == domain) & (F.col("in_cq") == "1") & (F.col("mpop1") == "1"))
-    ids = ["isocntcd", "isoalpha3", "isoname", "username", "login", "grade", "dob_mm", "dob_yy", "gender", "sen",
-           "language", "mpop1", "ppart1", "test_attendance", "questionnaire_attendance"]
-    present = [c for c in ids if c in rows.columns]
-    wide = rows.groupBy(*present, "session_dur").pivot("qtiLabel", items).agg(
-        F.first("score_code", ignorenulls=True).alias("score"),
-        F.first("item_dur", ignorenulls=True).alias("Time"),
-        F.first("itemStartTime", ignorenulls=True).alias("StartT"),
-        F.first("itemEndTime", ignorenulls=True).alias("EndT"),
-    )
-    renames = {f"{i}_score": i for i in items}
-    renames.update({f"{i}_{suffix}": f"{i}-{suffix}" for i in items for suffix in ("Time", "StartT", "EndT")})
-    wide = wide.withColumnsRenamed(renames)
-    wide = wide.fillna("7", subset=items) if items else wide
-    return wide.filter(~F.coalesce(F.col("ppart1").isin("0", "2", "3", "4", "5", "9"), F.lit(False)))
+    listed = built.filter("domain is not null and qtiLabel is not null").groupBy("domain", "qtiLabel") \
+        .agg(F.min("item_order").alias("place")).orderBy("domain", "place", "qtiLabel").collect()
+    items = {r.qtiLabel: r.domain for r in listed} | {u: SPEAKING_DOMAIN for u in SPEAKING_UNITS}
+    parts = {"": "score_code", "-Resp": "cq_cat", "-Time": "item_dur", "-StartT": "itemStartTime", "-EndT": "itemEndTime"}
+    rows = long_rows.filter("in_cq = '1' and mpop1 = '1'") \
+        .filter(~F.coalesce(F.col("ppart1").isin("0", "2", "3", "4", "5", "9"), F.lit(False))) \
+        .select(*WIDE_IDS, "domain", F.col("qtiLabel").alias("item"), F.struct("sessionStartTime", *parts.values()).alias("cell"))
+    wide = rows.groupBy(*WIDE_IDS, "domain").pivot("item", list(items)).agg(F.max("cell"))
+    columns = []
+    for item, domain in items.items():
+        for suffix, field in parts.items():
+            value = F.col(f"`{item}`").getField(field)
+            columns.append((F.coalesce(value, F.when(F.col("domain") == domain, F.lit("7"))) if not suffix else value).alias(f"{item}{suffix}"))
+    extras = roster.groupBy("login").agg(F.max_by(F.struct(*ROSTER_EXTRAS), "row_no").alias("r")).select("login", "r.*")
+    return wide.select(*WIDE_IDS, "domain", *columns).join(extras, "login", "left") \
+        .select(*WIDE_IDS, *ROSTER_EXTRAS, "domain", *[F.col(f"`{i}{s}`") for i in items for s in parts])
 
 
 # Entry points over a data folder -------------------------------------------------------------
@@ -529,9 +564,19 @@ def run_reconcile_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconcile_scores(plan.long_file(), plan.built)
 
 
-def run_export_wide_file(spark: SparkSession, base_dir: str, domain: str = "FLA-R") -> DataFrame:
+def run_export_wide_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    plan = ScoringPlan(Tables(spark, base_dir))
+    return export_wide(plan.long_file(), plan.built, RO.consolidate_roster(plan.t.roster))
+
+
+def run_frequency_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The frequency reports, each also written as a CSV stamped with today's date."""
     plan = ScoringPlan(Tables(spark, base_dir))
-    return export_wide(plan.long_file(), plan.built, domain)
+    found = R.materialize(frequency_reports(plan.long_file(), plan.marks(), roster_by_login(plan.t.roster)))
+    folder = f"{work_dir(spark, 'frequency_reports', base_dir)}/version={K.new_version_id()}"
+    for report in FREQUENCY_REPORTS:
+        K.write_csv_dated(found.filter(F.col("report") == report).drop("report").coalesce(1), folder, report, f"{date.today():%Y%m%d}")
+    return found
 
 
 # Statements of the expected results, in DuckDB SQL over the input tables, used by the tests.

@@ -64,7 +64,7 @@ def latest_sessions(deliveries: DataFrame) -> DataFrame:
 def session_items(sessions_with_doc: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (session, itemId) for every object entry of the document's item map.
 
-    Keeps the item's `responses` map for the slot expansion that follows; `carry` names further
+    Each item is parsed by itself: an entry that is no object gives no row and costs no other item. Keeps the item's `responses` map for the slot expansion that follows; `carry` names further
     session columns to repeat on every item row.
     """
     s = sessions_with_doc.filter("json_ok")
@@ -74,7 +74,7 @@ def session_items(sessions_with_doc: DataFrame, carry: tuple[str, ...] = ()) ->
         F.col("doc.sessionStartTime").alias("session_start"),
         F.col("doc.sessionEndTime").alias("session_end"),
         F.explode(F.col("doc.items")).alias("itemId", "item"),
-    ).filter(F.col("item").isNotNull())
+    ).filter(F.col("item").startswith("{")).withColumn("item", F.from_json("item", schemas.ITEM_WITH_SLOT_TEXTS))
     return exploded.select(
         "delivery_execution_id", "login", "last_update_date", "test_qti_id", *carry, "language", "session_start",
         "session_end", "itemId",
@@ -99,10 +99,11 @@ SESSION_ITEM_COLUMNS = [
 def item_responses(items: DataFrame) -> DataFrame:
     """One row per answer slot; an item with no slots (absent, null, `[]` or `{}`) gives one null row.
 
-    Item columns are carried along, so later steps need no join back to the item rows.
+    A slot that is no object keeps its row, with a null answer. Item columns are carried along, so later steps need no join back to the item rows.
     """
     keep = [c for c in items.columns if c != "responses"]
-    out = items.select(*keep, F.explode_outer("responses").alias("slot", "response"))
+    out = items.select(*keep, F.explode_outer("responses").alias("slot", "response")) \
+        .withColumn("response", F.from_json(F.when(F.col("response").startswith("{"), F.col("response")), schemas.RESPONSE))
     return out.select(
         *keep, "slot",
         F.regexp_replace("slot", r"^(?s).*RESPONSE", "RESPONSE").alias("resp_cat"),
@@ -219,15 +220,14 @@ def check_json_valid(deliveries: DataFrame) -> DataFrame:
 def check_item_keys(deliveries: DataFrame) -> DataFrame:
     """Number of item-map keys and whether every key names an item ('item-')."""
     s = distinct_sessions(deliveries.select("delivery_execution_id", "raw_data"))
-    items = F.try_variant_get(F.try_parse_json("raw_data"), "$.items", "map<string,variant>")
-    keys = F.map_keys(F.col("items"))
+    items = F.array_distinct(F.json_object_keys(F.get_json_object("raw_data", "$.items")))
     return (
         s.withColumn("ok", C.json_valid("raw_data"))
         .withColumn("items", F.when(F.col("ok"), items))
         .select(
             "delivery_execution_id",
             F.when(F.col("items").isNotNull(), F.size("items")).cast("int").alias("n_keys"),
-            F.when(F.col("items").isNotNull(), F.forall(keys, lambda k: k.contains("item-"))).alias("keys_ok"),
+            F.when(F.col("items").isNotNull(), F.forall("items", lambda k: k.contains("item-"))).alias("keys_ok"),
         )
     )
 

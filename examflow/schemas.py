@@ -93,9 +93,12 @@ ITEM = _struct(
     ("completionStatus", S), ("outcomes", T.MapType(S, S)), ("responses", T.MapType(S, RESPONSE)),
 )
 
-# The session document. A `[]` where an object is expected parses to null, which is how an empty
-# response list is told apart from a list of slots.
+# An item whose slots are still JSON texts: each slot is parsed by itself, so a malformed one costs only itself.
+# A `[]` where an object is expected parses to null, which is how an empty response list is told apart.
+ITEM_WITH_SLOT_TEXTS = T.StructType([T.StructField("responses", T.MapType(S, S)) if f.name == "responses" else f for f in ITEM.fields])
+
+# The session document, with its items as JSON texts that are parsed one by one.
 SESSION_DOC = _struct(
     ("login", S), ("last_update_date", L), ("sessionStartTime", L), ("sessionEndTime", L),
-    ("metadata", T.MapType(S, S)), ("ltiParameters", T.MapType(S, S)), ("items", T.MapType(S, ITEM)),
+    ("metadata", T.MapType(S, S)), ("ltiParameters", T.MapType(S, S)), ("items", T.MapType(S, S)),
 )

@@ -130,14 +130,33 @@ def test_event_durations_case(spark):
     assert out == {"e1": (3.0, 5.0), "e2": (0.0, 0.0)}
 
 
-def test_contains_match_is_the_same_inline_and_by_join(spark):
+def test_contains_match_for_any_number_of_patterns(spark):
     from examflow.operators import relational as R
 
     df = spark.createDataFrame([("FLALDD2201",), ("XLDD22",), ("FLARMC1001",), (None,), ("",)], "u string")
-    pats = spark.createDataFrame([("LDD22",), ("RMC1",), ("ZZZZZZZZZZZZ",)], "p string")
-    inline = {r.u: r.f for r in R.flag_contains_any(df, "u", pats, "p", "f").collect()}
-    joined = {r.u: r.f for r in R.flag_contains_any(df, "u", pats, "p", "f", limit=1).collect()}
-    assert inline == joined == {"FLALDD2201": True, "XLDD22": True, "FLARMC1001": True, None: False, "": False}
+    pats = spark.createDataFrame([("LDD22",), ("RMC1",), *((f"Z{i}",) for i in range(12_000))], "p string")
+    found = {r.u: r.f for r in R.flag_contains_any(df, "u", pats, "p", "f").collect()}
+    assert found == {"FLALDD2201": True, "XLDD22": True, "FLARMC1001": True, None: False, "": False}
+
+
+def test_json_validity_is_strict_and_the_same_over_several_lines(spark):
+    texts = {"{'a':1}": False, '{"a":1,"a":2}': True, '{"a":1,\n"a":2}': True, '{"a":"x\ty"}': False, " [1] ": True, "1 2": False,
+             '{"a":1}}': False, '"a" "b"': False, '{"a":"it\'s"}': True, "": False}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.v for r in df.select("t", C.json_valid("t").alias("v")).collect()} == texts
+
+
+def test_one_malformed_item_or_slot_costs_only_itself(spark):
+    """The session document is made up; a text and an empty list stand where objects belong."""
+    from examflow.plans import sessions
+
+    doc = """{"items": {"a": {"qtiId": "u", "responses": {"R1": {"value": "x"}, "R2": "text"}}, "b": "text", "c": [], "d": null,
+              "e": {"qtiId": "v", "responses": []}}}"""
+    df = spark.createDataFrame([("s", "l", 1, "t", doc)], "delivery_execution_id string, login string, last_update_date long, "
+                                                          "test_qti_id string, raw_data string")
+    items = sessions.session_items(sessions.with_document(df))
+    assert {(r.itemId, r.unit_id) for r in items.collect()} == {("a", "u"), ("e", "v")}
+    assert {(r.itemId, r.slot, r.db_resp) for r in sessions.item_responses(items).collect()} == {("a", "R1", "x"), ("a", "R2", None), ("e", None, None)}
 
 
 def test_json_text_escaping(spark):
