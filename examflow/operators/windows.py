@@ -64,9 +64,9 @@ def run_ids(df: DataFrame, key: str, order: list[str], value: str, out: str, sli
         "_offset",
         F.sum("_boundary").over(bw.rowsBetween(Window.unboundedPreceding, 0))
         + F.coalesce(F.sum("_n").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select(key, "_slice", "_offset")
+    ).select(F.col(key).alias("_key"), F.col("_slice").alias("_in"), "_offset")
     return (
-        r.join(blocks, [key, "_slice"], "left")
+        r.join(blocks, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_slice") == F.col("_in")), "left")
         .withColumn(out, (F.lit(1) + F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_slice", "_change", "_local", "_offset")
+        .drop("_slice", "_change", "_local", "_offset", "_key", "_in")
     )

@@ -37,13 +37,13 @@ def merge_rows(current: DataFrame, batch: DataFrame, keys: list[str], protected:
                newer=None) -> DataFrame:
     """The merged table: batch rows replace target rows with the same key (all non-key columns,
     nulls included) except `protected` columns, which keep the target's value; target rows absent
-    from the batch stay. With `newer(b, t)`, a batch row replaces a target row only when it holds."""
+    from the batch stay. Null keys are equal to each other. With `newer(b, t)`, a batch row replaces a target row only when it holds."""
     cols = current.columns
     b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in cols], F.lit(True).alias("_b"))
     t = current.select(*[F.col(c).alias(f"_t_{c}") for c in cols], F.lit(True).alias("_t"))
     cond = None
     for k in keys:
-        e = F.col(f"_b_{k}") == F.col(f"_t_{k}")
+        e = F.col(f"_b_{k}").eqNullSafe(F.col(f"_t_{k}"))
         cond = e if cond is None else cond & e
     j = b.join(t, cond, "full")
     take_batch = F.col("_b").isNotNull()
