@@ -12,34 +12,26 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def wav_duration(data, total_length: int | None = None) -> tuple[float | None, str]:
+def wav_duration(data) -> tuple[float, str]:
     """(seconds, status). Seconds = audio bytes present in the 'data' chunk (its declared size, or
     fewer when the file ends early) / the 'fmt ' chunk's byte rate. Empty input is 'empty'; anything
-    that is not RIFF/WAVE with both chunks and a positive byte rate is 'unreadable'.
-
-    `data` may be only the first bytes of the file when `total_length` gives the full size: chunk
-    bodies are skipped by their declared sizes, so the header is enough. When a chunk header lies
-    beyond the given bytes the result is (None, 'need_full').
+    that is not RIFF/WAVE with both chunks and a positive byte rate is 'unreadable'. Chunk bodies are
+    skipped by their declared sizes, and reading stops once both values are known.
     """
-    total = len(data) if data is not None and total_length is None else (total_length or 0)
-    if data is None or total == 0:
+    if not data:
         return 0.0, "empty"
-    data = bytes(data)
-    if len(data) < 12 or data[0:4] != b"RIFF" or data[8:12] != b"WAVE":
-        return (0.0, "unreadable") if len(data) >= min(12, total) else (None, "need_full")
+    data = memoryview(data)
     pos, byte_rate, audio_bytes = 12, None, None
-    while pos + 8 <= total:
-        if pos + 8 > len(data):
-            return None, "need_full"
+    if len(data) < 12 or data[0:4] != b"RIFF" or data[8:12] != b"WAVE":
+        return 0.0, "unreadable"
+    while pos + 8 <= len(data) and (byte_rate is None or audio_bytes is None):
         chunk = data[pos:pos + 4]
         size = int.from_bytes(data[pos + 4:pos + 8], "little")
         body = pos + 8
-        if chunk == b"fmt " and body + 12 <= total and size >= 12:
-            if body + 12 > len(data):
-                return None, "need_full"
+        if chunk == b"fmt " and body + 12 <= len(data) and size >= 12:
             byte_rate = int.from_bytes(data[body + 8:body + 12], "little")
         elif chunk == b"data":
-            audio_bytes = max(0, min(size, total - body))
+            audio_bytes = max(0, min(size, len(data) - body))
         pos = body + size + (size & 1)
     if byte_rate and audio_bytes is not None:
         return audio_bytes / byte_rate, "ok"
@@ -50,16 +42,6 @@ def _durations(content: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([wav_duration(b) for b in content], columns=["duration", "status"])
 
 
-def _header_durations(head: pd.Series, length: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([wav_duration(h, int(n) if n is not None else 0) for h, n in zip(head, length)],
-                        columns=["duration", "status"])
-
-
 def wav_duration_udf(content) -> F.Column:
     """Arrow-batched column of (duration, status) from whole recordings."""
     return F.pandas_udf(_durations, "duration double, status string")(content)
-
-
-def wav_header_duration_udf(head, length) -> F.Column:
-    """Arrow-batched column of (duration, status) from the first bytes and the full length."""
-    return F.pandas_udf(_header_durations, "duration double, status string")(head, length)

@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.functions.wav import wav_duration_udf, wav_header_duration_udf
-from examflow.operators import relational as R
+from examflow.functions.wav import wav_duration_udf
 from examflow.plans import events as EV
 from examflow.plans import sessions as S
 from examflow.session import work_dir
@@ -33,38 +32,30 @@ def parse_recording_keys(objects: DataFrame, item_mapping: DataFrame) -> DataFra
         "object_key", "deliveryExecutionId", "clusterid", "response", "filename", "StdID", "item_id")
 
 
-# Bytes of each recording sent to the header reader; headers sit well inside this prefix.
-HEADER_BYTES = 65_536
+def media_durations(objects: DataFrame) -> DataFrame:
+    """Duration and status of every recording."""
+    return objects.select("object_key", wav_duration_udf("content").alias("d")).select("object_key", "d.duration", "d.status")
 
 
-def media_durations(objects: DataFrame) -> DataFrame:
-    """Duration and status of every recording.
+def rated_recordings(ratings: DataFrame, keys: DataFrame) -> DataFrame:
+    """The first rated recording of each (login, item_code, audio_filename); no recording is read.
 
-    Only the first HEADER_BYTES of each body and its length cross into Python. The small per-file
-    result is written once; the rare file whose format chunk lies beyond the prefix is then read
-    again whole, and when there is none no second pass runs.
+    Files are first reduced to the smallest object_key per student and item, so retries add no rows.
     """
-    head = objects.select("object_key", F.substring("content", 1, HEADER_BYTES).alias("head"),
-                          F.length("content").alias("n"))
-    first = R.materialize(head.select("object_key", wav_header_duration_udf("head", "n").alias("d")).select(
-        "object_key", "d.duration", "d.status"))
-    pending = first.filter(F.col("status") == "need_full").select("object_key")
-    if not pending.take(1):
-        return first
-    again = objects.join(pending, "object_key", "left_semi")
-    full = again.select("object_key", wav_duration_udf("content").alias("d")).select("object_key", "d.duration", "d.status")
-    return first.filter(F.col("status") != "need_full").unionByName(full)
-
-
-def recording_audit(ratings: DataFrame, keys: DataFrame, durations: DataFrame, ui: DataFrame) -> DataFrame:
-    j = ratings.join(keys, (ratings["login"] == keys["StdID"]) & (ratings["item_id"] == keys["item_id"]), "left").drop(
-        keys["item_id"])
+    files = keys.filter("object_key is not null").groupBy("StdID", F.col("item_id").alias("_item")).agg(
+        F.min(F.struct("object_key", "deliveryExecutionId", "clusterid")).alias("file")).select("StdID", "_item", "file.*")
+    j = ratings.join(files, (ratings["login"] == files["StdID"]) & (ratings["item_id"] == files["_item"]), "left")
     pick = F.min(F.struct(
         "rating_id", F.col("object_key").isNull().alias("_nokey"), "object_key", "isoname", "item_id", "flag",
         "deliveryExecutionId", "clusterid")).alias("r")
-    one = j.groupBy("login", "item_code", "audio_filename").agg(pick).select(
+    return j.groupBy("login", "item_code", "audio_filename").agg(pick).select(
         "login", "item_code", "audio_filename", "r.*").filter(F.col("object_key").isNotNull())
-    one = one.join(durations.select("object_key", F.col("duration").alias("dur_file")), "object_key", "left")
+
+
+def recording_audit(rated: DataFrame, objects: DataFrame, ui: DataFrame) -> DataFrame:
+    """Rated recordings with their measured duration and UI timings; only these recordings are read."""
+    durations = media_durations(objects.join(rated.select("object_key").distinct(), "object_key", "left_semi"))
+    one = rated.join(durations.select("object_key", F.col("duration").alias("dur_file")), "object_key", "left")
     ui = ui.withColumnRenamed("itemId", "clusterid")
     return one.join(ui, ["deliveryExecutionId", "clusterid"], "left").select(*AUDIT_COLUMNS)
 
@@ -96,10 +87,11 @@ class RecordingPlan:
         self.t = t
         self.keys = parse_recording_keys(t.audio_objects.select("object_key"), t.item_mapping)
 
+    def rated(self) -> DataFrame:
+        return rated_recordings(self.t.speaking_ratings, self.keys)
+
     def audit(self) -> DataFrame:
-        return recording_audit(
-            self.t.speaking_ratings, self.keys, media_durations(self.t.audio_objects),
-            EV.event_durations(self.t.ui_events))
+        return recording_audit(self.rated(), self.t.audio_objects, EV.event_durations(self.t.ui_events))
 
 
 def run_parse_recording_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,20 +115,20 @@ def run_recording_review_sample(spark: SparkSession, base_dir: str) -> DataFrame
     return recording_review_sample(t.speaking_ratings, RecordingPlan(t).keys)
 
 
-def export_flagged_media(spark: SparkSession, audit: DataFrame, objects: DataFrame, target: str) -> DataFrame:
+def export_flagged_media(spark: SparkSession, rated: DataFrame, objects: DataFrame, target: str) -> DataFrame:
     """Export black-flagged recordings (partitioned by isoname, skipping objects already exported) and
-    log those whose file is empty to an error table."""
-    flagged = audit.filter(F.col("flag") == "black").join(
+    log those whose file is empty or missing to an error table."""
+    flagged = rated.filter(F.col("flag") == "black").join(
         objects.select("object_key", "size_bytes", "content"), "object_key", "inner")
     ok = flagged.filter(F.length("content") > 0).select(*EXPORT_COLUMNS)
-    errors = flagged.filter(F.length("content") == 0).select("deliveryExecutionId", "object_key")
+    errors = flagged.filter(F.coalesce(F.length("content"), F.lit(0)) == 0).select("deliveryExecutionId", "object_key")
     K.publish(errors, f"{target}/errors")
     return K.append_new_keys(spark, ok, f"{target}/media", ["object_key"], ["isoname"]).select(*EXPORT_COLUMNS)
 
 
 def run_export_flagged_media(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return export_flagged_media(spark, RecordingPlan(t).audit(), t.audio_objects,
+    return export_flagged_media(spark, RecordingPlan(t).rated(), t.audio_objects,
                                 work_dir(spark, "export_flagged_media", base_dir))
 
 

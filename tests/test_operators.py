@@ -88,10 +88,21 @@ def test_wav_duration():
     assert abs(wav_duration(data[: len(data) - 8000])[0] - 1.0) < 1e-9
     assert wav_duration(b"") == (0.0, "empty")
     assert wav_duration(b"not a wave file at all") == (0.0, "unreadable")
-    # From the first bytes and the full length, as the job reads them.
-    assert wav_duration(data[:100], len(data)) == (1.5, "ok")
-    assert wav_duration(data[:20], len(data)) == (None, "need_full")
-    assert wav_duration(data[:100], len(data) - 8000)[1] == "ok"
+    assert wav_duration(data + b"LIST" + b"\xff" * 40) == (1.5, "ok")
+
+
+def test_recording_audit_takes_the_first_file_and_measures_it(spark):
+    """Ratings, keys and files are made up; the retry r2 and the unrated r3 must not appear."""
+    from examflow.plans import recordings
+
+    ratings = spark.createDataFrame([(2, "l", "n", "i", "c", "f", "red"), (1, "l", "n", "i", "c", "f", "black"), (3, "m", "n", "i", "c", "g", None)],
+                                    "rating_id long, login string, isoname string, item_id string, item_code string, audio_filename string, flag string")
+    keys = spark.createDataFrame([("r2", "e", "k", "l", "i"), ("r1", "e", "k", "l", "i"), ("r3", "x", "k", "z", "i")],
+                                 "object_key string, deliveryExecutionId string, clusterid string, StdID string, item_id string")
+    objects = spark.createDataFrame([("r1", bytearray(_wav())), ("r2", bytearray(b"")), ("r3", None)], "object_key string, content binary")
+    ui = spark.createDataFrame([("e", "k", 3.0, 5.0)], "deliveryExecutionId string, itemId string, dur_ui_1 double, dur_ui_2 double")
+    found = recordings.recording_audit(recordings.rated_recordings(ratings, keys), objects, ui).collect()
+    assert [(r.object_key, r.flag, r.dur_file, r.dur_ui_1, r.dur_ui_2) for r in found] == [("r1", "black", 1.5, 3.0, 5.0)]
 
 
 def test_json_walk_keeps_text_and_order():
