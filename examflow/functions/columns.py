@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 NBSP = "\u00a0"
 
 
-
 def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -107,20 +106,16 @@ def parse_iso_datetime(c) -> Column:
 def json_valid(c) -> Column:
     """True when the text is exactly one well-formed JSON value (surrounding white space allowed).
 
-    Spark's JSON functions stop after the first value and also take single-quoted names and raw control
-    characters. So strings are reduced to empty ones first, if they are well-formed, and nothing but JSON's own
-    characters may be left; the rest is checked inside two wrappers, as the only element of an array and the only
-    member of an object, because extra values or stray closing brackets break at least one of them. Repeated
-    member names are allowed, as JSON allows them. Null text is not valid.
+    Spark's JSON functions stop after the first value, so the text is read inside two wrappers, as the only element
+    of an array and the only member of an object: extra values or stray closing brackets break at least one of them.
+    The array is parsed by the strict rules, without single quotes or NaN. Repeated member names are allowed, as
+    JSON allows them. Null text is not valid.
     """
     c = col(c)
-    # An escape becomes a letter that is no part of any JSON word, so it stays an error outside strings.
-    plain = F.regexp_replace(c, r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})', "z")
-    plain = F.regexp_replace(plain, r'"[^"\\\x00-\x1f]*+"', '""')
-    clean = ~F.replace(plain, F.lit('""'), F.lit("")).rlike(r"[\x00-\x08\x0b\x0c\x0e-\x1f\"'/\\]")
-    in_array = F.json_array_length(F.concat(F.lit("["), plain, F.lit("]")))
-    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), plain, F.lit("}")))
-    return F.coalesce(clean & (in_array == 1) & (F.size(in_object) == 1), F.lit(False))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    in_array = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", strict)
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    return F.coalesce((F.size(in_array) == 1) & (F.size(in_object) == 1), F.lit(False))
 
 
 def json_text(c, escape_controls: bool = False) -> Column:

@@ -102,6 +102,7 @@ def _safe(text):
 
 _INVALID = object()
 PAIRS = "array<struct<name:string,value:string>>"
+ITEM_PAIRS = "array<struct<item:string,name:string,value:string>>"
 
 
 def _document_paths(texts: pd.Series, exclude: pd.Series) -> pd.Series:
@@ -120,34 +121,24 @@ def _document_paths(texts: pd.Series, exclude: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def _item_attributes(texts: pd.Series) -> pd.Series:
+def _item_rows(texts: pd.Series, members) -> pd.Series:
+    """(item, name, value) for every member that `members` finds in each object under the document's `items`."""
     out = []
     for text in texts:
-        item = _safe(text) if text is not None else _INVALID
-        out.append(None if item is _INVALID else [{"name": ".".join(p), "value": x} for p, x in leaves(item)])
+        doc = _safe(text) if text is not None else _INVALID
+        # Of a repeated member name the last one counts.
+        items = dict(doc).get("items") if isinstance(doc, Obj) else None
+        out.append([{"item": item, "name": name, "value": value} for item, x in items if isinstance(x, Obj)
+                    for name, value in members(x)] if isinstance(items, Obj) else None)
     return pd.Series(out)
 
 
-def _item_named_leaves(texts: pd.Series) -> pd.Series:
-    out = []
-    for text in texts:
-        item = _safe(text) if text is not None else _INVALID
-        out.append(None if item is _INVALID else [{"name": k, "value": x} for k, x in named_leaves(item)])
-    return pd.Series(out)
+def _item_attributes(texts: pd.Series) -> pd.Series:
+    return _item_rows(texts, lambda item: ((".".join(path), value) for path, value in leaves(item)))
 
 
-def _items_of(texts: pd.Series) -> pd.Series:
-    """Member texts of the document's `items` object, in written order, numbers kept as written."""
-    out = []
-    for text in texts:
-        doc = _safe(text) if text is not None else _INVALID
-        items = None
-        if isinstance(doc, Obj):
-            for k, x in doc:
-                if k == "items":
-                    items = x
-        out.append([{"name": k, "value": compact(x)} for k, x in items] if isinstance(items, Obj) else None)
-    return pd.Series(out)
+def _item_named_leaves(texts: pd.Series) -> pd.Series:
+    return _item_rows(texts, named_leaves)
 
 
 def document_paths(text, exclude) -> F.Column:
@@ -156,15 +147,10 @@ def document_paths(text, exclude) -> F.Column:
 
 
 def item_attributes(text) -> F.Column:
-    """array<struct<name, value>>: leaf paths joined with '.' below one item object."""
-    return F.pandas_udf(_item_attributes, PAIRS)(text)
+    """array<struct<item, name, value>>: leaf paths joined with '.' below each item object of the document."""
+    return F.pandas_udf(_item_attributes, ITEM_PAIRS)(text)
 
 
 def item_named_leaves(text) -> F.Column:
-    """array<struct<name, value>>: leaves and arrays of one item named by their last key."""
-    return F.pandas_udf(_item_named_leaves, PAIRS)(text)
-
-
-def document_items(text) -> F.Column:
-    """array<struct<name, value>>: (itemId, item JSON text) for each member of `items`."""
-    return F.pandas_udf(_items_of, PAIRS)(text)
+    """array<struct<item, name, value>>: leaves and arrays of each item object, named by their last key."""
+    return F.pandas_udf(_item_named_leaves, ITEM_PAIRS)(text)

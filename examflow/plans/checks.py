@@ -3,12 +3,16 @@ independent flattening and its reconciliation, fan-out row counts, and item timi
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examflow.functions import columns as C
 from examflow.operators import quality as Q
+from examflow.operators import relational as R
 from examflow.plans import codebook as CB
+from examflow.plans import roster as RO
 from examflow.plans import scoring as SC
 from examflow.plans import sessions as S
 from examflow.sources.tables import Tables
@@ -24,6 +28,14 @@ ROSTER_SUITE = [
     Q.Rule("expect_column_pair_values_to_be_equal", ("login", "username"), "Consistency"),
 ]
 
+# Rules over the tables that scoring starts from and ends with.
+ASSESSMENT_SUITES = {
+    "countries": [Q.Rule("expect_column_to_exist", c, "Completeness") for c in ("isoalpha3", "isocntcd")],
+    "sessions": [Q.Rule("expect_column_distinct_values_to_be_in_set", "json_valid", "Validity", {"value_set": [True]})],
+    "codebook": [Q.Rule("expect_select_column_values_to_be_unique_within_record", tuple(CB.OPTION_COLUMNS), "Uniqueness")],
+    "sum_scores": [Q.Rule("expect_column_pair_values_to_be_equal", ("score", "n_correct"), "Consistency")],
+}
+
 # Keys every item object must have, by expected JSON type.
 STRING_KEYS = ["qtiId", "qtiLabel", "qtiTitle", "statusCorrect", "completionStatus"]
 INTEGER_KEYS = ["numAttempts", "duration", "submissionTime", "itemStartTime", "itemEndTime"]
@@ -120,26 +132,30 @@ def reconcile_sources(attached: DataFrame, listing: DataFrame, built: DataFrame)
 
 
 def reconcile_row_counts(t: Tables) -> DataFrame:
-    """Expected against actual rows at each fan-out: items, responses, gaps, embedded answers."""
-    built = CB.build_codebook(t.codebook)
-    docs = S.with_document(S.distinct_sessions(t.deliveries)).filter("json_ok")
-    expected_items = docs.select(F.coalesce(F.sum(F.size(F.map_filter("doc.items", lambda k, v: v.isNotNull()))), F.lit(0))
-                                 .alias("n"))
-    items = S.session_items(docs)
-    responses = S.item_responses(items.select("delivery_execution_id", "itemId", "unit_id", "responses"))
-    expected_resp = items.select(F.coalesce(F.sum(F.greatest(F.size("responses"), F.lit(1))), F.lit(0)).alias("n"))
-    flagged = SC.flag_unit_kinds(responses, built)
-    gaps_in = flagged.filter("is_gap").select((F.count(F.lit(1)) * 5).alias("n"))
-    emb_in = flagged.filter(F.col("is_emb") & F.col("db_resp").contains("string")).select((F.count(F.lit(1)) * 10).alias("n"))
-
-    def row(step, expected, actual_df):
-        return expected.select(F.lit(step).alias("step"), F.col("n").cast("bigint").alias("expected")).join(
-            actual_df.agg(F.count(F.lit(1)).alias("actual")).withColumn("step", F.lit(step)), "step")
-
-    out = row("items", expected_items, items).unionByName(row("responses", expected_resp, responses)).unionByName(
-        row("gaps", gaps_in, SC.gap_responses(flagged))).unionByName(
-        row("embedded", emb_in, SC.embedded_responses(flagged)))
-    return out.withColumn("ok", F.col("expected") == F.col("actual"))
+    """Expected against actual rows at each fan-out: items, responses, gaps, embedded answers.
+
+    The expected items are counted in the text of each document, apart from the parse that gives the item rows.
+    """
+    built = R.materialize(CB.build_codebook(t.codebook))
+    sessions = S.distinct_sessions(t.deliveries.select("delivery_execution_id", "login", "last_update_date", "test_qti_id", "raw_data"))
+    listed = F.from_json(F.get_json_object("raw_data", "$.items"), "map<string,string>")
+    entries = sessions.filter(C.json_valid("raw_data")).agg(F.sum(F.size(F.map_filter(listed, lambda _, v: v.isNotNull()))))
+    items = R.materialize(S.session_items(S.with_document(sessions)).select("delivery_execution_id", "itemId", "unit_id", "responses"))
+    of_items = items.agg(F.struct(F.count("*").alias("n"), F.sum(F.greatest(F.size("responses"), F.lit(1))).alias("slots")))
+    flagged = SC.flag_unit_kinds(S.item_responses(items), built)
+    embedded = F.col("is_emb") & F.col("db_resp").contains("string")
+    counts = flagged.agg(
+        F.count("*").alias("slots"),
+        (F.count_if("is_gap") * SC.STANDARD_GAPS).alias("gaps_in"),
+        F.sum(F.when(F.col("is_gap"), F.size(SC.gap_slots("db_resp")))).alias("gaps"),
+        (F.count_if(embedded) * SC.EMBEDDED_SLOTS).alias("embedded_in"),
+        F.sum(F.when(F.col("is_emb"), F.size(SC.embedded_slots("db_resp", "unit_id")))).alias("embedded"),
+    ).withColumns({"items": of_items.scalar(), "entries": entries.scalar()})
+    steps = {"items": ("entries", "items.n"), "responses": ("items.slots", "slots"), "gaps": ("gaps_in", "gaps"),
+             "embedded": ("embedded_in", "embedded")}
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(step).alias("step"), *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(n) for n, c in zip(("expected", "actual"), pair)])
+        for step, pair in steps.items()]))).withColumn("ok", F.col("expected") == F.col("actual"))
 
 
 def item_duration_quantiles(items_with_timings: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -151,8 +167,25 @@ def item_duration_quantiles(items_with_timings: DataFrame, accuracy: int = 10_00
         "unit_id", "n", F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90"))
 
 
+def assessment_quality_run(t: Tables, suites: dict[str, list[Q.Rule]] | None = None) -> DataFrame:
+    """One row per rule of each table's suite."""
+    plan = SC.ScoringPlan(t)
+    checked = {
+        "countries": lambda: RO.country_status(t.countries, t.roster),
+        "sessions": lambda: S.check_json_valid(t.deliveries),
+        "codebook": lambda: plan.built,
+        "sum_scores": lambda: SC.unit_scores(plan.long_file(), plan.built).withColumn("score", F.col("score").cast("bigint")),
+    }
+    reports = [Q.run_suite(checked[table](), table, rules, count_examined=True) for table, rules in (suites or ASSESSMENT_SUITES).items()]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def run_assessment_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return assessment_quality_run(Tables(spark, base_dir))
+
+
 def run_quality_suite_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.run_suite(spark, Tables(spark, base_dir).roster, "roster", ROSTER_SUITE)
+    return Q.run_suite(Tables(spark, base_dir).roster, "roster", ROSTER_SUITE)
 
 
 def run_item_schema_violations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,7 +199,7 @@ def run_response_slots_by_listing(spark: SparkSession, base_dir: str) -> DataFra
 
 def run_reconcile_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    plan = SC.ScoringPlan(t)
+    plan = SC.ScoringPlan(t, materialize=False)
     return reconcile_sources(plan.attached(), response_slots_by_listing(t.deliveries, t.roster, plan.built), plan.built)
 
 

@@ -65,6 +65,22 @@ def event_runs(events: DataFrame) -> DataFrame:
         "_id", "deliveryExecutionId", "run_id")
 
 
+def item_visits(events: DataFrame) -> DataFrame:
+    """How students move through a test: per session and item the place among the items opened, events, visits, time.
+
+    A visit is an unbroken run of events on one item; events without an item don't end it.
+    """
+    e = distinct_events(events.select("_id", "deliveryExecutionId", "timestamp", "itemId")).filter(F.col("itemId").isNotNull())
+    visits = W.run_ids(e, "deliveryExecutionId", ["timestamp", "_id"], "itemId", "visit") \
+        .groupBy("deliveryExecutionId", "itemId", "visit").agg(
+            F.count("*").alias("n"), (F.max("timestamp") - F.min("timestamp")).alias("ms"))
+    items = visits.groupBy("deliveryExecutionId", "itemId").agg(
+        F.min("visit").alias("first"), F.sum("n").alias("n_events"), F.count("*").alias("n_visits"), F.sum("ms").alias("visit_ms"))
+    # By now a session has one row per item of its test.
+    place = F.row_number().over(Window.partitionBy("deliveryExecutionId").orderBy("first"))
+    return items.select("deliveryExecutionId", "itemId", place.cast("bigint").alias("first_position"), "n_events", "n_visits", "visit_ms")
+
+
 def reconcile_ingest(events: DataFrame) -> DataFrame:
     """Events per UTC hour slice, the last id seen in it, and the running total over slices.
 
@@ -152,8 +168,12 @@ def run_load_with_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_with_rejects(spark, Tables(spark, base_dir).ui_events, work_dir(spark, "load_with_rejects", base_dir))
 
 
+def run_item_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return item_visits(Tables(spark, base_dir).ui_events)
+
+
 def run_snake_case_columns(spark: SparkSession, base_dir: str, pattern: str = ".*") -> DataFrame:
-    return CL.snake_case_columns(spark, Tables(spark, base_dir).ui_events, pattern)
+    return CL.snake_case_columns(spark, spark.read.parquet(f"{base_dir.rstrip('/')}/ui_events.parquet"), pattern)
 
 
 def run_hourly_event_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,6 +185,16 @@ def run_hourly_event_counts_stream(spark: SparkSession, base_dir: str) -> DataFr
 
 # Statements of the expected results, in DuckDB SQL over the input tables, used by the tests.
 
+ITEM_VISITS_SQL = """
+WITH e AS (SELECT DISTINCT _id, deliveryExecutionId, timestamp, itemId FROM ui_events WHERE itemId IS NOT NULL),
+p AS (SELECT *, lag(itemId) OVER w IS DISTINCT FROM itemId AS opens FROM e WINDOW w AS (PARTITION BY deliveryExecutionId ORDER BY timestamp, _id)),
+r AS (SELECT *, sum(opens::INT) OVER (PARTITION BY deliveryExecutionId ORDER BY timestamp, _id) AS visit FROM p),
+v AS (SELECT deliveryExecutionId, itemId, visit, count(*) AS n, max(timestamp) - min(timestamp) AS ms FROM r GROUP BY ALL)
+SELECT deliveryExecutionId, itemId, row_number() OVER (PARTITION BY deliveryExecutionId ORDER BY min(visit)) AS first_position,
+       CAST(sum(n) AS BIGINT) AS n_events, count(*) AS n_visits, CAST(sum(ms) AS BIGINT) AS visit_ms
+FROM v GROUP BY deliveryExecutionId, itemId
+"""
+
 EVENT_DURATIONS_SQL = """
 WITH e AS (SELECT *, CASE WHEN json_valid(metadata) THEN json_extract_string(metadata, '$.type') END AS mtype
            FROM ui_events WHERE starts_with(itemId, 'cluster')),

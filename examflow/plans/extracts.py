@@ -21,13 +21,14 @@ from examflow.sources.tables import Tables
 EXTRACT_COLUMNS = ["delivery_execution_id", "login", "test_qti_id", "country", "status", "language"]
 
 
-def extract_sessions(deliveries: DataFrame, roster: DataFrame, countries: DataFrame, batch: str = "3") -> DataFrame:
+def extract_sessions(deliveries: DataFrame, roster: DataFrame, countries: DataFrame, batch: str = "3", carry: tuple[str, ...] = ()) -> DataFrame:
     """Foreign-language sessions by country status: roster membership for 'now'/'post' countries,
-    the cohort login rules for 'pre' countries; countries without a status are dropped."""
+    the cohort login rules for 'pre' countries; countries without a status are dropped. `carry` names further
+    columns to keep."""
     status = RO.country_status(countries, roster, batch).select(F.col("isocntcd").alias("country"), "status")
     validated = roster.filter(F.col("source") == "validated").select("login").distinct().withColumn("_on_roster", F.lit(True))
     s = (
-        deliveries.select("delivery_execution_id", "login", "test_qti_id", "raw_data")
+        deliveries.select(*dict.fromkeys(["delivery_execution_id", "login", "test_qti_id", "raw_data", *carry]))
         .filter(F.col("test_qti_id").startswith(S.FOREIGN_LANGUAGE_PREFIX))
         .withColumn("country", S.country_of_login())
         .join(status, "country", "inner")
@@ -37,7 +38,7 @@ def extract_sessions(deliveries: DataFrame, roster: DataFrame, countries: DataFr
         (F.col("status") == "pre") & S.cohort_filter())
     kept = S.with_document(S.distinct_sessions(s.filter(keep)))
     language = F.substring_index(F.col("doc.metadata").getItem("Test Languages"), "/", -1)
-    return kept.select("delivery_execution_id", "login", "test_qti_id", "country", "status", language.alias("language"))
+    return kept.select("delivery_execution_id", "login", "test_qti_id", "country", "status", language.alias("language"), *carry)
 
 
 def incremental_extract(spark: SparkSession, extract: DataFrame, target: str, overwrite: bool = False) -> DataFrame:

@@ -3,72 +3,75 @@ explode-everything, and nested object to table."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examflow import schemas
-from examflow.functions import columns as C
 from examflow.functions import jsonwalk as J
+from examflow.operators import relational as R
 from examflow.operators import reshape as RS
 from examflow.plans import sessions as S
 from examflow.sources.tables import Tables
 
 
-def valid_sessions(deliveries: DataFrame) -> DataFrame:
-    return S.distinct_sessions(deliveries.select("delivery_execution_id", "raw_data")).filter(C.json_valid("raw_data"))
+def documents(deliveries: DataFrame) -> DataFrame:
+    """One row per session. The walks over a document give no rows where it is not valid JSON."""
+    return S.distinct_sessions(deliveries.select("delivery_execution_id", "raw_data"))
 
 
 def flatten_json_paths(deliveries: DataFrame, exclude=("items",)) -> DataFrame:
     ex = F.array(*[F.lit(x) for x in exclude]) if exclude else F.array().cast("array<string>")
-    s = valid_sessions(deliveries)
-    return s.select("delivery_execution_id", F.inline(J.document_paths("raw_data", ex))).select(
+    return documents(deliveries).select("delivery_execution_id", F.inline(J.document_paths("raw_data", ex))).select(
         "delivery_execution_id", F.col("name").alias("column_name"), "value")
 
 
-def document_items(deliveries: DataFrame) -> DataFrame:
-    """(delivery_execution_id, itemId, item JSON text) for every member of each document's items."""
-    s = valid_sessions(deliveries)
-    return s.select("delivery_execution_id", F.inline(J.document_items("raw_data"))).select(
-        "delivery_execution_id", F.col("name").alias("itemId"), F.col("value").alias("item"))
-
-
-def object_items(deliveries: DataFrame) -> DataFrame:
-    return document_items(deliveries).filter(F.col("item").startswith("{"))
-
-
 def item_attributes_long(deliveries: DataFrame, prefix: str = "", suffix: str = "") -> DataFrame:
-    items = object_items(deliveries)
-    out = items.select("delivery_execution_id", "itemId", F.inline(J.item_attributes("item"))).select(
-        "delivery_execution_id", "itemId", F.col("name").alias("attribute"), "value")
+    out = documents(deliveries).select("delivery_execution_id", F.inline(J.item_attributes("raw_data"))).select(
+        "delivery_execution_id", F.col("item").alias("itemId"), F.col("name").alias("attribute"), "value")
     return out.filter(F.col("attribute").startswith(prefix) & F.col("attribute").endswith(suffix))
 
 
 def flatten_leaves(deliveries: DataFrame) -> DataFrame:
-    items = object_items(deliveries)
-    return items.select("delivery_execution_id", "itemId", F.inline(J.item_named_leaves("item")))
+    return documents(deliveries).select("delivery_execution_id", F.inline(J.item_named_leaves("raw_data"))) \
+        .withColumnRenamed("item", "itemId")
 
 
 def explode_all_lists(deliveries: DataFrame) -> DataFrame:
-    """Every list of the typed session document exploded: one row per (session, item, slot,
-    outcome) combination, children named by their parent path."""
-    s = S.with_document(S.distinct_sessions(deliveries.select("delivery_execution_id", "raw_data"))).filter("json_ok")
-    items = F.transform_values("doc.items", lambda _, v: F.from_json(v, schemas.ITEM))
-    return RS.explode_all(s.select("delivery_execution_id", items.alias("items")))
+    """Every list of the session document exploded, children named by their parent path.
+
+    Objects with free member names count as lists of (key, value). An answer that is itself a JSON list gives one
+    row per element. Sibling lists multiply rows.
+    """
+    def parsed(entry):
+        item = F.from_json(entry["value"], schemas.ITEM)
+        answers = F.transform_values(item["responses"], lambda _, slot: F.struct(
+            F.coalesce(F.when(slot["value"].startswith("["), F.from_json(slot["value"], "array<string>")), F.array(slot["value"])).alias("value"),
+            slot["correct"].alias("correct")))
+        return F.struct(entry["key"].alias("key"), item.withField("responses", answers).alias("value"))
+
+    s = S.with_document(documents(deliveries)).filter(F.col("doc").isNotNull())
+    items = F.transform(F.map_entries("doc.items"), parsed)
+    return RS.explode_all(s.select("delivery_execution_id", "doc.metadata", items.alias("items")))
 
 
 def nested_to_table(deliveries: DataFrame) -> DataFrame:
-    """Rows are parent paths below each session's items, columns the last keys of their leaves."""
-    items = object_items(deliveries)
-    leaves = items.select("delivery_execution_id", "itemId", F.inline(J.item_attributes("item")))
-    split = leaves.select(
-        "delivery_execution_id",
-        F.concat_ws(".", F.col("itemId"), F.regexp_extract("name", r"^(.*)\.[^.]*$", 1)).alias("parent"),
-        F.regexp_extract("name", r"([^.]*)$", 1).alias("key"), "value",
-    ).withColumn("parent", F.regexp_replace("parent", r"\.$", ""))
-    # A key repeated under one parent (repeated JSON member names) keeps its greatest value.
-    cells = split.groupBy("delivery_execution_id", "parent", "key").agg(F.max("value").alias("value"))
-    return cells.groupBy("delivery_execution_id", "parent").agg(
-        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("columns"))
+    """Rows are parent paths below each session's items, columns the last keys of their leaves.
+
+    The keys are read first, as they name the columns. Keys that differ only in case are told apart by a number.
+    """
+    path = F.concat_ws(".", "itemId", "attribute")
+    cells = R.materialize(item_attributes_long(deliveries).select(
+        "delivery_execution_id", F.regexp_replace(path, r"\.[^.]*$", "").alias("parent"),
+        F.substring_index(path, ".", -1).alias("key"), "value"))
+    keys = sorted(r.key for r in cells.select("key").distinct().collect())
+    names, seen = ["delivery_execution_id", "parent"], Counter(["delivery_execution_id", "parent"])
+    for key in keys:
+        seen[key.lower()] += 1
+        names.append(key if seen[key.lower()] == 1 else f"{key}_{seen[key.lower()]}")
+    # A key repeated under one parent (repeated member names) keeps its greatest value.
+    return cells.groupBy("delivery_execution_id", "parent").pivot("key", keys).agg(F.max("value")).toDF(*names)
 
 
 def run_flatten_json_paths(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -433,17 +433,21 @@ def count_not_reached_speakers(speaking_coded: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_scores(long_rows: DataFrame, built: DataFrame) -> DataFrame:
-    """Unit scores recomputed from slot codes that disagree with the platform's item score."""
+def unit_scores(long_rows: DataFrame, built: DataFrame) -> DataFrame:
+    """The platform's item score beside the score recomputed from slot codes, per student and unit."""
     rows = long_rows.filter(F.col("in_cq") == "1").join(
         CB.gap_units(built), "unit_id", "left_anti")
     check = F.when(F.col("score_code") == "1", 1).when(F.col("score_code").isin("0", "9"), 0)
-    g = (
+    return (
         rows.filter(F.col("username").isNotNull() & F.col("unit_id").isNotNull() & F.col("score").isNotNull())
         .groupBy("username", "unit_id", "score")
         .agg(F.coalesce(F.sum(check), F.lit(0)).cast("bigint").alias("n_correct"))
     )
-    return g.filter(F.col("score").cast("bigint") != F.col("n_correct"))
+
+
+def reconcile_scores(long_rows: DataFrame, built: DataFrame) -> DataFrame:
+    """Unit scores recomputed from slot codes that disagree with the platform's item score."""
+    return unit_scores(long_rows, built).filter(F.col("score").cast("bigint") != F.col("n_correct"))
 
 
 WIDE_IDS = ["isocntcd", "isoalpha3", "isoname", "username", "login", "gender", "language", "mpop1", "ppart1"]

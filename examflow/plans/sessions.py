@@ -64,11 +64,11 @@ def latest_sessions(deliveries: DataFrame) -> DataFrame:
 def session_items(sessions_with_doc: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (session, itemId) for every object entry of the document's item map.
 
-    Each item is parsed by itself: an entry that is no object gives no row and costs no other item. Keeps the item's `responses` map for the slot expansion that follows; `carry` names further
-    session columns to repeat on every item row.
+    Each item is parsed by itself: an entry that is no object gives no row and costs no other item. An invalid
+    document has no items. Keeps the item's `responses` map for the slot expansion that follows; `carry` names
+    further session columns to repeat on every item row.
     """
-    s = sessions_with_doc.filter("json_ok")
-    exploded = s.select(
+    exploded = sessions_with_doc.select(
         "delivery_execution_id", "login", "last_update_date", "test_qti_id", *carry,
         C.text_after_last(F.col("doc.metadata").getItem("Test Languages"), "/").alias("language"),
         F.col("doc.sessionStartTime").alias("session_start"),
@@ -277,6 +277,21 @@ def ingest_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
+# Items that the platform delivered under a wrong unit, and the unit they belong to.
+MISFILED_ITEMS = {
+    "FLALDTB1002": ["FLAL02.*item-19", "FLAL05.*item-10", "FLAL07.*item-7", "FLAL08.*item-3", "FLAL09.*item-16", "FLAL14.*item-22"],
+}
+
+
+def recode_unit_ids(items: DataFrame, misfiled: dict[str, list[str]] | None = None) -> DataFrame:
+    """Give items whose id contains one of a unit's patterns that unit; `recoded` tells which."""
+    out = items.select("delivery_execution_id", "itemId", "unit_id").withColumn("recoded", F.lit(False))
+    for unit, patterns in (misfiled or MISFILED_ITEMS).items():
+        matched = F.coalesce(F.col("itemId").rlike("(?s)" + "|".join(patterns)), F.lit(False))
+        out = out.withColumns({"recoded": F.col("recoded") | matched, "unit_id": F.when(matched, unit).otherwise(F.col("unit_id"))})
+    return out
+
+
 # Entry points over a data folder -------------------------------------------------------------
 
 def run_latest_session_per_test(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -288,6 +303,10 @@ def run_session_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return session_items(with_document(distinct_sessions(d))).select(*SESSION_ITEM_COLUMNS)
 
 
+def run_recode_unit_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recode_unit_ids(session_items(with_document(distinct_sessions(Tables(spark, base_dir).deliveries))))
+
+
 def run_item_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     d = Tables(spark, base_dir).deliveries
     items = session_items(with_document(distinct_sessions(d)))
@@ -516,3 +535,8 @@ FROM k
 LATEST_SESSIONS_STREAM_SQL = f"""
 SELECT login, test_qti_id, delivery_execution_id, last_update_date FROM ({LATEST_SESSION_PER_TEST_SQL})
 """
+
+RECODE_UNIT_IDS_SQL = f"""
+SELECT delivery_execution_id, itemId, CASE WHEN m THEN 'FLALDTB1002' ELSE unit_id END AS unit_id, m AS recoded
+FROM (SELECT *, regexp_matches(itemId, '{"|".join(MISFILED_ITEMS["FLALDTB1002"])}', 's') AS m FROM ({SESSION_ITEMS_SQL}))
+"""

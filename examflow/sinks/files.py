@@ -85,7 +85,6 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-
 def write_json(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """JSON lines, optionally one folder per partition value (e.g. one extract per country)."""
     w = df.write.mode("errorifexists")
@@ -117,24 +116,15 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return done[-1] if done else None
 
 
-def json_documents(df: DataFrame, key: str, order: list[str], field: str = "raw_data",
-                   max_records: int = 5000) -> DataFrame:
-    """One `{key, part, <field>: [records]}` document per key, split into parts of about
-    `max_records` records so that no document (and no task building one) holds an unbounded group.
+def json_documents(df: DataFrame, key: str, order: list[str], field: str = "raw_data") -> DataFrame:
+    """One `{key, <field>: [records]}` document per key, its records in `order`.
 
-    Records of a key go to part `hash(record) mod ceil(n / max_records)`; each part lists its records
-    in `order`. The count per key is a partially aggregated group-by.
+    A document is one row, whatever its length; choose a key whose records belong in one document.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    parts = F.greatest(F.ceil(F.col("_n") / F.lit(max_records)), F.lit(1))
-    record = F.struct(*[F.col(c) for c in df.columns])
-    tagged = df.join(counts, key).withColumn(
-        "part", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), parts)).withColumn("_r", record)
-    docs = tagged.groupBy(key, "part").agg(F.collect_list(F.struct(*[F.col(c) for c in order], F.col("_r"))).alias("_l"))
-    return docs.select(key, "part", F.transform(F.array_sort("_l"), lambda x: x["_r"]).alias(field))
+    docs = df.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(*order, F.struct(*df.columns).alias("_r")))).alias("_l"))
+    return docs.select(key, F.transform("_l", lambda x: x["_r"]).alias(field))
 
 
-def write_json_documents(df: DataFrame, key: str, path: str, order: list[str], field: str = "raw_data",
-                         max_records: int = 5000) -> None:
+def write_json_documents(df: DataFrame, key: str, path: str, order: list[str], field: str = "raw_data") -> None:
     """Write `json_documents` as JSON lines, one document per line."""
-    write_json(json_documents(df, key, order, field, max_records), path)
+    write_json(json_documents(df, key, order, field), path)

@@ -115,7 +115,7 @@ def test_json_walk_keeps_text_and_order():
 
 def test_unique_rule_counts_every_repeated_row(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "u string")
-    rep = Q.run_suite(spark, df, "t", [Q.Rule("expect_column_values_to_be_unique", "u", "Uniqueness")]).first()
+    rep = Q.run_suite(df, "t", [Q.Rule("expect_column_values_to_be_unique", "u", "Uniqueness")]).first()
     assert (rep.unexpected_count, rep.element_count, rep.status) == (2, 4, "FAILED")
     assert abs(rep.unexpected_percent - 200 / 3) < 1e-9
 
@@ -123,7 +123,7 @@ def test_unique_rule_counts_every_repeated_row(spark):
 def test_unknown_rule_fails(spark):
     df = spark.createDataFrame([("a",)], "u string")
     try:
-        Q.run_suite(spark, df, "t", [Q.Rule("expect_the_moon", "u", "Validity")])
+        Q.run_suite(df, "t", [Q.Rule("expect_the_moon", "u", "Validity")])
     except ValueError:
         return
     raise AssertionError("unknown rule accepted")
@@ -183,5 +183,26 @@ def test_nested_to_table_tolerates_repeated_member_names(spark):
     # Made-up session document with a member name written twice.
     doc = '{"items": {"item-A": {"qtiId": "A", "qtiId": "B", "responses": {"R": {"value": "c1"}}}}}'
     d = spark.createDataFrame([("e1", doc)], "delivery_execution_id string, raw_data string")
-    out = {r.parent: r.columns for r in nested.nested_to_table(d).collect()}
-    assert out == {"item-A": {"qtiId": "B"}, "item-A.responses.R": {"value": "c1"}}
+    out = {r.parent: (r.qtiId, r.value) for r in nested.nested_to_table(d).collect()}
+    assert out == {"item-A": ("B", None), "item-A.responses.R": (None, "c1")}
+
+
+def test_nested_to_table_tells_keys_apart_that_differ_in_case(spark):
+    from examflow.plans import nested
+
+    # Made-up session document.
+    doc = '{"items": {"item-A": {"score": 1.0, "outcomes": {"SCORE": "2"}}}}'
+    out = nested.nested_to_table(spark.createDataFrame([("e1", doc)], "delivery_execution_id string, raw_data string"))
+    assert out.columns == ["delivery_execution_id", "parent", "SCORE", "score_2"]
+    assert {tuple(r)[1:] for r in out.collect()} == {("item-A", None, "1.0"), ("item-A.outcomes", "2", None)}
+
+
+def test_explode_all_lists_multiplies_sibling_lists(spark):
+    from examflow.plans import nested
+
+    # Made-up session document: two metadata members, one answer of two elements and one plain answer.
+    doc = ('{"metadata": {"a": "1", "b": "2"}, "items": {"item-A": {"responses": '
+           '{"R": {"value": "[\\"x\\",\\"y\\"]"}, "S": {"value": "z"}}}}}')
+    out = nested.explode_all_lists(spark.createDataFrame([("e1", doc)], "delivery_execution_id string, raw_data string"))
+    got = sorted((r["metadata.key"], r["items.value.responses.key"], r["items.value.responses.value.value"]) for r in out.collect())
+    assert got == [(m, s, v) for m in "ab" for s, v in [("R", "x"), ("R", "y"), ("S", "z")]]

@@ -104,8 +104,8 @@ def test_scoring_job_writes_long_table_csv_and_counts(spark, data_root, tmp_path
     assert rows == sorted(map(tuple, scoring.run_export_long_file(spark, base).collect()), key=repr)
     version = K.latest_version(spark, os.path.join(target, "long")).rsplit("/", 1)[1]
     csv_root = os.path.join(target, "csv", version, "long_20250701")
-    countries = [d for d in os.listdir(csv_root) if d.startswith("country=")]
-    assert countries and all(any(x.startswith("domain=") for x in os.listdir(os.path.join(csv_root, c))) for c in countries)
+    countries = [d for d in os.listdir(csv_root) if d.startswith("for_country=")]
+    assert countries and all(any(x.startswith("for_domain=") for x in os.listdir(os.path.join(csv_root, c))) for c in countries)
     counts = {r.step for r in spark.read.parquet(K.latest_version(spark, os.path.join(target, "row_counts"))).collect()}
     assert counts == {"items", "responses", "gaps", "embedded"}
     again = EX.score_assessment(spark, Tables(spark, base), target, run_date="20250701")
@@ -114,15 +114,10 @@ def test_scoring_job_writes_long_table_csv_and_counts(spark, data_root, tmp_path
     assert len([d for d in os.listdir(os.path.join(target, "long")) if d.startswith("version=")]) == 2
 
 
-def test_json_documents_split_a_hot_key_into_bounded_parts(spark, tmp_path):
-    rows = [("hot", i, f"h{i}") for i in range(250)] + [("cold", 1, "c1"), ("cold", 0, "c0")]
-    df = spark.createDataFrame(rows, "execution string, ts long, _id string")
-    docs = K.json_documents(df, "execution", ["ts", "_id"], max_records=100).collect()
-    hot = [d for d in docs if d.execution == "hot"]
-    assert len(hot) == 3 and all(len(d.raw_data) <= 150 for d in hot)
-    assert sorted(r._id for d in hot for r in d.raw_data) == sorted(f"h{i}" for i in range(250))
-    assert all([r.ts for r in d.raw_data] == sorted(r.ts for r in d.raw_data) for d in docs)
-    cold = [d for d in docs if d.execution == "cold"]
-    assert len(cold) == 1 and [r._id for r in cold[0].raw_data] == ["c0", "c1"]
-    K.write_json_documents(df, "execution", str(tmp_path / "docs"), ["ts", "_id"], max_records=100)
-    assert spark.read.json(str(tmp_path / "docs")).count() == 4
+def test_json_documents_hold_all_records_of_a_key_in_order(spark, tmp_path):
+    rows = [("hot", i % 7, f"h{i}") for i in range(6000)] + [("cold", 1, "c1"), ("cold", 0, "c0")]
+    df = spark.createDataFrame(rows, "execution string, ts long, _id string").repartition(5)
+    docs = {d.execution: [(r.ts, r._id) for r in d.raw_data] for d in K.json_documents(df, "execution", ["ts", "_id"]).collect()}
+    assert docs == {k: sorted((ts, i) for e, ts, i in rows if e == k) for k in ("hot", "cold")}
+    K.write_json_documents(df, "execution", str(tmp_path / "docs"), ["ts", "_id"])
+    assert spark.read.json(str(tmp_path / "docs")).count() == 2
