@@ -31,7 +31,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in spark.checkpoint.dir; a private one only when none is set.
+    """The shared folder the cluster names in spark.checkpoint.dir; a private one only for a local session without it.
 
     The configured folder itself is returned (not the per-application subfolder Spark creates inside
     it), so a rerun in a new application finds the tables an earlier run wrote.
@@ -42,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc._jsc.sc().getCheckpointDir()
         if current.isDefined():
             return current.get()
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="examflow-checkpoints-")
     if not sc._jsc.sc().getCheckpointDir().isDefined():
         sc.setCheckpointDir(configured)

@@ -206,3 +206,39 @@ def test_explode_all_lists_multiplies_sibling_lists(spark):
     out = nested.explode_all_lists(spark.createDataFrame([("e1", doc)], "delivery_execution_id string, raw_data string"))
     got = sorted((r["metadata.key"], r["items.value.responses.key"], r["items.value.responses.value.value"]) for r in out.collect())
     assert got == [(m, s, v) for m in "ab" for s, v in [("R", "x"), ("R", "y"), ("S", "z")]]
+
+
+def test_rules_on_columns_distinct_values_and_single_rows(spark):
+    df = spark.createDataFrame([("a", "1", "1"), ("b", "1", "2"), ("b", None, None), (None, "3", None)], "k string, x string, y string")
+    rules = [
+        Q.Rule("expect_column_to_exist", "k", "Completeness"),
+        Q.Rule("expect_column_to_exist", "gone", "Completeness"),
+        Q.Rule("expect_column_distinct_values_to_be_in_set", "k", "Validity", {"value_set": ["a"]}),
+        Q.Rule("expect_column_values_to_be_unique", "k", "Uniqueness"),
+        Q.Rule("expect_select_column_values_to_be_unique_within_record", ("x", "y"), "Uniqueness"),
+    ]
+    report = Q.run_suite(df, "t", rules, count_examined=True)
+    got = [(r.column, r.unexpected_count, r.element_count, r.status) for r in report.collect()]
+    assert got == [("k", 0, 1, "PASSED"), ("gone", 1, 1, "FAILED"), ("k", 1, 2, "FAILED"), ("k", 2, 3, "FAILED"), ("x; y", 1, 3, "FAILED")]
+    # One pass for the rules on rows and one for both rules on the values of k.
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2
+
+
+def test_session_event_documents_hold_every_event(spark, data_root):
+    import json
+    import os
+
+    from examflow.plans import session_files
+    from examflow.sources.tables import Tables
+
+    base = os.path.join(data_root, "odd")
+    wanted = {}
+    for r in Tables(spark, base).ui_events.select("_id", "deliveryExecutionId", "timestamp").distinct().collect():
+        wanted.setdefault(r.deliveryExecutionId, []).append((r.timestamp, r._id))
+    docs = session_files.run_session_event_documents(spark, base).collect()
+    assert docs
+    for d in docs:
+        listed = json.loads(d.document)["raw_data"]
+        assert [(e["timestamp"], e["_id"]) for e in listed] == sorted(wanted[d.deliveryExecutionId])
+        assert (d.n_events, d.first_event, d.last_event) == (len(listed), listed[0]["timestamp"], listed[-1]["timestamp"])
+        assert all(len(e) == 13 for e in listed)
