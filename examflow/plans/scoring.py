@@ -863,3 +863,17 @@ g AS (SELECT username, unit_id, score,
       FROM l WHERE username IS NOT NULL AND unit_id IS NOT NULL AND score IS NOT NULL GROUP BY ALL)
 SELECT username, unit_id, score, n_correct FROM g WHERE CAST(trunc(score) AS BIGINT) <> n_correct
 """
+
+FREQUENCY_REPORTS_SQL = f"""
+WITH l AS (SELECT * FROM ({EXPORT_LONG_FILE_SQL}) WHERE in_cq = '1'),
+roster_rows AS (SELECT login, isoalpha3 FROM ({RO.CONSOLIDATE_ROSTER_SQL}) QUALIFY row_number() OVER (PARTITION BY login ORDER BY row_no DESC) = 1),
+o AS (SELECT 'score_overall' AS report, qtiLabel AS item, score_code AS code, NULL::VARCHAR AS isoalpha3 FROM l
+      UNION ALL SELECT 'option_overall', qtiLabel, cq_cat, NULL FROM l
+      UNION ALL SELECT 'option_by_country', qtiLabel, cq_cat, isoalpha3 FROM l WHERE isoalpha3 IS NOT NULL
+      UNION ALL SELECT 'speaking_by_country', unit_id, db_resp, isoalpha3 FROM ({COMPLETE_RATER_MARKS_SQL}) JOIN roster_rows USING (login)),
+c AS (SELECT report, item, code, isoalpha3, count(*) AS n FROM o WHERE item IS NOT NULL AND code IS NOT NULL GROUP BY ALL),
+g AS (SELECT DISTINCT a.report, a.item, b.code, NULL::VARCHAR AS isoalpha3 FROM c a JOIN c b USING (report) WHERE report LIKE '%overall'
+      UNION ALL SELECT DISTINCT a.report, a.item, a.code, b.isoalpha3 FROM c a JOIN c b USING (report) WHERE report LIKE '%country')
+SELECT g.report, g.item, g.code, g.isoalpha3, coalesce(c.n, 0) AS n
+FROM g LEFT JOIN c ON c.report = g.report AND c.item = g.item AND c.code = g.code AND c.isoalpha3 IS NOT DISTINCT FROM g.isoalpha3
+"""
