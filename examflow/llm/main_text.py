@@ -26,8 +26,11 @@ from examflow.llm.words import by_bytes
 # Attribute that marks the elements of the article in labelled pages.
 LABEL = "data-article"
 
-_TAG = re.compile(r"<(?:!--|(/?)([A-Za-z][A-Za-z0-9:-]*+)((?:[^>\"']++|\"[^\"]{0,4096}+\"|'[^']{0,4096}+'|[\"'])*+)>?|[!?/][^>]*+>?)")
-_NAMES = re.compile(r"(?i)\b(class|id|role|aria-label|" + LABEL + r")\s{0,9}=\s{0,9}(?:\"([^\"]{0,4096})|'([^']{0,4096})|([^\s\"'>]{1,4096}))")
+# A quote opens a value only after "="; the value runs to the same quote or, without one, to the end of the page.
+_VALUE = r"=\s*+(?:\"[^\"]*+\"?+|'[^']*+'?+|[^\s>\"'][^\s>]*+)?+"
+_TAG = re.compile(rf"<(?:!--|(/?)([A-Za-z][A-Za-z0-9:-]*+)((?:[^>=]++|{_VALUE})*+)>?|[!?/][^>]*+>?)")
+_ATTRIBUTE = re.compile(rf"([^\s/>=]++)\s*+({_VALUE})?+")
+_NAMES = frozenset(["class", "id", "role", "aria-label", LABEL])
 _RAW = frozenset(["script", "style", "noscript", "template", "title", "textarea", "iframe", "svg", "select", "option", "object", "canvas"])
 _VOID = frozenset(["area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr", "br"])
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
@@ -119,7 +122,7 @@ def parse(source: str) -> Page:
             if tags[stack[n]] in _LISTED[tag]:
                 del stack[n:]
                 break
-        found = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(m[3])} if m[3] else {}
+        found = {k.lower(): v[1:].strip(" \t\n\r\f\"'") for k, v in _ATTRIBUTE.findall(m[3]) if k.lower() in _NAMES} if m[3] else {}
         labels.append(LABEL in found)
         names.append(" ".join(v for k, v in found.items() if k != LABEL))
         parent.append(stack[-1])
