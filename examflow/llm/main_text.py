@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -31,7 +32,9 @@ _VALUE = r"=\s*+(?:\"[^\"]*+\"?+|'[^']*+'?+|[^\s>\"'][^\s>]*+)?+"
 _TAG = re.compile(rf"<(?:!--|(/?)([A-Za-z][A-Za-z0-9:-]*+)((?:[^>=]++|{_VALUE})*+)>?|[!?/][^>]*+>?)")
 _ATTRIBUTE = re.compile(rf"([^\s/>=]++)\s*+({_VALUE})?+")
 _NAMES = frozenset(["class", "id", "role", "aria-label", LABEL])
-_RAW = frozenset(["script", "style", "noscript", "template", "title", "textarea", "iframe", "svg", "select", "option", "object", "canvas"])
+# Elements that hold no tags, only text up to their end tag, and elements with tags inside whose text is not part of the page.
+_RAW = frozenset(["script", "style", "noscript", "title", "textarea", "iframe"])
+_HIDDEN = frozenset(["template", "svg", "select", "option", "object", "canvas"])
 _VOID = frozenset(["area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr", "br"])
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
                     "time tt u var br img wbr".split())
@@ -53,6 +56,31 @@ _OWN = frozenset("article content post entry story main maincontent text body pr
 N_FEATURES = len(_TAGS) + 9
 
 
+class Hidden:
+    """An element whose text is left out, and what is open inside it.
+
+    It ends at its end tag or, if that is missing, at the end tag of an element around it; a drawing also ends where
+    page elements start again.
+    """
+
+    def __init__(self, tag: str) -> None:
+        self.tag, self.opened = tag, Counter([tag])
+
+    def ended_by(self, tag: str, closing: bool) -> bool:
+        """True if the tag belongs to the page around the element."""
+        if closing:
+            return tag not in _VOID and tag not in _RAW and not self.opened[tag]
+        return self.tag == "svg" and not self.opened["foreignobject"] and (tag in _TAG_GROUP or tag in _INLINE and tag != "a")
+
+    def read(self, tag: str, closing: bool) -> bool:
+        """Take a tag inside the element; False if it was the element's end."""
+        if closing:
+            self.opened[tag] -= self.opened[tag] > 0
+        elif tag not in _VOID:
+            self.opened[tag] = 1 if tag == "option" else self.opened[tag] + 1
+        return self.opened[self.tag] > 0
+
+
 @dataclass
 class Page:
     """Elements in page order (a parent before its children) and the blocks of text between their tags."""
@@ -70,6 +98,7 @@ def parse(source: str) -> Page:
     stack, blocks, pieces = [0], [], []
     length, linked = [0], [0]
     in_link, at = False, 0
+    hidden: Hidden | None = None
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pieces)).split()) if pieces else ""
@@ -81,9 +110,9 @@ def parse(source: str) -> Page:
     while True:
         m = _TAG.search(source, at)
         if m is None:
-            pieces.append(source[at:])
+            pieces.append("" if hidden else source[at:])
             break
-        if m.start() > at:
+        if m.start() > at and not hidden:
             pieces.append(source[at:m.start()])
             if in_link:
                 linked[stack[-1]] += m.start() - at
@@ -93,7 +122,13 @@ def parse(source: str) -> Page:
                 end = source.find("-->", at - 2)
                 at = len(source) if end < 0 else end + 3
             continue
-        tag, closing = m[2].lower(), bool(m[1])
+        tag, closing, alone = m[2].lower(), bool(m[1]), m[3].endswith("/")
+        if hidden and hidden.ended_by(tag, closing):
+            hidden = None
+        if hidden and (closing or alone or tag not in _RAW):
+            if (closing or not alone) and not hidden.read(tag, closing):
+                hidden = None
+            continue
         if tag in _INLINE:
             if tag == "a":
                 in_link = not closing
@@ -112,6 +147,9 @@ def parse(source: str) -> Page:
             end = re.compile(rf"(?i)</{tag}\b[^>]*+>?").search(source, at)
             at = len(source) if end is None else end.end()
             continue
+        if tag in _HIDDEN:
+            hidden = None if alone else Hidden(tag)
+            continue
         if tag in _VOID:
             continue
         if tags[stack[-1]] == "p" or tags[stack[-1]][0] == "h" and tags[stack[-1]][1:].isdigit():
