@@ -80,10 +80,11 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     A call and its result form one record; other messages are records of their own. `position` counts from 0 in each
     conversation: by turn, but a call comes after the calls it refers to. `errors` lists what is wrong with a
     call (its arguments against `schemas`, rows (tool, parameter, type, required) with JSON type names; no result;
-    a circle of references) or result (no call) and is empty otherwise. Records have sorted keys and no white space.
+    a circle of references) or result (no call, or a repeated result) and is empty otherwise. Records have sorted keys
+    and no white space.
 
-    Exactly repeated messages count once. Of several results for a call the earliest is taken. Texts that are not
-    JSON, or null, are plain messages. Rows without conv_id form one conversation, and calls without an id are never linked.
+    Exactly repeated messages count once. Of several results for a call the earliest is linked, to each call with that
+    id, and the others are records of their own. Texts that are not JSON, or null, or list no calls, are plain messages. Rows without conv_id form one conversation, and calls without an id are never linked.
     """
     plain = messages.select(F.col("conv_id").cast("bigint").alias("conv_id"), F.col("turn").cast("bigint").alias("turn"), "role", "text").distinct()
     plain = settled(plain)
@@ -91,7 +92,8 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     calls = settled(_calls(read.filter("role = 'assistant'")))
     results = read.filter("role = 'tool'").select("conv_id", _text(F.col("json"), "$.tool_call_id").alias("call_id"), "turn", "text",
                                                   F.to_json(F.try_variant_get("json", "$.content", "variant")).alias("result"))
-    first = results.groupBy(*KEY).agg(F.min_by("result", F.struct("turn", "result")).alias("result"), F.lit(True).alias("answered"))
+    place = F.struct("turn", "result", "text")
+    first = results.groupBy(*KEY).agg(F.min(place).alias("first")).select(*KEY, "first", F.col("first.result").alias("result"), F.lit(True).alias("answered"))
 
     linked = calls.join(first, KEY, "left").join(_levels(calls), KEY, "left") \
         .join(_broken_arguments(calls, schemas), ["name", "arguments"], "left")
@@ -103,14 +105,16 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
 
     none = F.array().cast("array<string>")
     message_record = F.to_json(F.struct(F.col("text").alias("content"), "role"))
-    spoken = read.filter("role is null or role <> 'tool'").filter(F.try_variant_get("json", "$.tool_calls", "array<variant>").isNull()) \
+    spoken = read.filter("role is null or role <> 'tool'").filter(F.coalesce(F.size(F.try_variant_get("json", "$.tool_calls", "array<variant>")), F.lit(0)) <= 0) \
         .select("conv_id", F.col("turn").alias("at"), F.lit(0).alias("level"), "turn", F.lit(-1).alias("place"), F.lit(None).cast("string").alias("call_id"),
                 none.alias("errors"), message_record.alias("record"))
-    stray = results.join(calls.select(*KEY).distinct(), KEY, "left_anti") \
+    used = first.join(calls.select(*KEY).distinct(), KEY, "left_semi").select(*KEY, "first")
+    why = F.when(F.col("first").isNull(), F.lit("no call")).otherwise(F.lit("repeated result"))
+    unlinked = results.join(used, KEY, "left").filter(~F.col("first").eqNullSafe(place)) \
         .select("conv_id", F.col("turn").alias("at"), F.lit(0).alias("level"), "turn", F.lit(-1).alias("place"), "call_id",
-                F.array(F.lit("no call")).alias("errors"), F.to_json(F.struct(F.col("text").alias("content"), F.lit("tool").alias("role"))).alias("record"))
+                F.array(why).alias("errors"), F.to_json(F.struct(F.col("text").alias("content"), F.lit("tool").alias("role"))).alias("record"))
 
-    rows = numbered(call_rows.unionByName(spoken).unionByName(stray), ["conv_id", "at", "level", "turn", "place", "record"], "row")
+    rows = numbered(call_rows.unionByName(spoken).unionByName(unlinked), ["conv_id", "at", "level", "turn", "place", "record"], "row")
     starts = rows.groupBy("conv_id").agg(F.min("row").alias("first")).withColumnRenamed("conv_id", "_conv_id")
     return rows.join(starts, F.col("conv_id").eqNullSafe(F.col("_conv_id"))) \
         .select("conv_id", (F.col("row") - F.col("first")).alias("position"), "call_id", "errors", "record")
