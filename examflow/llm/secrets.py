@@ -5,7 +5,8 @@ Three formats are always reported: a value after a word like "password" or "toke
 tied to the literals assigned to them, also where a literal first gets another name or is put together from
 parts. A literal that reaches a sensitive name and looks like a secret is reported as kind `literal`.
 
-All patterns run in time proportional to the text.
+All patterns run in time proportional to the text. Beyond that, each assignment to a sensitive name costs the length
+of the value it is put together from.
 """
 
 from __future__ import annotations
@@ -32,15 +33,20 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]++")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}+")
 
 # One side of an assignment, its operator, and the start of what is assigned.
-_NAMED = re.compile(r"(?<![\w.-])[\"']?([A-Za-z_][\w.-]{0,63}+)[\"']?[ \t]{0,8}+(?::=|=>|[:=])[ \t]{0,8}+(?=[\w\"'`$/+])")
-_PART = re.compile(r"\"((?:[^\"\\\n]|\\.){0,4096}+)\"|'((?:[^'\\\n]|\\.){0,4096}+)'|`([^`\n]{0,4096}+)`|([A-Za-z_][\w.]{0,63}+)(?![\w+/=-])|([\w+/=.~-]{1,4096}+)")
-_PLUS = re.compile(r"[ \t]{0,8}+\+[ \t]{0,8}+")
+_NAMED = re.compile(r"(?<![\w.-])[\"']?([A-Za-z_][\w.-]*+)[\"']?[ \t]*+(?::=|=>|[:=])[ \t]*+(?=[\w\"'`$/+])")
+_PART = re.compile(r"\"((?:[^\"\\\n]++|\\.)*+)\"|'((?:[^'\\\n]++|\\.)*+)'|`([^`\n]*+)`|([A-Za-z_][\w.]*+)(?![\w+/=-])|([\w+/=.~-]++)")
+_BARE = re.compile(r"[\w+/=.~-]++")
+_PLUS = re.compile(r"[ \t]*+\+[ \t]*+")
+# An unknown word without quotes is a name up to this length, and a literal beyond it.
+_LONGEST_NAME = 64
+# A part repeated within a value counts so many times, so values that double again and again stay bounded.
+_REPEATS = 8
 
 # How strongly a word in a name suggests that its value is secret.
 _SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "token": 2, "apikey": 3, "credential": 3, "credentials": 3,
               "auth": 2, "bearer": 2, "private": 2, "signing": 1, "encryption": 1, "access": 1, "client": 1, "api": 1, "key": 1, "pass": 2}
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_PLACEHOLDER = re.compile(r"(?i)example|changeme|change_me|placeholder|dummy|your[_-]|xxxx|\*\*\*\*|<.*>|\$\{|\{\{|%\(|test$|^(true|false|null|none)$")
+_PLACEHOLDER = re.compile(r"(?i)example|changeme|change_me|placeholder|dummy|your[_-]|xxxx|\*\*\*\*|<[^<>\n]*+>|\$\{|\{\{|%\(|test$|^(true|false|null|none)$")
 
 
 def certain_spans(text: str) -> list[tuple[str, int, int]]:
@@ -65,33 +71,50 @@ def looks_random(value: str) -> bool:
     return entropy >= 2.5 and kinds >= 2
 
 
-def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
-    """Each assigned name with its value and the places of the literals it is made of.
+def assignments(text: str) -> Iterator[tuple[str, list]]:
+    """Each assigned name with the parts of its value: places of literals, and lists of parts that other names stand for.
 
     A name on the right stands for what it was last given; an unknown name ends the value.
     """
-    known: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+    known: dict[str, list] = {}
     done = 0
     while m := _NAMED.search(text, done):
-        value, places, at = "", [], m.end()
+        parts, at = [], m.end()
         while part := _PART.match(text, at):
-            if part[4] is not None:
-                if part[4] not in known:
-                    break
-                value, places = value + known[part[4]][0], places + known[part[4]][1]
-            else:
-                group = next(g for g in (1, 2, 3, 5) if part[g] is not None)
-                value, places = value + part[group], [*places, part.span(group)]
             done = part.end()
+            if part[4] is None:
+                parts.append(part.span(part.lastindex))
+            elif part[4] in known:
+                parts.append(known[part[4]])
+            elif len(part[4]) > _LONGEST_NAME:
+                parts.append(_BARE.match(text, at).span())
+                done = parts[-1][1]
+            else:
+                done = at
+                break
             plus = _PLUS.match(text, done)
-            # A value built up from itself again and again stays bounded.
-            if plus is None or len(places) > 64:
+            if plus is None:
                 break
             at = plus.end()
         done = max(done, m.end())
-        if places and len(places) <= 64:
-            known[m[1]] = value, places
-            yield m[1], value, places
+        if parts:
+            known[m[1]] = parts
+            yield m[1], parts
+
+
+def literals(parts: list) -> list[tuple[int, int]]:
+    """The places of all literals in a value, in order."""
+    found, waiting, seen = [], [parts], Counter()
+    while waiting:
+        part = waiting.pop()
+        seen[id(part)] += 1
+        if seen[id(part)] > _REPEATS:
+            continue
+        if isinstance(part, list):
+            waiting.extend(reversed(part))
+        else:
+            found.append(part)
+    return found
 
 
 def find_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
@@ -99,7 +122,12 @@ def find_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, i
     base = certain_spans(text)
     if "=" not in text and ":" not in text:
         return base, []
-    places = {p for name, value, parts in assignments(text) if name_weight(name) >= 2 and looks_random(value) for p in parts if p[1] > p[0]}
+    places = set()
+    for name, parts in assignments(text):
+        if name_weight(name) >= 2:
+            found = literals(parts)
+            if looks_random("".join(text[s:e] for s, e in found)):
+                places.update(p for p in found if p[1] > p[0])
     return base, [("literal", s, e) for s, e in sorted(places) if not any(a < e and s < b for _, a, b in base)]
 
 
