@@ -35,7 +35,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Generators of the spans that the trees judge.
 _PROPOSED = {
-    "local_phone": re.compile(r"(?<![\w+.-])\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]{2,5}){1,4}(?![\w-])"),
+    "local_phone": re.compile(r"(?<![\w+])(?:[0-9][ ./-]?)?\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]{2,5}){1,4}(?![\w-])"),
     "national_id": re.compile(r"(?<![\w+.-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![\w-])"),
     "account": re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
     "spelled_email": re.compile(r"(?<!\w)[\w.]{1,64} ?[(\[]at[)\]] ?[\w-]{1,64}(?: ?[(\[]dot[)\]] ?\w{1,64})+"),
@@ -126,12 +126,16 @@ def training_texts(n: int = 4000, seed: int = 5) -> list[tuple[str, bool]]:
                ("Telefon", lambda: f"0{digits(3)}/{digits(7)}"[:12]), ("tel", lambda: f"0{digits(1)} {digits(2)} {digits(2)} {digits(2)} {digits(2)}"),
                ("SSN", lambda: f"{digits(3)}-{digits(2)}-{digits(4)}"), ("social security", lambda: f"{digits(3)} {digits(2)} {digits(4)}"),
                ("IBAN", lambda: account(True)), ("pay to", lambda: account(True)), ("write to", lambda: f"{rng.choice(('ann', 'jo.li'))} (at) site (dot) org"),
-               ("reach us:", lambda: f"({digits(3)}) {digits(3)}-{digits(4)}")]
+               ("reach us:", lambda: f"({digits(3)}) {digits(3)}-{digits(4)}"), ("phone", lambda: f"1-{digits(3)}-{digits(3)}-{digits(4)}"),
+               ("call", lambda: f"1.{digits(3)}.{digits(3)}.{digits(4)}"), ("tel", lambda: f"1 ({digits(3)}) {digits(3)}-{digits(4)}")]
     public = [("on", lambda: f"{rng.randint(1900, 2030)}-{rng.randint(1, 12):02d}-{rng.randint(1, 28):02d}"), ("ISBN", lambda: f"978-{digits(1)}-{digits(4)}-{digits(4)}"),
               ("from", lambda: f"{rng.randint(1900, 2000)}-{rng.randint(2001, 2030)}"), ("order", lambda: digits(rng.randint(6, 14))),
               ("the", lambda: digits(rng.randint(4, 18))), ("version", lambda: f"{digits(2)}.{digits(2)}.{digits(3)}"), ("total", lambda: f"{digits(3)} {digits(3)}"),
               ("on", lambda: f"{rng.randint(1, 28):02d}/{rng.randint(1, 12):02d}/{rng.randint(1900, 2030)}"), ("ratio", lambda: f"{digits(2)}/{digits(2)}"),
-              ("model", lambda: account(False)), ("sizes", lambda: f"{digits(3)} {digits(2)} {digits(2)}"), ("and", lambda: f"{digits(3)} {digits(3)} {digits(3)}")]
+              ("model", lambda: account(False)), ("sizes", lambda: f"{digits(3)} {digits(2)} {digits(2)}"), ("and", lambda: f"{digits(3)} {digits(3)} {digits(3)}"),
+              ("version", lambda: f"{digits(1)}.{digits(2)}.{digits(rng.randint(2, 5))}"), ("build", lambda: f"{digits(1)}.{digits(2)}.{digits(4)}.{digits(4)}"),
+              ("on", lambda: f"{rng.randint(1, 9)}{rng.choice('./-')}{rng.randint(10, 12)}{rng.choice('./-')}{rng.randint(1900, 2030)}"),
+              ("total", lambda: f"{digits(1)} {digits(3)} {digits(3)}"), ("ISBN", lambda: f"{digits(1)}-{digits(4)}-{digits(4)}-{digits(1)}")]
     words = "the of in and to on is for with was one they".split()
     out = []
     for i in range(n):
