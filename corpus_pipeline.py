@@ -27,10 +27,15 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates. Documents without an id stay."""
-    dropped = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    once = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return docs.join(dropped, "doc_id", "left_anti").withColumn("_row", once).dropDuplicates(["doc_id", "_row"]).select(*docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest id; rows without an id come last.
+
+    A document is its id and its text, so different texts under one id are judged one by one.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    kept = groups.join(docs.select(row.alias("_row"), "doc_id").distinct(), "_row").groupBy("component_id") \
+        .agg(F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row")).select("_row")
+    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
