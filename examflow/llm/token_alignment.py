@@ -34,15 +34,15 @@ from examflow.llm.words import by_bytes
 from examflow.operators.relational import materialize
 
 # Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
-# Pairs whose counts are sent to the tasks at once: about 17 bytes each.
+BLOCK_BYTES = 2 << 20
+# Pairs whose counts are sent to the tasks at once: 24 bytes each.
 SLICE_PAIRS = 2_000_000
 
 # How byte-level vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PER_TEXT = ["n_a", "n_b", "n_groups", "n_links"]
-_BLOCK = "row array<bigint>, doc_id array<bigint>, n_words array<int>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, n_links array<bigint>, " \
-         "groups_sha256 array<string>, words array<int>, word_links array<int>, links array<int>, pairs array<struct<a: int, b: int, n: bigint>>, same array<bigint>"
+_TEXT = ["row", "doc_id", *_PER_TEXT, "groups_sha256"]
+_BLOCK = "block binary, pairs array<struct<a: int, b: int, n: bigint>>, same array<bigint>"
 
 
 def byte_level_tokens(path: str) -> list[bytes]:
@@ -80,7 +80,7 @@ class _Aligner:
         self.b_tokens = piece_tokens(b_model)
         self.a_length, self.b_length = (np.array(list(map(len, t)), np.int64) for t in (a_tokens, self.b_tokens))
         self.same = same
-        goes_on = any(re.search(rb"\S ", t) for t in (*a_tokens, *self.b_tokens))
+        goes_on = any(re.search(r"\S ", t.decode(errors="replace")) for t in (*a_tokens, *self.b_tokens))
         self.cut = re.compile(r"(?!)" if goes_on else r"(?<=\S) (?=\S)")
         # Ids as text with what follows them: a comma, or the end of their side of a group.
         self.a_text, self.b_text = (np.array([f"{i}{mark}" for i in range(n) for mark in ("," + end)], object)
@@ -95,7 +95,7 @@ class _Aligner:
         del texts
 
         spelled = [" " + word for word in index]
-        a_ids, b_ids = self.a.encode_ordinary_batch(spelled, num_threads=1), self.b.encode(list(index), num_threads=1)
+        a_ids, b_ids = list(map(self.a.encode_ordinary, spelled)), self.b.encode(list(index), num_threads=1)
         lossless = np.array([b"".join(map(self.b_tokens.__getitem__, ids)) == word.encode() for ids, word in zip(b_ids, spelled)], bool)
         for i in np.flatnonzero(~lossless):
             a_ids[i], b_ids[i] = [], []
@@ -104,6 +104,8 @@ class _Aligner:
 
         n_a, n_b = (np.array(list(map(len, ids)), np.int64) for ids in (a_ids, b_ids))
         a, b = (np.fromiter((i for of_word in ids for i in of_word), np.int64, n.sum()) for ids, n in ((a_ids, n_a), (b_ids, n_b)))
+        n_words = len(index)
+        del index, spelled, a_ids, b_ids  # the largest objects here
         a_end, b_end = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
         word_end = np.cumsum(_sums(self.a_length[a], n_a))
 
@@ -114,9 +116,9 @@ class _Aligner:
         link_end = np.union1d(a_end, b_end)
         link_a, link_b = a[np.searchsorted(a_end, link_end)], b[np.searchsorted(b_end, link_end)]
         link_group = np.searchsorted(group_end, link_end)
-        n_links = np.bincount(group_word[link_group], minlength=len(index))
+        n_links = np.bincount(group_word[link_group], minlength=n_words)
 
-        occurrences = np.bincount(words, minlength=len(index))[group_word[link_group]]
+        occurrences = np.bincount(words, minlength=n_words)[group_word[link_group]]
         same = (np.bincount(link_group, minlength=len(group_end))[link_group] == 1) & (self.same[link_a] == link_b)
         np.add.at(same_counts, link_a[same], occurrences[same])
         pairs, links = np.unique(link_a << 32 | link_b, return_inverse=True)
@@ -130,23 +132,34 @@ class _Aligner:
         ends = np.cumsum(sizes).tolist()
         digests = [hashlib.sha256("".join(map(written.__getitem__, words[i:j]))[:-1].encode()).hexdigest() if i < j else "" for i, j in zip([0, *ends], ends)]
 
-        n_groups = np.bincount(group_word, minlength=len(index))
+        n_groups = np.bincount(group_word, minlength=n_words)
         columns = {"row": batch.column("row"), "doc_id": batch.column("doc_id"), "n_words": pa.array(sizes, pa.int32())}
         columns |= {name: pa.array(_sums(n[words], sizes)) for name, n in zip(_PER_TEXT, (n_a, n_b, n_groups, n_links))}
         columns |= {"groups_sha256": pa.array(digests, pa.string()), "words": pa.array(words, pa.int32()), "word_links": pa.array(n_links, pa.int32()),
-                    "links": pa.array(links, pa.int32()), "pairs": pa.StructArray.from_arrays(
-                        [pa.array(pairs >> 32, pa.int32()), pa.array(pairs & 0xFFFFFFFF, pa.int32()), pa.array(counts)], names=["a", "b", "n"])}
-        return _row(columns)
+                    "links": pa.array(links, pa.int32()), "pairs": pa.array(pairs)}
+        shuffled = np.flatnonzero(counts)
+        counted = pa.StructArray.from_arrays([pa.array(pairs[shuffled] >> 32, pa.int32()), pa.array(pairs[shuffled] & 0xFFFFFFFF, pa.int32()),
+                                              pa.array(counts[shuffled])], names=["a", "b", "n"])
+        return _block_row(_packed(columns), counted, [])
 
 
-def _row(columns: dict[str, pa.Array]) -> pa.RecordBatch:
-    """One row whose arrays are the given columns; columns not given are empty."""
-    def kind(name: str) -> pa.DataType:
-        return {"groups_sha256": pa.string(), "pairs": pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())])}.get(
-            name, pa.int32() if name in ("n_words", "words", "word_links", "links") else pa.int64())
-    names = [column.split(" ")[0] for column in re.split(", (?=\\w+ array)", _BLOCK)]
-    full = [columns.get(name, pa.array([], kind(name))) for name in names]
-    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in full], names=names)
+def _packed(columns: dict[str, pa.Array]) -> bytes:
+    """Columns of any lengths as compressed bytes, so that Spark carries a block without unfolding it."""
+    row = pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns.values()], names=list(columns))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, row.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(row)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(block: bytes) -> dict[str, pa.Array]:
+    row = pa.ipc.open_stream(block).read_next_batch()
+    return {name: column[0].values for name, column in zip(row.schema.names, row.columns)}
+
+
+def _block_row(block: bytes | None, pairs: pa.Array, same: np.ndarray | list) -> pa.RecordBatch:
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in (pairs, pa.array(same, pa.int64()))]
+    return pa.RecordBatch.from_arrays([pa.array([block], pa.binary()), *lists], names=["block", "pairs", "same"])
 
 
 def _blocks(a_tokens: list[bytes], b_model: bytes, same: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -155,7 +168,7 @@ def _blocks(a_tokens: list[bytes], b_model: bytes, same: np.ndarray) -> Callable
         same_counts = np.zeros(len(a_tokens), np.int64)
         for batch in by_bytes(batches, "text", BLOCK_BYTES):
             yield aligner.block(batch, same_counts)
-        yield _row({"same": pa.array(same_counts)})
+        yield _block_row(None, pa.array([], pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())])), same_counts)
     return run
 
 
@@ -164,19 +177,13 @@ def _sum_links(counted: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Itera
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, best = counted.value
         for batch in batches:
-            for i in range(batch.num_rows):
-                block = {name: batch.column(name)[i].values for name in batch.schema.names}
-                pairs, words, sizes = block["pairs"], block["words"].to_numpy(), block["n_words"].to_numpy()
-                key = pairs.field("a").to_numpy().astype(np.int64) << 32 | pairs.field("b").to_numpy()
-                at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
-                found = keys[at] == key if len(keys) else np.zeros(len(key), bool)
-                links, per_word = block["links"].to_numpy(), block["word_links"].to_numpy()
-                sums = []
-                for values in (best, counts):
-                    of_pair = np.where(found, values[at], 0) if len(keys) else np.zeros(len(key), np.int64)
-                    sums.append(pa.array(_sums(_sums(of_pair[links], per_word)[words], sizes)))
-                kept = ["row", "doc_id", *_PER_TEXT, "groups_sha256"]
-                yield pa.RecordBatch.from_arrays([*(block[name] for name in kept), *sums], names=[*kept, "n_best", "count_sum"])
+            for packed in batch.column("block"):
+                block = _unpacked(packed.as_py())
+                links, of_word, words, of_text, pairs = (block[name].to_numpy() for name in ("links", "word_links", "words", "n_words", "pairs"))
+                at = np.searchsorted(keys, pairs)
+                found = keys[at] == pairs
+                sums = [pa.array(_sums(_sums(np.where(found, values[at], 0)[links], of_word)[words], of_text)) for values in (best, counts)]
+                yield pa.RecordBatch.from_arrays([*(block[name] for name in _TEXT), *sums], names=[*_TEXT, "n_best", "count_sum"])
     return run
 
 
@@ -200,7 +207,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_model_path: str) -
 
     same = blocks.select(F.posexplode("same").alias("a", "n")).groupBy("a").agg(F.sum("n").alias("n")).filter("n > 0")
     ids = docs.sparkSession.createDataFrame(pa.table({"a": pa.array(np.arange(len(same_ids)), pa.int32()), "b": same_ids}))
-    others = blocks.select(F.inline("pairs")).filter("n > 0")
+    others = blocks.select(F.inline("pairs"))
     # The vectors add one row per id at most.
     counts = others.unionByName(same.join(ids, "a").select("a", "b", "n")).groupBy("a", "b").agg(F.sum("n").alias("n"))
     counts = materialize(counts)
@@ -212,10 +219,11 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_model_path: str) -
     sums = []
     for n in range(n_slices):
         table = pairs.filter(F.pmod(F.xxhash64("a", "b"), F.lit(n_slices)) == n).select(key.alias("key"), "n", F.col("best").cast("bigint").alias("best")).toArrow()
-        columns = [table.column(c).to_numpy() for c in ("key", "n", "best")]
-        order = np.argsort(columns[0])
-        counted = docs.sparkSession.sparkContext.broadcast([c[order] for c in columns])
-        sums.append(blocks.drop("same").mapInArrow(_sum_links(counted), "row bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, "
+        order = np.argsort(table.column("key").to_numpy())
+        # One entry above all pairs, so that every search ends at an entry.
+        columns = [np.append(table.column(c).to_numpy()[order], end) for c, end in (("key", np.iinfo(np.int64).max), ("n", 0), ("best", 0))]
+        counted = docs.sparkSession.sparkContext.broadcast(columns)
+        sums.append(blocks.filter("block is not null").select("block").mapInArrow(_sum_links(counted), "row bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, "
                                                    "groups_sha256 string, n_best bigint, count_sum bigint"))
     texts = reduce(DataFrame.unionByName, sums).groupBy("row", "doc_id", *_PER_TEXT, "groups_sha256") \
         .agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
