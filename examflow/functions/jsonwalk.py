@@ -128,13 +128,13 @@ def _item_rows(texts: pd.Series, members) -> pd.Series:
         doc = _safe(text) if text is not None else _INVALID
         # Of a repeated member name the last one counts.
         items = dict(doc).get("items") if isinstance(doc, Obj) else None
-        out.append([{"item": item, "name": name, "value": value} for item, x in items if isinstance(x, Obj)
+        out.append([{"item": item, "name": name, "value": value} for item, x in dict(items).items() if isinstance(x, Obj)
                     for name, value in members(x)] if isinstance(items, Obj) else None)
     return pd.Series(out)
 
 
 def _item_attributes(texts: pd.Series) -> pd.Series:
-    return _item_rows(texts, lambda item: ((".".join(path), value) for path, value in leaves(item)))
+    return _item_rows(texts, lambda item: {".".join(path): value for path, value in leaves(item)}.items())
 
 
 def _item_named_leaves(texts: pd.Series) -> pd.Series:

@@ -68,9 +68,3 @@ def snake_case_columns(spark: SparkSession, df: DataFrame, pattern: str = ".*")
     rx = re.compile(pattern)
     rows = [(c, snake_case(c), i + 1) for i, c in enumerate(df.columns) if rx.fullmatch(snake_case(c))]
     return spark.createDataFrame(rows, "original string, renamed string, position int")
-
-
-def rename_snake_case(df: DataFrame, pattern: str = ".*") -> DataFrame:
-    """Rename every column to snake case and keep those whose new name fully matches `pattern`."""
-    rx = re.compile(pattern)
-    return df.select(*[F.col(f"`{c}`").alias(snake_case(c)) for c in df.columns if rx.fullmatch(snake_case(c))])

@@ -1,9 +1,9 @@
 """General table operators: joins with clash suffixes and null-safe keys, keep-first/last per key,
-numbering within groups, mixed aggregates, pattern recodes, casts and time slices."""
+mixed aggregates, pattern recodes, casts and time slices."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -49,12 +49,6 @@ def keep_per_key(df: DataFrame, keys: list[str], order: list[str], last: bool =
     return df.groupBy(*keys).agg(pick(F.struct(*rest), F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
-def sequence_in_group(df: DataFrame, group: list[str], order: list[str], name: str, width: int = 2) -> DataFrame:
-    """Number rows within each group from 1 in `order`, zero-padded to `width` ('01', '02', ...)."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(name, F.format_string(f"%0{width}d", F.row_number().over(w)))
-
-
 def aggregate_mixed(df: DataFrame, key: list[str], join: dict[str, str] | None = None, distinct_join: list[str] = (),
                     first: dict[str, str] | None = None, total: list[str] = (), order: str | None = None) -> DataFrame:
     """Per key: comma-joined values (ordered; optionally distinct), the first value by `order`, sums."""

@@ -35,19 +35,21 @@ def explode_all(df: DataFrame, sep: str = ".") -> DataFrame:
 
 
 def pivot_strict(df: DataFrame, index: list[str], column: str, value: str, values: list[str]) -> DataFrame:
-    """Long to wide with no aggregation: a repeated (index, column) cell fails the job."""
-    counted = df.withColumn("_cells", F.count(F.lit(1)).over(Window.partitionBy(*index, column)))
-    checked = counted.withColumn("_ok", F.when(F.col("_cells") > 1, F.raise_error(F.lit("repeated pivot cell"))).otherwise(F.lit(True)))
-    return checked.groupBy(*index).pivot(column, values).agg(F.first(F.when(F.col("_ok"), F.col(value))))
-
-
-def unpivot_columns(df: DataFrame, ids: list[str], columns: dict[str, str], name: str, value: str,
-                    drop_nulls: bool = True) -> DataFrame:
-    """Columns to (name, value) rows; `columns` maps column -> the name it takes."""
-    rows = F.inline(F.array(*[F.struct(F.lit(n).alias(name), F.col(_q(c)).cast("string").alias(value))
-                              for c, n in columns.items()]))
-    out = df.select(*ids, rows)
-    return out.filter(F.col(value).isNotNull()) if drop_nulls else out
+    """Long to wide, one column for each of `values`. Rows where `column` is null add no cell but keep their index.
+
+    Equal rows count once. A cell with different values stops the job with an error that names the cell and its values, and so
+    does a `column` outside `values`.
+    """
+    cells = df.groupBy(*index, column).agg(F.collect_set(F.struct(F.col(value).alias("v"))).alias("_found"))
+    place = F.concat_ws(", ", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("null"))) for c in [*index, column]])
+    listed = F.array_join(F.transform("_found", lambda x: F.coalesce(x["v"].cast("string"), F.lit("null"))), " | ")
+    checked = F.when(F.col(column).isNotNull() & ~F.col(column).isin(*values), F.raise_error(F.concat(F.lit("unknown column at "), place))) \
+        .when(F.col(column).isNotNull() & (F.size("_found") > 1), F.raise_error(F.concat(F.lit("different values at "), place, F.lit(": "), listed))) \
+        .otherwise(F.col("_found")[0]["v"])
+    # Evaluated in the aggregate of every row, so no error is lost with a column that is not read.
+    return cells.withColumn("_value", checked).groupBy(*index).agg(
+        *[F.max(F.when(F.col(column).eqNullSafe(v), F.col("_value"))).alias(v) for v in values], F.count("_value").alias("_cells")) \
+        .filter("_cells >= 0").drop("_cells")
 
 
 def unpivot_paired(df: DataFrame, ids: list[str], slots: list[str], first: str = "value", second: str = "correct") -> DataFrame:

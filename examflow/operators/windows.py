@@ -1,7 +1,7 @@
 """Ordered running computations that stay parallel when one key, or the whole table, is one group.
 
 A plain `Window.partitionBy(key).orderBy(...)` puts every row of a key in one task, and a window
-with no key puts the whole table there. Both operators here range-partition on (key, order), so a
+with no key puts the whole table there. The operators here range-partition on (key, order), so a
 hot key is split over many tasks, compute within each slice, and then carry a small per-slice
 summary (one row per slice) across slice boundaries.
 """
@@ -70,3 +70,20 @@ def run_ids(df: DataFrame, key: str, order: list[str], value: str, out: str, sli
         .withColumn(out, (F.lit(1) + F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_slice", "_change", "_local", "_offset", "_key", "_in")
     )
+
+
+def sequence_in_group(df: DataFrame, group: list[str], order: list, name: str, slices: int | None = None) -> DataFrame:
+    """`name` = the row's place, from 1, among the rows with equal `group` columns, in `order`. Null is a group of its own.
+
+    Rows with equal `group` and `order` are numbered in any order.
+    """
+    r = _slices(df, [*group, *order], slices)
+    r = r.withColumn("_local", F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order)))
+    counts = r.groupBy(*group, "_slice").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(F.col("_slice").alias("_in"), *[F.col(g).alias(f"_key_{g}") for g in group],
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    same = F.col("_slice") == F.col("_in")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"_key_{g}"))
+    return r.join(starts, same).withColumn(name, F.col("_start") + F.col("_local")).select(*df.columns, name)

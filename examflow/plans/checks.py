@@ -49,7 +49,8 @@ def _type_ok(key: str, v) -> F.Column:
     if key in STRING_KEYS:
         return t == "STRING"
     if key in INTEGER_KEYS:
-        return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
+        # Whole numbers beyond 64 bits are decimals of 19 digits or more.
+        return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | t.rlike(r"^DECIMAL\((19|[23][0-9]),0\)$")
     if key in OBJECT_KEYS:
         return t.startswith("OBJECT")
     return F.lit(True)

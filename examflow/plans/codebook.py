@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from examflow.functions import columns as C
+from examflow.operators.reshape import pivot_strict
+from examflow.operators.windows import sequence_in_group
+from examflow.sources.files import scan_csv_tree
 from examflow.sources.tables import Tables
 
 # Option columns of the codebook and the answer codes they stand for, in order.
@@ -87,6 +91,34 @@ def codebook_options_long(built: DataFrame) -> DataFrame:
     return slots.select("unit_id", "resp_cat", stacked).filter(F.col("db_resp").isNotNull())
 
 
+# Answer-key files: one option a row; `code` and `option` are null for a slot without options.
+KEY_FILE = T.StructType([T.StructField(c, T.StringType()) for c in ("unit_id", "label", "resp_cat", "db_key", "code", "option")])
+
+
+def codebook_from_keys(keys: DataFrame) -> DataFrame:
+    """Answer slots from `KEY_FILE` rows: numbered and labelled within their unit, each option under its code's column.
+
+    Slots are numbered in text order of their number, so slot 10 comes before 2. Equal rows count once. Different labels, keys or
+    options for one slot stop the job with an error that names them.
+    """
+    slot = ["unit_id", "resp_cat"]
+    facts = keys.select(*slot, F.inline(F.array(*[F.struct(F.lit(c).alias("fact"), F.col(c).alias("value")) for c in ("label", "db_key")])))
+    options = pivot_strict(keys, slot, "code", "option", OPTION_CODES).withColumnsRenamed(dict(zip(OPTION_CODES, OPTION_COLUMNS)))
+    slots = pivot_strict(facts, slot, "fact", "value", ["label", "db_key"])
+    number = F.when(F.col("resp_cat") == "RESPONSE", "0").otherwise(F.replace("resp_cat", F.lit("RESPONSE_"), F.lit("")))
+    numbered = sequence_in_group(slots.withColumn("_number", number), ["unit_id"], ["_number", "resp_cat"], "_place")
+    slot_no = F.lpad(F.col("_place").cast("string"), F.greatest(F.lit(2), F.length(F.col("_place").cast("string"))), F.lit("0"))
+    label = F.when(F.col("resp_cat").startswith("gap"), F.col("label")).otherwise(F.concat("label", slot_no))
+    same = F.col("unit_id").eqNullSafe(F.col("_unit_id")) & F.col("resp_cat").eqNullSafe(F.col("_resp_cat"))
+    return numbered.join(options.withColumnsRenamed({c: f"_{c}" for c in slot}), same) \
+        .select(*slot, slot_no.alias("slot_no"), label.alias("qtiLabel"), "db_key", *OPTION_COLUMNS)
+
+
+def read_key_files(spark: SparkSession, path: str) -> DataFrame:
+    """All answer-key files below `path`, as `KEY_FILE` rows."""
+    return scan_csv_tree(spark, path, KEY_FILE)
+
+
 def check_codebook_keys(built: DataFrame) -> DataFrame:
     slots = built.filter(F.col("resp_cat").isNotNull())
     found = option_code_of("db_key")

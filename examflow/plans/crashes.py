@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examflow import schemas
 from examflow.functions import columns as C
 from examflow.operators import clean as CL
 from examflow.operators import windows as W
 from examflow.session import work_dir
 from examflow.sinks import files as K
+from examflow.sources.files import scan_csv_tree
 from examflow.sources.tables import Tables
 
 # Columns read from each extract and their renames in the target layout.
@@ -27,6 +29,11 @@ PERSON_TYPES = ["DRIVER", "PASSENGER", "PEDESTRIAN", "BICYCLE", "OTHER"]
 CRASH_DEFAULTS = {"REPORT_TYPE": "ON SCENE", "NUM_UNITS": 0, "INJURIES_TOTAL": 0}
 
 
+def read_crash_files(spark: SparkSession, path: str) -> DataFrame:
+    """All crash files below `path` as one table, whichever columns each has and in whatever order."""
+    return scan_csv_tree(spark, path, schemas.TABLES["crashes"])
+
+
 def clean_crashes(crashes: DataFrame) -> DataFrame:
     c = crashes.select(*CRASH_COLUMNS).filter(
         ~F.col("CRASH_DATE_EST_I").eqNullSafe("Y") & F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()

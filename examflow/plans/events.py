@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from examflow import schemas
 from examflow.functions import columns as C
 from examflow.operators import clean as CL
 from examflow.operators import windows as W
+from examflow.operators.relational import materialize
 from examflow.session import work_dir
 from examflow.sinks import files as K
+from examflow.sources import files
 from examflow.sources.tables import Tables
 
 # An inline image: data URI of an image type followed by its base64 payload.
@@ -42,6 +45,30 @@ def ingest_ui_events(events: DataFrame) -> DataFrame:
     })
 
 
+def load_event_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The events of all saved pages below `path`, each once, with the hour of its page.
+
+    A page that states another number of records than it holds stops the load.
+    """
+    events = distinct_events(files.scan_json_envelope(spark, path, schemas.UI_EVENTS))
+    return events.withColumn("page_hour", F.date_trunc("hour", F.timestamp_millis("timestamp")))
+
+
+def listed_session_events(spark: SparkSession, lists: str, events: DataFrame, target: str) -> DataFrame:
+    """Per listed session of each country the number of its events and the time of the first and last one.
+
+    `lists` holds text files of session ids, one a line, in a folder for each country. The events found are written below
+    `target`, a folder a country; an event of a session that several countries list is in each of them.
+    """
+    listed = materialize(files.scan_id_lists(spark, lists).withColumnRenamed("id", "deliveryExecutionId").distinct())
+    found = distinct_events(events).join(listed, "deliveryExecutionId")
+    written = spark.read.schema(found.schema).parquet(K.publish(found, target, ["country"]))
+    counts = written.groupBy("country", "deliveryExecutionId").agg(
+        F.count("*").alias("n_events"), F.min("timestamp").alias("first_event"), F.max("timestamp").alias("last_event"))
+    return listed.join(counts, ["country", "deliveryExecutionId"], "left") \
+        .select("country", "deliveryExecutionId", F.coalesce("n_events", F.lit(0)).alias("n_events"), "first_event", "last_event")
+
+
 def event_durations(events: DataFrame) -> DataFrame:
     """Seconds from first play to first record, and from first record to first move, per session
     and speaking cluster. Minimums ignore repeated hits, so no dedupe shuffle is needed."""

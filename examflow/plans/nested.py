@@ -53,7 +53,7 @@ def explode_all_lists(deliveries: DataFrame) -> DataFrame:
 
     s = S.with_document(documents(deliveries)).filter(F.col("doc").isNotNull())
     items = F.transform(F.map_entries("doc.items"), parsed)
-    return RS.explode_all(s.select("delivery_execution_id", "doc.metadata", items.alias("items")))
+    return RS.explode_all(s.select("delivery_execution_id", "doc.metadata", "doc.ltiParameters", items.alias("items")))
 
 
 def nested_to_table(deliveries: DataFrame) -> DataFrame:

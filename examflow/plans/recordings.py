@@ -82,6 +82,26 @@ def speaking_audio_files(items: DataFrame) -> DataFrame:
     ).withColumn("files", F.when(F.col("n_files") > 0, F.col("files")))
 
 
+def lost_recordings(items: DataFrame, objects: DataFrame, item_mapping: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Recordings that answers name against the stored files, per session and speaking item.
+
+    `status` says which are missing, empty, of a session nobody knows, or named by no answer. Object bodies are not read
+    where `objects` brings their size; the names of files in answers differ from those in the store and aren't compared.
+    """
+    key = ["delivery_execution_id", "item_id"]
+    spoken = items.filter(F.col("itemId").contains("FLAS") & F.col("unit_id").isNotNull())
+    answers = S.item_responses(spoken.select("delivery_execution_id", F.col("unit_id").alias("item_id"), "responses"))
+    named = answers.groupBy(*key).agg(F.sum(F.coalesce(F.size(F.regexp_extract_all("db_resp", F.lit(WAV_NAME), 1)), F.lit(0))).alias("n_named"))
+    stored = parse_recording_keys(objects.select("object_key"), item_mapping).filter("item_id is not null").join(objects, "object_key") \
+        .groupBy(F.col("deliveryExecutionId").alias("delivery_execution_id"), "item_id").agg(F.count_distinct("object_key").alias("n_files"), F.max("size").alias("largest"))
+    known = sessions.groupBy("delivery_execution_id").agg(F.max("login").alias("_login"))
+    both = named.join(stored, key, "full").fillna(0, ["n_named", "n_files"]).filter("n_named > 0 or n_files > 0").join(known, "delivery_execution_id", "left")
+    status = F.when(F.col("n_files") == 0, "missing").when(F.col("largest") == 0, "empty").when(F.col("_login").isNull(), "unknown session") \
+        .when(F.col("n_named") == 0, "unnamed").otherwise("ok")
+    login = F.coalesce("_login", F.reverse(F.substring_index("delivery_execution_id", "#", 1)))
+    return both.select(*key, login.alias("login"), "n_named", "n_files", "largest", status.alias("status"))
+
+
 class RecordingPlan:
     def __init__(self, t: Tables):
         self.t = t
@@ -137,6 +157,13 @@ def run_speaking_audio_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return speaking_audio_files(items)
 
 
+def run_lost_recordings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    items = S.session_items(S.with_document(S.distinct_sessions(t.deliveries)))
+    objects = t.audio_objects.select("object_key", F.octet_length("content").cast("bigint").alias("size"))
+    return lost_recordings(items, objects, t.item_mapping, t.deliveries.select("delivery_execution_id", "login"))
+
+
 # Statements of the expected results, in DuckDB SQL over the input tables, used by the tests.
 
 PARSE_RECORDING_KEYS_SQL = """

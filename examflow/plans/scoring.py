@@ -224,6 +224,8 @@ def speaking_scores(items: DataFrame, marks: DataFrame, lookup: DataFrame) -> Da
         "cq_score": F.col("db_resp"),
         "cq_cat": band("db_resp"),
         "db_score_code": F.col("db_resp"),
+        "db_key": F.col("db_resp"),
+        "item_format": F.lit("Open response"),
     })
 
 
@@ -761,7 +763,7 @@ WITH u AS (
   UNION ALL
   SELECT delivery_execution_id, login, domain, qtiLabel, item_order, score_code, cq_cat, cq_score, in_cq, NULL,
          NULL, NULL, unit_id, language, session_dur, session_end, session_start, NULL, NULL,
-         test_qti_id, last_update_date, NULL, NULL, NULL, NULL, NULL, db_resp, db_resp FROM ({_SPEAKING})),
+         test_qti_id, last_update_date, NULL, NULL, NULL, 'Open response', db_resp, db_resp, db_resp FROM ({_SPEAKING})),
 e AS (SELECT *, coalesce(in_cq = '1' AND cq_cat IS NOT NULL AND cq_cat NOT IN ('t', 'u'), false) AS elig FROM u),
 n AS (SELECT *, row_number() OVER (PARTITION BY domain, login, elig ORDER BY floor(item_end / 1000) NULLS LAST,
              item_order NULLS LAST, qtiLabel NULLS LAST, delivery_execution_id NULLS LAST, itemId NULLS LAST,

@@ -79,12 +79,6 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[st
     return spark.read.schema(df.schema).parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def write_json(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """JSON lines, optionally one folder per partition value (e.g. one extract per country)."""
     w = df.write.mode("errorifexists")

@@ -3,59 +3,74 @@ column-oriented extracts, {data: [...]} envelopes), id lists, and object listing
 
 from __future__ import annotations
 
+import csv
 import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# CSV that gives every text back as it was: quotes doubled, white space and line breaks kept, null unquoted and '' quoted.
+EXACT_CSV = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType, select: list[str] | None = None,
-             rename: dict[str, str] | None = None, **options) -> DataFrame:
-    """CSV with a header, read with `schema`, keeping `select` columns and applying `rename`."""
-    df = spark.read.options(header=True, **options).schema(schema).csv(path)
-    if select:
-        df = df.select(*select)
-    return df.withColumnsRenamed(rename) if rename else df
 
+def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, **options) -> DataFrame:
+    """CSV files with a header line and the columns of `schema`, in its order. A value that doesn't fit its type stops the read."""
+    # An unquoted empty field is read as the null value, which therefore must not be the empty text.
+    exact = EXACT_CSV | {"multiLine": True, "mode": "FAILFAST", "nullValue": "\0", "emptyValue": ""}
+    return spark.read.options(**exact | options).schema(schema).csv(path)
 
-def scan_csv_tree(spark: SparkSession, path: str, headers: dict[tuple, str] | None = None,
-                  positions: dict[int, str] | None = None, glob: str = "*.csv") -> DataFrame:
-    """Every CSV under `path` (recursively), files of differing width combined by column name.
 
-    Files are grouped by their header line (one small metadata pass over first lines), each group is
-    one scan, and groups are combined with unionByName; `positions` names columns by position
-    (e.g. {0: 'label', 3: 'resp_cat', 4: 'db_key'}). The source file is kept in `file_path`.
+def _files_by_header(spark: SparkSession, path: str, glob: str) -> dict[tuple[str, ...], list[str]]:
+    """The files below `path` by the names in their first line. Only first lines are read, many files at once."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    listed = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob).text(path).inputFiles()
+
+    def header(file: str) -> tuple[str, tuple[str, ...]]:
+        at = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(at.getFileSystem(conf).open(at), "UTF-8"))
+        try:
+            return at.toString(), tuple(next(csv.reader([reader.readLine() or ""]), ()))
+        finally:
+            reader.close()
+    found = defaultdict(list)
+    with ThreadPoolExecutor(16) as pool:
+        for file, names in pool.map(header, listed):
+            if names:
+                found[names].append(file)
+    return found
+
+
+def scan_csv_tree(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*.csv", **options) -> DataFrame:
+    """All CSV files below `path` as one table with the columns of `schema`, matched by the names in each file's header.
+
+    Columns may stand in any order; those a file lacks are null, and those not in `schema` are left out. Spaces in header names
+    don't count. Files with the same header are one scan. Empty files have no rows, and neither has a tree without files.
     """
-    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(path)
-             .select(F.col("value"), F.col("_metadata.file_path").alias("file_path")))
-    first = lines.groupBy("file_path").agg(F.first("value").alias("header"))
-    groups = {}
-    for r in first.collect():
-        groups.setdefault(r.header, []).append(r.file_path)
-    frames = []
-    for header, files in groups.items():
-        names = [h.strip() for h in header.split(",")]
-        if positions:
-            names = [positions.get(i, n) for i, n in enumerate(names)]
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        frames.append(spark.read.option("header", True).schema(schema).csv(files)
-                      .withColumn("file_path", F.col("_metadata.file_path")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
+    out = spark.createDataFrame([], schema)
+    for names, files in _files_by_header(spark, path, glob).items():
+        clean = normalize_headers(list(names))
+        fields = [schema[n] if n in schema.names else T.StructField(n, T.StringType()) for n in clean]
+        found = scan_csv(spark, files, T.StructType(fields), **options).select(*[n for n in clean if n in schema.names])
+        out = out.unionByName(found, allowMissingColumns=True)
     return out
 
 
-def scan_json(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
-    """A JSON array of records (or JSON lines with multi_line=False), read with `schema`."""
-    return spark.read.schema(schema).option("multiLine", multi_line).json(path)
-
+def scan_json_envelope(spark: SparkSession, path: str, record: T.StructType, key: str = "data", total: str = "totalResults",
+                       multi_line: bool = False) -> DataFrame:
+    """One row per record of saved pages, documents of the form `{data: [...], totalResults: n}`; one a line, or one a file with `multi_line`.
 
-def scan_json_envelope(spark: SparkSession, path: str, record: T.StructType, key: str = "data") -> DataFrame:
-    """One row per element of the `{data: [...]}` envelope of each file."""
-    schema = T.StructType([T.StructField(key, T.ArrayType(record))])
-    return spark.read.schema(schema).option("multiLine", True).json(path).select(F.inline(key))
+    A page that doesn't hold as many records as it states stops the read with an error that names its file. Pages that state no
+    number aren't checked.
+    """
+    pages = T.StructType([T.StructField(key, T.ArrayType(record)), T.StructField(total, T.LongType()), T.StructField("_broken", T.StringType())])
+    read = spark.read.schema(pages).options(multiLine=multi_line, columnNameOfCorruptRecord="_broken").json(path)
+    n = F.coalesce(F.size(key), F.lit(0))
+    wrong = F.col("_broken").isNotNull() | (F.col(total) != n)
+    error = F.concat(F.lit("page with "), n, F.lit(" readable records of "), F.coalesce(F.col(total).cast("string"), F.lit("?")), F.lit(" in "), F.col("_metadata.file_path"))
+    return read.select(F.when(wrong, F.raise_error(error)).otherwise(F.col(key)).alias(key)).select(F.inline(key))
 
 
 def scan_json_columns(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -88,7 +103,7 @@ def scan_by_filename(spark: SparkSession, path: str, glob: str | None = None, pa
 
 def scan_id_lists(spark: SparkSession, path: str, glob: str = "*.txt") -> DataFrame:
     """(country, id): one trimmed id per line; the country is the last three characters of the folder."""
-    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(path)
+    lines = scan_by_filename(spark, path, glob)
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)/[^/]*$", 1)
     return lines.select(F.substring(folder, -3, 3).alias("country"), F.trim("value").alias("id")).filter(F.col("id") != "")
 

@@ -15,11 +15,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the tables of one data folder; each is scanned only when a plan uses it."""
+    """Lazy accessors for the tables of one data folder; each is scanned only when a plan uses it.
+
+    Sets `spark.sql.variant.allowDuplicateKeys` in the session: the documents may repeat a member name, and the last one counts.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)

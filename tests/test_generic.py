@@ -23,13 +23,11 @@ def test_full_join_prefers_one_side(spark):
     assert out == {1: "b1", 2: "a2", 3: "b3"}
 
 
-def test_keep_per_key_and_grid_and_sequence(spark):
+def test_keep_per_key_and_grid(spark):
     df = spark.createDataFrame([("u", 1, "old"), ("u", 2, "new"), ("w", 5, "only")], "k string, n int, v string")
     assert {r.k: r.v for r in G.keep_per_key(df, ["k"], ["n"]).collect()} == {"u": "new", "w": "only"}
     assert {r.k: r.v for r in G.keep_per_key(df, ["k"], ["n"], last=False).collect()} == {"u": "old", "w": "only"}
     assert G.expand_grid(df, "k", [1, 2, 3, 4], "part").count() == 8
-    seq = {r.n: r.s for r in G.sequence_in_group(df, ["k"], ["n"], "s").collect()}
-    assert seq == {1: "01", 2: "02", 5: "01"}
 
 
 def test_mixed_aggregates_recodes_casts(spark):
@@ -48,16 +46,7 @@ def test_time_slices(spark):
     assert row.s == [0, 3_600_000, 7_200_000, 10_800_000]
 
 
-def test_pivot_strict_and_unpivots(spark):
-    df = spark.createDataFrame([("s1", "Q1", "a"), ("s1", "Q2", "b")], "id string, q string, v string")
-    wide = RS.pivot_strict(df, ["id"], "q", "v", ["Q1", "Q2"]).first()
-    assert (wide.Q1, wide.Q2) == ("a", "b")
-    dup = spark.createDataFrame([("s1", "Q1", "a"), ("s1", "Q1", "b")], "id string, q string, v string")
-    try:
-        RS.pivot_strict(dup, ["id"], "q", "v", ["Q1"]).collect()
-        raise AssertionError("repeated cell accepted")
-    except Exception as e:
-        assert "repeated pivot cell" in str(e)
+def test_unpivot_paired(spark):
     paired = spark.createDataFrame([("s1", "c1", True, "c2", None)],
                                    "id string, `R.value` string, `R.correct` boolean, `R_1.value` string, `R_1.correct` boolean")
     rows = RS.unpivot_paired(paired, ["id"], ["R", "R_1"]).collect()
@@ -72,24 +61,14 @@ def test_file_scans(spark, tmp_path):
     (b / "ids.txt").write_text("e3\n")
     ids = sorted(tuple(r) for r in SF.scan_id_lists(spark, str(tmp_path / "p")).collect())
     assert ids == [("AUT", "e1"), ("AUT", "e2"), ("BEL", "e3")]
-    t = tmp_path / "t"
-    (t / "s").mkdir(parents=True)
-    (t / "one.csv").write_text("label,x,y,slot,key\nL1,1,2,RESPONSE,c1\n")
-    (t / "s" / "two.csv").write_text("label,slot\nL2,RESPONSE_1\n")
-    rows = SF.scan_csv_tree(spark, str(t)).collect()
-    assert sorted((r.label, r.slot) for r in rows) == [("L1", "RESPONSE"), ("L2", "RESPONSE_1")]
-    env = tmp_path / "env.json"
-    env.write_text('{"data": [{"id": "a", "n": 1}, {"id": "b", "n": 2}], "totalResults": 2}')
-    rec = SF.scan_json_envelope(spark, str(env), spark.createDataFrame([], "id string, n long").schema)
-    assert sorted(tuple(r) for r in rec.collect()) == [("a", 1), ("b", 2)]
     cols = tmp_path / "cols.json"
     cols.write_text('{"login": {"0": "L1", "1": "L2"}, "score": {"0": "1", "1": "0"}}')
     got = sorted((r.login, r.score) for r in SF.scan_json_columns(spark, str(cols), ["login", "score"]).collect())
     assert got == [("L1", "1"), ("L2", "0")]
     listing = SF.scan_object_listing(spark, str(tmp_path / "p"))
     assert listing.count() == 2 and "content" not in listing.columns
-    chosen = SF.scan_by_filename(spark, str(tmp_path), pattern=r"^ONE\.csv$", ignore_case=True)
-    assert {r.file_name for r in chosen.collect()} == {"one.csv"}
+    chosen = SF.scan_by_filename(spark, str(tmp_path), pattern=r"^IDS\.txt$", ignore_case=True)
+    assert {r.file_name for r in chosen.collect()} == {"ids.txt"}
     assert SF.normalize_headers(["a ", "cq_key", "cq_key", "b "]) == ["a", "cq_key", "cq_key2", "b"]
 
 

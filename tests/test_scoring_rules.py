@@ -132,3 +132,11 @@ def test_item_responses_slot_names_and_empty(spark):
     items = S.session_items(S.with_document(d))
     out = {r.itemId: (r.slot, r.resp_cat, r.db_resp) for r in S.item_responses(items).collect()}
     assert out == {"item-A": ("X_RESPONSE_2", "RESPONSE_2", "c1"), "item-B": (None, None, None)}
+
+
+def test_speaking_rows_carry_their_mark_as_key(spark):
+    items = spark.createDataFrame([("s1", "l1", "FLA-S-1", "x-FLAS-y")], "delivery_execution_id string, login string, test_qti_id string, itemId string")
+    marks = spark.createDataFrame([("l1", "FLA25SP1", 1, "3.5")], "login string, unit_id string, item_order int, db_resp string")
+    lookup = spark.createDataFrame([("FLA-S-1", "FLA25SP1", "P1")], "testQtiLabel string, unit_id string, qtiLabel string")
+    row = SC.speaking_scores(items, marks, lookup).first()
+    assert (row.item_format, row.db_key, row.db_score_code, row.score_code) == ("Open response", "3.5", "3.5", "3.5")
