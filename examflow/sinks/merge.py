@@ -1,9 +1,9 @@
-"""Keyed merge (upsert) into a file table kept as committed snapshots.
+"""Keyed merge (upsert) into a file table in buckets.
 
-Each merge stages its batch reduced to one row per key, full-outer-joins it with the current
-snapshot in one plan and commits the result as the next snapshot folder. Readers always see a
-complete snapshot; a stopped merge leaves an uncommitted folder that the next run replaces; merging
-the same batch again yields the same rows.
+A row's bucket is a hash of its key. A merge rewrites only the buckets that its batch has keys in, as new files; a
+manifest then names the files of all buckets, old and new. Readers take the newest manifest, so they always see a whole
+table, and earlier ones stay readable. A stopped merge leaves files that no manifest names, and merging the same batch
+again yields the same rows.
 """
 
 from __future__ import annotations
@@ -13,24 +13,25 @@ from pyspark.sql import functions as F
 
 from examflow.sinks import files as K
 
+BUCKET = "key_bucket"
+_MANIFEST = "bucket int, buckets int, version string"
 
-def _snapshots(spark: SparkSession, target: str) -> list[int]:
-    fs, p = K._fs(spark, target)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("snapshot=") and K.table_exists(spark, status.getPath().toString()):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
 
+def _manifest(spark: SparkSession, target: str) -> list:
+    """`(bucket, buckets, version)` for each folder of files of the table: one a bucket, or one an append."""
+    fs, p = K._fs(spark, f"{target}/manifests")
+    names = sorted(s.getPath().toString() for s in fs.listStatus(p) if K.table_exists(spark, s.getPath().toString())) if fs.exists(p) else []
+    return spark.read.schema(_MANIFEST).json(names[-1]).collect() if names else []
 
-def current_snapshot(spark: SparkSession, target: str, schema) -> DataFrame:
-    versions = _snapshots(spark, target)
-    if not versions:
+
+def _read(spark: SparkSession, target: str, entries: list, schema) -> DataFrame:
+    if not entries:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{target}/snapshot={versions[-1]}")
+    return spark.read.schema(schema).parquet(*[f"{target}/data/{e.version}/{BUCKET}={e.bucket}" for e in entries])
+
+
+def current_snapshot(spark: SparkSession, target: str, schema) -> DataFrame:
+    return _read(spark, target, _manifest(spark, target), schema)
 
 
 def merge_rows(current: DataFrame, batch: DataFrame, keys: list[str], protected: list[str] = (),
@@ -61,19 +62,29 @@ def merge_rows(current: DataFrame, batch: DataFrame, keys: list[str], protected:
 
 
 def merge_into(spark: SparkSession, target: str, batch: DataFrame, keys: list[str], protected: list[str] = (),
-               batch_id: str = "batch", newer=None, reduce=None) -> DataFrame:
-    """Stage `batch` (one row per key), merge it with the current snapshot and commit the next one.
+               batch_id: str = "batch", newer=None, reduce=None, buckets: int = 16) -> DataFrame:
+    """Merge `batch` (one row per key) into the table at `target` and return the table.
 
-    With no keys the batch is appended. `reduce` chooses the row kept per key within the batch
-    (default: any, for batches whose rows with one key are copies).
+    With no keys the batch is appended. `reduce` chooses the row kept per key within the batch (default: any, for batches
+    whose rows with one key are copies). `buckets` is fixed by the first merge; choose it so that a bucket fits one task.
     """
-    staged_path = f"{target}/_staging/{batch_id}-{K.new_version_id()}"
-    staged = batch if not keys else (reduce(batch) if reduce else batch.dropDuplicates(keys))
-    K.write_table(staged, staged_path)
-    staged = spark.read.schema(batch.schema).parquet(staged_path)
-    current = current_snapshot(spark, target, batch.schema)
-    merged = current.unionByName(staged) if not keys else merge_rows(current, staged, keys, protected, newer)
-    versions = _snapshots(spark, target)
-    nxt = (versions[-1] + 1) if versions else 0
-    K.write_table(merged, f"{target}/snapshot={nxt}")
-    return spark.read.schema(batch.schema).parquet(f"{target}/snapshot={nxt}")
+    version = K.new_version_id()
+    manifest = _manifest(spark, target)
+    n = manifest[0].buckets if manifest else buckets
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(n)).cast("int") if keys else F.lit(0)
+    staged_path = f"{target}/_staging/{batch_id}-{version}"
+    reduced = batch if not keys else (reduce(batch) if reduce else batch.dropDuplicates(keys))
+    K.write_table(reduced.withColumn(BUCKET, bucket), staged_path, [BUCKET])
+    touched = [int(b) for b in K.existing_partitions(spark, staged_path, BUCKET)]
+    if not touched:
+        return _read(spark, target, manifest, batch.schema)
+
+    staged = spark.read.schema(batch.schema).parquet(*[f"{staged_path}/{BUCKET}={b}" for b in touched])
+    kept = [e for e in manifest if not keys or e.bucket not in touched]
+    if keys:
+        current = _read(spark, target, [e for e in manifest if e.bucket in touched], batch.schema)
+        staged = merge_rows(current, staged, keys, protected, newer)
+    K.write_table(staged.withColumn(BUCKET, bucket).repartition(BUCKET) if keys else staged.withColumn(BUCKET, bucket), f"{target}/data/{version}", [BUCKET])
+    entries = [(e.bucket, n, e.version) for e in kept] + [(b, n, version) for b in touched]
+    K.write_json(spark.createDataFrame(entries, _MANIFEST).coalesce(1), f"{target}/manifests/{K.new_version_id()}")
+    return current_snapshot(spark, target, batch.schema)

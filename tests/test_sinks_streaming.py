@@ -26,6 +26,21 @@ def test_merge_overwrites_keeps_protected_and_is_idempotent(spark, tmp_path):
     assert sorted(tuple(r) for r in again.collect()) == rows
 
 
+def test_merge_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    target = str(tmp_path / "t")
+    rows = [(f"k{i}", i, "old") for i in range(200)] + [(None, 200, "old")]
+    first = M.merge_into(spark, target, spark.createDataFrame(rows, SCHEMA), ["k"], batch_id="b1")
+    before = set(first.inputFiles())
+    out = M.merge_into(spark, target, spark.createDataFrame([("k7", 7, "new"), (None, 200, "new"), ("more", 1, "new")], SCHEMA), ["k"], batch_id="b2")
+    kept = before & set(out.inputFiles())
+    assert 12 <= len(before) <= 16 and len(kept) >= len(before) - 3
+    expected = {r[0]: r[2] for r in rows} | {"k7": "new", None: "new", "more": "new"}
+    found = out.collect()
+    assert {r.k: r.v for r in found} == expected and len(found) == len(expected)
+    assert sorted(r.k or "" for r in first.collect()) == sorted(r[0] or "" for r in rows)  # the earlier table stays readable
+    assert M.merge_into(spark, target, spark.createDataFrame([], SCHEMA), ["k"]).count() == len(expected)
+
+
 def test_merge_without_keys_appends(spark, tmp_path):
     target = str(tmp_path / "t")
     M.merge_into(spark, target, spark.createDataFrame([("a", 1, "x")], SCHEMA), [], batch_id="b1")
