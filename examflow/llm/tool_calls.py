@@ -53,10 +53,14 @@ def _levels(calls: DataFrame) -> DataFrame:
     return done
 
 
-def _broken_arguments(calls: DataFrame, schemas: DataFrame) -> DataFrame:
-    """`(name, arguments, errors)` for the distinct calls that break their tool's schema."""
-    given = calls.select("name", "arguments").distinct().withColumn("given", F.try_variant_get(F.try_parse_json("arguments"), "$", "map<string, variant>"))
-    tools = schemas.groupBy(F.col("tool").alias("name")).agg(F.collect_list(F.struct("parameter", "type", "required")).alias("parameters"))
+def _with_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
+    """`calls` with `errors`: how each call breaks its tool's schema. All schemas together are one value that every task gets."""
+    parameter = F.struct("parameter", "type", "required")
+    tools = schemas.filter("tool is not null").groupBy("tool").agg(F.collect_list(parameter).alias("parameters")) \
+        .agg(F.map_from_entries(F.collect_list(F.struct("tool", "parameters")))).scalar()
+    given = F.try_variant_get(F.try_parse_json(F.coalesce("arguments", F.lit("{}"))), "$", "map<string, variant>")
+    calls = calls.withColumn("tools", tools).withColumn("parameters", F.when(F.col("name").isNotNull(), F.try_element_at("tools", F.col("name")))) \
+        .withColumn("given", given)
 
     def check(p: Column) -> Column:
         value = F.col("given")[p["parameter"]]
@@ -71,7 +75,7 @@ def _broken_arguments(calls: DataFrame, schemas: DataFrame) -> DataFrame:
     unknown = F.transform(F.array_except(F.map_keys("given"), F.transform("parameters", lambda p: p["parameter"])), lambda k: F.concat(F.lit("unexpected "), k))
     errors = F.when(F.col("parameters").isNull(), F.array(F.lit("unknown tool"))).when(F.col("given").isNull(), F.array(F.lit("arguments are no object"))) \
         .otherwise(F.concat(F.array_compact(F.transform("parameters", check)), unknown))
-    return given.join(tools, "name", "left").select("name", "arguments", F.array_sort(errors).alias("errors")).filter("size(errors) > 0")
+    return calls.withColumn("errors", F.array_sort(errors)).drop("tools", "parameters", "given")
 
 
 def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -86,7 +90,9 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     Exactly repeated messages count once. Of several results for a call the earliest is linked, to each call with that
     id, and the others are records of their own. Texts that are not JSON, or null, or list no calls, are plain messages. Rows without conv_id form one conversation, and calls without an id are never linked.
     """
-    plain = messages.select(F.col("conv_id").cast("bigint").alias("conv_id"), F.col("turn").cast("bigint").alias("turn"), "role", "text").distinct()
+    # As text, so that messages without a conversation meet each other in joins.
+    conversation = F.coalesce(F.col("conv_id").cast("bigint").cast("string"), F.lit("none"))
+    plain = messages.select(conversation.alias("conv_id"), F.col("turn").cast("bigint").alias("turn"), "role", "text").distinct()
     plain = settled(plain)
     read = plain.withColumn("json", F.when(F.col("role").isin("assistant", "tool"), F.try_parse_json("text")))
     calls = settled(_calls(read.filter("role = 'assistant'")))
@@ -95,9 +101,8 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     place = F.struct("turn", "result", "text")
     first = results.groupBy(*KEY).agg(F.min(place).alias("first")).select(*KEY, "first", F.col("first.result").alias("result"), F.lit(True).alias("answered"))
 
-    linked = calls.join(first, KEY, "left").join(_levels(calls), KEY, "left") \
-        .join(_broken_arguments(calls, schemas), ["name", "arguments"], "left")
-    errors = F.concat(F.coalesce("errors", F.array().cast("array<string>")), F.array_compact(F.array(
+    linked = _with_errors(calls, schemas).join(first, KEY, "left").join(_levels(calls), KEY, "left")
+    errors = F.concat("errors", F.array_compact(F.array(
         F.when(F.col("answered").isNull(), F.lit("no result")), F.when(F.col("level").isNull() & F.col("call_id").isNotNull(), F.lit("circular reference")))))
     call_record = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), "name", F.try_parse_json("result").alias("result")))
     call_rows = linked.select("conv_id", F.coalesce("after", "turn").alias("at"), F.coalesce("level", F.lit(0)).alias("level"), "turn", "place", "call_id",
@@ -115,6 +120,5 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
                 F.array(why).alias("errors"), F.to_json(F.struct(F.col("text").alias("content"), F.lit("tool").alias("role"))).alias("record"))
 
     rows = numbered(call_rows.unionByName(spoken).unionByName(unlinked), ["conv_id", "at", "level", "turn", "place", "record"], "row")
-    starts = rows.groupBy("conv_id").agg(F.min("row").alias("first")).withColumnRenamed("conv_id", "_conv_id")
-    return rows.join(starts, F.col("conv_id").eqNullSafe(F.col("_conv_id"))) \
-        .select("conv_id", (F.col("row") - F.col("first")).alias("position"), "call_id", "errors", "record")
+    starts = rows.groupBy("conv_id").agg(F.min("row").alias("first"))
+    return rows.join(starts, "conv_id").select(F.col("conv_id").try_cast("bigint").alias("conv_id"), (F.col("row") - F.col("first")).alias("position"), "call_id", "errors", "record")
