@@ -37,8 +37,8 @@ _NAMED = re.compile(r"(?<![\w.-])[\"']?([A-Za-z_][\w.-]*+)[\"']?[ \t]*+(?::=|=>|
 _PART = re.compile(r"\"((?:[^\"\\\n]++|\\.)*+)\"|'((?:[^'\\\n]++|\\.)*+)'|`([^`\n]*+)`|([A-Za-z_][\w.]*+)(?![\w+/=-])|([\w+/=.~-]++)")
 _BARE = re.compile(r"[\w+/=.~-]++")
 _PLUS = re.compile(r"[ \t]*+\+[ \t]*+")
-# An unknown word without quotes is a name up to this length, and a literal beyond it.
-_LONGEST_NAME = 64
+# Digits inside a word, as random strings have them and names seldom do.
+_INNER_DIGITS = re.compile(r"(?<![0-9])[0-9]++(?=[A-Za-z])")
 # A part repeated within a value counts so many times, so values that double again and again stay bounded.
 _REPEATS = 8
 
@@ -71,10 +71,18 @@ def looks_random(value: str) -> bool:
     return entropy >= 2.5 and kinds >= 2
 
 
+def is_literal(word: str, text: str, end: int) -> bool:
+    """Whether an unknown word without quotes, which ends at `end`, is a value and not the name of something."""
+    inner = len(_INNER_DIGITS.findall(word))
+    mixed = inner > 1 or inner == 1 and word.lower() != word != word.upper()
+    return mixed and not text.startswith(("(", "["), end)
+
+
 def assignments(text: str) -> Iterator[tuple[str, list]]:
     """Each assigned name with the parts of its value: places of literals, and lists of parts that other names stand for.
 
-    A name on the right stands for what it was last given; an unknown name ends the value.
+    A name on the right stands for what it was last given. An unknown word without quotes is a literal if letters and digits
+    alternate in it, as in .env and YAML files, and else a name that ends the value.
     """
     known: dict[str, list] = {}
     done = 0
@@ -86,7 +94,7 @@ def assignments(text: str) -> Iterator[tuple[str, list]]:
                 parts.append(part.span(part.lastindex))
             elif part[4] in known:
                 parts.append(known[part[4]])
-            elif len(part[4]) > _LONGEST_NAME:
+            elif is_literal(part[4], text, part.end()):
                 parts.append(_BARE.match(text, at).span())
                 done = parts[-1][1]
             else:
