@@ -34,7 +34,7 @@ _ATTRIBUTE = re.compile(rf"([^\s/>=]++)\s*+({_VALUE})?+")
 _NAMES = frozenset(["class", "id", "role", "aria-label", LABEL])
 # Elements that hold no tags, only text up to their end tag, and elements with tags inside whose text is not part of the page.
 _RAW = frozenset(["script", "style", "noscript", "title", "textarea", "iframe"])
-_HIDDEN = frozenset(["template", "svg", "select", "option", "object", "canvas"])
+_HIDDEN = frozenset(["template", "svg", "select", "option", "object", "canvas", "button", "video", "audio"])
 _VOID = frozenset(["area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr", "br"])
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
                     "time tt u var br img wbr".split())
@@ -47,6 +47,9 @@ _TAGS = {
     "frame": "nav header footer aside menu", "form": "form button fieldset input dialog", "plain": "div section center body html head",
 }
 _TAG_GROUP = {tag: n for n, tags in enumerate(_TAGS.values()) for tag in tags.split()}
+# Elements that start a block of their own, and those that hold one paragraph. Elements of any other name are part of their paragraph.
+_BLOCKS = frozenset(_TAG_GROUP) - {"input"} | frozenset("address caption details dir hgroup hr legend search summary tfoot".split())
+_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th caption figcaption pre summary".split())
 _WORD = re.compile(r"[a-z]+")
 _FOREIGN = frozenset("ad ads advert adverts advertisement sponsor sponsored promo promotion banner cookie cookies consent gdpr notice alert sidebar "
                      "nav navigation navbar menu breadcrumb breadcrumbs footer header masthead comment comments reply replies respond disqus share "
@@ -135,13 +138,13 @@ def parse(source: str) -> Page:
             elif tag == "br":
                 pieces.append(" ")
             continue
-        flush()
         if closing:
-            for n in range(len(stack) - 1, 0, -1):
-                if tags[stack[n]] == tag:
-                    del stack[n:]
-                    in_link = False
-                    break
+            opened = next((n for n in range(len(stack) - 1, 0, -1) if tags[stack[n]] == tag), None)
+            if tag in _BLOCKS or opened:
+                flush()
+            if opened:
+                del stack[opened:]
+                in_link = False
             continue
         if tag in _RAW:
             end = re.compile(rf"(?i)</{tag}\b[^>]*+>?").search(source, at)
@@ -150,6 +153,9 @@ def parse(source: str) -> Page:
         if tag in _HIDDEN:
             hidden = None if alone else Hidden(tag)
             continue
+        if tag not in _BLOCKS and (tag in _VOID or tags[stack[-1]] in _PARAGRAPHS or any(map(str.strip, pieces))):
+            continue
+        flush()
         if tag in _VOID:
             continue
         if tags[stack[-1]] == "p" or tags[stack[-1]][0] == "h" and tags[stack[-1]][1:].isdigit():
