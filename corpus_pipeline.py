@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examflow.llm.decontamination import contamination
@@ -20,10 +20,21 @@ from examflow.llm.tables import read_corpus
 from examflow.session import checkpoint_root
 
 
+def _aside(docs: DataFrame) -> dict[str, Column]:
+    """All columns but the text, each under a name that no operator gives to a result."""
+    return {f"column_{n}": F.col(f"`{c}`").alias(f"column_{n}") for n, c in enumerate(docs.columns) if c != "text"}
+
+
+def _restored(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of `docs` again, some of them `changed`."""
+    return found.select(*[changed.get(c, F.col("text" if c == "text" else f"column_{n}")).alias(c) for n, c in enumerate(docs.columns)])
+
+
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language; give the predicted language to those that name none."""
-    found = identify_languages(docs, docs.columns).filter(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    aside = _aside(docs)
+    found = identify_languages(docs.select("doc_id", "lang", "text", *aside.values()), ["text", *aside]).filter(F.col("lang_pred") != UNKNOWN)
+    return _restored(found, docs, lang=F.coalesce(f"column_{docs.columns.index('lang')}", "lang_pred"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +59,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind; no document is dropped."""
-    found = personal_data(docs, [c for c in docs.columns if c != "text"]).withColumnRenamed("redacted", "text")
-    changed = F.size("all_spans") > 0
-    return found.withColumn("n_chars", F.when(changed, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    aside = _aside(docs)
+    found = personal_data(docs.select("text", *aside.values()), list(aside)).withColumnRenamed("redacted", "text")
+    n_chars = F.when(F.size("all_spans") > 0, F.length("text").cast("bigint")).otherwise(F.col(f"column_{docs.columns.index('n_chars')}"))
+    return _restored(found, docs, n_chars=n_chars)
 
 
 def into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
