@@ -5,7 +5,7 @@ audio uploads and a traffic-crash extract into checked, analysis-ready tables. E
 chain of DataFrame transformations, so Catalyst plans it and Spark runs it across a cluster.
 
 Layout:
-    sources/    declared-schema readers for tables, files and remote feeds
+    sources/    declared-schema readers for tables, files and web pages
     sinks/      idempotent writers: partitioned files, keyed merges, incremental extracts
     functions/  Column helpers (text, time, JSON) and the few small per-row Python helpers
     operators/  generic DataFrame operators (cleaning, reshaping, skew-safe windows, quality rules)

@@ -1 +1 @@
-"""Readers: declared-schema table scans, file scans and partitioned remote feeds."""
+"""Readers: declared-schema table scans, file scans, web pages, feeds and workbooks."""
