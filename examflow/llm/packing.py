@@ -5,8 +5,8 @@ longer than the largest sequence are cut into pieces. Pieces are dealt at random
 ten thousand, enough for a group to hold pieces of all lengths, and each group is packed by itself:
 
 - longest pieces first, each into the open sequence that it fills best;
-- if none has room, a new sequence opens with the permitted length that costs least for each token it
-  is going to hold;
+- if none has room, a new sequence opens. Each permitted length is filled on trial with the pieces still to
+  come, and the one that costs least for each token then held is opened;
 - in the end each sequence shrinks to the smallest permitted length that holds its contents.
 """
 
@@ -31,6 +31,18 @@ def sequence_cost(capacity: int) -> float:
     return capacity + capacity ** 2 / 65536
 
 
+def trial_fill(shorter: np.ndarray, start: int, capacity: int) -> int:
+    """Tokens that a sequence of `capacity` holds if piece `start` and, again and again, the longest later piece that fits go in.
+
+    `shorter` holds the negated lengths, longest piece first.
+    """
+    room, at = capacity + int(shorter[start]), start + 1
+    while room and (at := max(at, int(np.searchsorted(shorter, -room)))) < len(shorter):
+        room += int(shorter[at])
+        at += 1
+    return capacity - room
+
+
 def best_fit(lengths: np.ndarray, capacities: tuple[int, ...], cost: Callable[[int], float] = sequence_cost) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sequence of each piece, the piece's offset in it, and the final length of that sequence.
 
@@ -38,12 +50,13 @@ def best_fit(lengths: np.ndarray, capacities: tuple[int, ...], cost: Callable[[i
     """
     sizes = sorted(capacities)
     price = [cost(c) for c in sizes]
-    rest = int(lengths.sum())
+    order = np.argsort(-lengths, kind="stable")
+    shorter = -lengths[order]
     place, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     filled: list[int] = []
     room: dict[int, list[int]] = {}  # free length -> open sequences that have it
     free: list[int] = []  # the keys of room in order
-    for i in np.argsort(-lengths, kind="stable").tolist():
+    for turn, i in enumerate(order.tolist()):
         length = int(lengths[i])
         at = bisect_left(free, length)
         if at < len(free):
@@ -52,13 +65,12 @@ def best_fit(lengths: np.ndarray, capacities: tuple[int, ...], cost: Callable[[i
             if not room[left]:
                 del room[left], free[at]
         else:
-            fits = range(bisect_left(sizes, length), len(sizes))
-            best = min(fits, key=lambda k: (price[k] / min(sizes[k], rest), sizes[k]))
-            left, chosen = sizes[best], len(filled)
+            held = {size: trial_fill(shorter, turn, size) for size in sizes[bisect_left(sizes, length):]}
+            # A sequence shrinks to its contents in the end, and is paid for at that length.
+            left, chosen = min(held, key=lambda size: (price[bisect_left(sizes, held[size])] / held[size], size)), len(filled)
             filled.append(0)
         place[i], offset[i] = chosen, filled[chosen]
         filled[chosen] += length
-        rest -= length
         left -= length
         if left:
             if left not in room:
@@ -93,7 +105,7 @@ def pack(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES, length: Colu
         .select("doc_id", "size", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("size") / largest) - 1, F.lit(0)).cast("int"))).alias("piece"))
     start = F.col("piece").cast("bigint") * largest
     pieces = settled(pieces.select("doc_id", "piece", start.alias("start"), F.least(F.lit(largest), F.col("size") - start).alias("length"),
-                                   F.xxhash64(F.coalesce("doc_id", F.monotonically_increasing_id()), "piece").alias("draw")))
+                                   F.xxhash64(F.monotonically_increasing_id()).alias("draw")))
     parts = -(-pieces.count() // GROUP_PIECES)
     packed = pieces.filter("length > 0").withColumn("part", F.pmod("draw", F.lit(max(parts, 1))).cast("int")).drop("draw") \
         .groupBy("part").applyInArrow(_pack_group(capacities), "doc_id bigint, piece int, start bigint, length bigint, "
