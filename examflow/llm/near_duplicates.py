@@ -9,10 +9,11 @@ of these links, so a group may hold documents that are linked only through other
 3. Nodes that agree in all rows of a band are tied to the smallest such node. The components of
    these ties are families: linked documents share a family but for a chance of about
    (1 - s ** rows) ** bands at similarity s, which is 4 in 100,000 at 0.85 and falls steeply above.
-4. Within a family, links are searched breadth first: signatures rule out most candidates, the full
-   sets decide on the rest. Nodes already reached are not compared again, so a large group of copies
-   costs far less than all its pairs. Families too large for one task are cut into blocks, and each
-   pair of blocks is searched by itself.
+4. Within a family, links are searched breadth first. Two sets that agree enough share one of their rarest
+   runs, so only texts that do are candidates; signatures rule out most of these, the full sets decide on
+   the rest. Nodes already reached are not compared again. Neither a large group of copies nor many
+   texts made from one template cost all their pairs. Families too large for one task are cut into
+   blocks, and each pair of blocks is searched by itself.
 5. Components of the confirmed links are the groups.
 """
 
@@ -100,6 +101,26 @@ def _signatures(bands: int, rows: int, width: int) -> Callable[[Iterator[pa.Reco
     return run
 
 
+def rarest_runs(codes: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
+    """Each set's rarest members that another set also has among its rarest, their offsets, and the sets by such member.
+
+    A set of n members keeps n - ceil(n * percent / 100) + 1 of them. Two sets with at least `percent` per cent of their
+    union in common have that share of the larger one in common, so the members left out cannot be all they share.
+    """
+    sizes = np.diff(offsets)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    seldom = np.argsort(np.argsort(np.bincount(codes), kind="stable"))[codes]
+    order = np.lexsort((seldom, owner))
+    early = np.arange(len(codes)) - np.repeat(offsets[:-1], sizes) < np.repeat(sizes + 1 + (-percent * sizes) // 100, sizes)
+    member, owner = codes[order][early], owner[early]
+    shared = np.bincount(member, minlength=1)[member] > 1
+    member, owner = member[shared], owner[shared]
+    by_member = np.argsort(member, kind="stable")
+    names, first = np.unique(member[by_member], return_index=True)
+    sets = dict(zip(names.tolist(), np.split(owner[by_member], first[1:])))
+    return member, np.searchsorted(owner, np.arange(len(sizes) + 1)), sets
+
+
 def _linked_within(percent: int, width: int) -> Callable[[pa.Table], pa.Table]:
     """Search the links among the texts of one block (or pair of blocks); returns (doc_id, linked_to)."""
     def run(table: pa.Table) -> pa.Table:
@@ -113,13 +134,19 @@ def _linked_within(percent: int, width: int) -> Callable[[pa.Table], pa.Table]:
         share = percent / 100
         floor = (share - 6 * np.sqrt(share * (1 - share) / marks.shape[1])) * marks.shape[1]
         inside = np.zeros(len(values) + 1, dtype=bool)
-        root, left = np.arange(len(ids)), np.arange(len(ids))
-        while len(left):
-            start, left = left[0], left[1:]
-            reached = [start]
-            while reached and len(left):
+        rare, cuts, having = rarest_runs(codes, offsets, percent)
+        root, left = np.arange(len(ids)), np.ones(len(ids), dtype=bool)
+        for start in range(len(ids)):
+            reached = [start] if left[start] else []
+            left[start] = False
+            while reached:
                 one = reached.pop()
-                near = left[(marks[left] == marks[one]).sum(axis=1) >= floor]
+                near = [np.empty(0, np.int64)]
+                for run in rare[cuts[one]:cuts[one + 1]].tolist():
+                    having[run] = having[run][left[having[run]]]
+                    near.append(having[run])
+                near = np.unique(np.concatenate(near))
+                near = near[(marks[near] == marks[one]).sum(axis=1) >= floor]
                 near = near[(100 * np.minimum(sizes[near], sizes[one]) >= percent * np.maximum(sizes[near], sizes[one]))]
                 if not len(near):
                     continue
@@ -129,8 +156,8 @@ def _linked_within(percent: int, width: int) -> Callable[[pa.Table], pa.Table]:
                 inside[own] = False
                 near = near[100 * common >= percent * (sizes[near] + sizes[one] - common)]
                 root[near] = start
+                left[near] = False
                 reached.extend(near.tolist())
-                left = left[~np.isin(left, near)]
         return pa.table({"doc_id": pa.array(ids), "linked_to": pa.array(ids[root])})
     return run
 
