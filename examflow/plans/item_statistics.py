@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from examflow.operators.relational import materialize
 from examflow.plans import scoring as SC
 from examflow.sources.tables import Tables
 
@@ -14,21 +15,40 @@ def answers(long_rows: DataFrame) -> DataFrame:
     return long_rows.filter(
         (F.col("in_cq") == "1") & (F.col("domain") != SC.SPEAKING_DOMAIN) & F.col("unit_id").isNotNull()
         & F.col("qtiLabel").isNotNull() & F.col("score_code").isin("1", "0", "9")
-    ).select("login", "gender", "testQtiLabel", "domain", "qtiLabel", (F.col("score_code") == "1").cast("int").alias("worth"))
+    ).select("login", "gender", "testQtiLabel", "domain", "qtiLabel", "cq_cat", (F.col("score_code") == "1").cast("int").alias("worth"))
 
 
-def item_analysis(answered: DataFrame) -> DataFrame:
-    """Per item the mean score, and its correlation with the student's mean score on the domain's other items."""
+def rest_scores(answered: DataFrame) -> DataFrame:
+    """Per student and item the mean score, and `rest`, the student's mean score on the domain's other items."""
     scores = answered.groupBy("domain", "qtiLabel", "login").agg(F.avg("worth").alias("score"))
     totals = scores.groupBy("domain", "login").agg(F.sum("score").alias("total"), F.count("*").alias("n"))
     # Rounded, so that equal means from sums in another order stay equal.
     rest = F.round((F.col("total") - F.col("score")) / F.nullif(F.col("n") - 1, F.lit(0)), 12)
-    both = scores.join(totals, ["domain", "login"]).withColumn("rest", rest).withColumn("paired", F.when(F.col("rest").isNotNull(), F.col("score")))
+    return scores.join(totals, ["domain", "login"]).withColumn("rest", rest)
+
+
+def item_analysis(answered: DataFrame) -> DataFrame:
+    """Per item the mean score, and its correlation with the student's mean score on the domain's other items."""
+    both = rest_scores(answered).withColumn("paired", F.when(F.col("rest").isNotNull(), F.col("score")))
     varies = (F.min("paired") < F.max("paired")) & (F.min("rest") < F.max("rest"))
     return both.groupBy("domain", "qtiLabel").agg(
         F.count("*").alias("n_students"), F.avg("score").alias("facility"), F.when(varies, F.corr("paired", "rest")).alias("discrimination"))
 
 
+def distractor_analysis(answered: DataFrame) -> DataFrame:
+    """Per item and answer option how many students chose it, and how well these do on the domain's other items.
+
+    An option is `suspect` if it never counts as right though its students are stronger than those of every right option:
+    the key may be wrong or the option misleading. Missing answers (null, '9') are never suspect.
+    """
+    chosen = answered.groupBy("domain", "qtiLabel", F.col("cq_cat").alias("option"), "login").agg(F.max("worth").alias("right"))
+    options = chosen.join(rest_scores(answered).select("domain", "qtiLabel", "login", "rest"), ["domain", "qtiLabel", "login"]) \
+        .groupBy("domain", "qtiLabel", "option").agg(F.count("*").alias("n_students"), F.sum("right").alias("n_right"), F.avg("rest").alias("mean_rest"))
+    best = F.max(F.when(F.col("n_right") > 0, F.col("mean_rest"))).over(Window.partitionBy("domain", "qtiLabel"))
+    suspect = (F.col("option") != "9") & (F.col("n_right") == 0) & (F.col("mean_rest") > best + 1e-9)
+    return options.withColumn("suspect", F.coalesce(suspect, F.lit(False)))
+
+
 def item_gender_bias(answered: DataFrame) -> DataFrame:
     """Odds of a right answer for gender 1 against gender 2, among students with equal totals in the same test.
 
@@ -51,6 +71,10 @@ def run_item_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     return item_analysis(answers(SC.ScoringPlan(Tables(spark, base_dir)).long_file()))
 
 
+def run_distractor_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return distractor_analysis(materialize(answers(SC.ScoringPlan(Tables(spark, base_dir)).long_file())))
+
+
 def run_item_gender_bias(spark: SparkSession, base_dir: str) -> DataFrame:
     return item_gender_bias(answers(SC.ScoringPlan(Tables(spark, base_dir)).long_file()))
 
@@ -58,7 +82,7 @@ def run_item_gender_bias(spark: SparkSession, base_dir: str) -> DataFrame:
 # Statements of the expected results, in DuckDB SQL over the input tables, used by the tests.
 
 _ANSWERS = f"""
-a AS (SELECT login, gender, testQtiLabel, domain, qtiLabel, (score_code = '1')::INT AS worth FROM ({SC.EXPORT_LONG_FILE_SQL})
+a AS (SELECT login, gender, testQtiLabel, domain, qtiLabel, cq_cat, (score_code = '1')::INT AS worth FROM ({SC.EXPORT_LONG_FILE_SQL})
       WHERE in_cq = '1' AND domain <> 'FLA-S' AND unit_id IS NOT NULL AND qtiLabel IS NOT NULL AND score_code IN ('1', '0', '9'))"""
 
 ITEM_ANALYSIS_SQL = f"""
@@ -72,6 +96,19 @@ SELECT domain, qtiLabel, count(*) AS n_students, avg(score) AS facility,
 FROM r GROUP BY domain, qtiLabel
 """
 
+DISTRACTOR_ANALYSIS_SQL = f"""
+WITH {_ANSWERS},
+s AS (SELECT domain, qtiLabel, login, avg(worth) AS score FROM a GROUP BY ALL),
+r AS (SELECT s.domain, s.qtiLabel, s.login, round(avg(o.score), 12) AS rest
+      FROM s LEFT JOIN s o ON o.domain = s.domain AND o.login = s.login AND o.qtiLabel <> s.qtiLabel GROUP BY ALL),
+c AS (SELECT domain, qtiLabel, cq_cat AS option, login, max(worth) AS worth FROM a GROUP BY ALL),
+p AS (SELECT domain, qtiLabel, option, count(*) AS n_students, CAST(sum(worth) AS BIGINT) AS n_right, avg(rest) AS mean_rest
+      FROM c JOIN r USING (domain, qtiLabel, login) GROUP BY ALL)
+SELECT *, coalesce(option <> '9' AND n_right = 0 AND mean_rest > 1e-9 +
+       (SELECT max(q.mean_rest) FROM p q WHERE q.domain = p.domain AND q.qtiLabel = p.qtiLabel AND q.n_right > 0), false) AS suspect
+FROM p
+"""
+
 ITEM_GENDER_BIAS_SQL = f"""
 WITH {_ANSWERS},
 g AS (SELECT *, sum(worth) OVER (PARTITION BY login, testQtiLabel) AS total FROM a WHERE gender IN ('1', '2') AND testQtiLabel IS NOT NULL),

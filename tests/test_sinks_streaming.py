@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from examflow.plans import extracts as EX
 from examflow.sinks import files as K
 from examflow.sinks import merge as M
-from examflow.streaming import hourly_counts, latest_sessions
+from examflow.streaming import activity_periods, hourly_counts, latest_sessions
 
 SCHEMA = "k string, row_id long, v string"
 
@@ -136,3 +136,18 @@ def test_json_documents_hold_all_records_of_a_key_in_order(spark, tmp_path):
     assert docs == {k: sorted((ts, i) for e, ts, i in rows if e == k) for k in ("hot", "cold")}
     K.write_json_documents(df, "execution", str(tmp_path / "docs"), ["ts", "_id"])
     assert spark.read.json(str(tmp_path / "docs")).count() == 2
+
+
+def test_late_events_join_periods_after_a_stop(spark, tmp_path):
+    source, work = tmp_path / "events", str(tmp_path / "work")
+    source.mkdir()
+    pause = activity_periods.PAUSE_MS
+
+    def found():
+        return sorted(tuple(r)[1:] for r in activity_periods.run_stream(spark, f"{source}/*.parquet", work).collect())
+
+    _write_events(spark, source, "a.parquet", [("e1", 10, "x"), ("e2", 2 * pause, "x"), ("e3", 3 * pause, "x"), ("e1", 10, "x")])
+    assert found() == [(10, 10, 1), (2 * pause, 2 * pause, 1), (3 * pause, 3 * pause, 1)]
+    _write_events(spark, source, "b.parquet", [("e4", pause + 9, "x"), ("e2", 2 * pause, "x")])
+    assert found() == [(10, 2 * pause, 3), (3 * pause, 3 * pause, 1)]
+    assert found() == [(10, 2 * pause, 3), (3 * pause, 3 * pause, 1)]
