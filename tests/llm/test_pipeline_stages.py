@@ -23,7 +23,7 @@ def rows():
 
 
 def test_stages_keep_clean_documents_and_their_columns(spark, rows, tmp_path):
-    spark.createDataFrame([(1, prose("en", 7))], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([(1, prose("en", 8))], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs, by_id = spark.createDataFrame(rows, SCHEMA), {r[0]: r for r in rows}
     gone = []
     for name, stage in corpus_pipeline.STAGES[:4]:
@@ -38,6 +38,6 @@ def test_stages_keep_clean_documents_and_their_columns(spark, rows, tmp_path):
                 assert "someone@" not in row[1] and row[4] == len(row[1]) and row[5:] == EXTRA
             else:
                 assert row == by_id[i], name
-    assert gone == [{101, 102}, {103}, {7}, set()]
+    assert gone == [{101, 102}, {103}, {8}, set()]
     packed = corpus_pipeline.into_sequences(spark, docs, str(tmp_path))
     assert packed.select("doc_id").distinct().count() >= len(rows) - 1
