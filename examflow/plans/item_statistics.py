@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examflow.operators.relational import materialize
@@ -18,13 +18,17 @@ def answers(long_rows: DataFrame) -> DataFrame:
     ).select("login", "gender", "testQtiLabel", "domain", "qtiLabel", "cq_cat", (F.col("score_code") == "1").cast("int").alias("worth"))
 
 
-def rest_scores(answered: DataFrame) -> DataFrame:
-    """Per student and item the mean score, and `rest`, the student's mean score on the domain's other items."""
-    scores = answered.groupBy("domain", "qtiLabel", "login").agg(F.avg("worth").alias("score"))
-    totals = scores.groupBy("domain", "login").agg(F.sum("score").alias("total"), F.count("*").alias("n"))
+def rest_scores(answered: DataFrame, *also: Column) -> DataFrame:
+    """Per student and item the mean score, and `rest`, the student's mean score on the domain's other items.
+
+    `also` names further aggregates of the student's answers to the item. A window holds one student's items of a domain, so
+    nothing that grows with the number of students is joined or broadcast.
+    """
+    scores = answered.filter(F.col("login").isNotNull()).groupBy("domain", "qtiLabel", "login").agg(F.avg("worth").alias("score"), *also)
+    student = Window.partitionBy("domain", "login")
     # Rounded, so that equal means from sums in another order stay equal.
-    rest = F.round((F.col("total") - F.col("score")) / F.nullif(F.col("n") - 1, F.lit(0)), 12)
-    return scores.join(totals, ["domain", "login"]).withColumn("rest", rest)
+    rest = F.round((F.sum("score").over(student) - F.col("score")) / F.nullif(F.count("*").over(student) - 1, F.lit(0)), 12)
+    return scores.withColumn("rest", rest)
 
 
 def item_analysis(answered: DataFrame) -> DataFrame:
@@ -41,9 +45,12 @@ def distractor_analysis(answered: DataFrame) -> DataFrame:
     An option is `suspect` if it never counts as right though its students are stronger than those of every right option:
     the key may be wrong or the option misleading. Missing answers (null, '9') are never suspect.
     """
-    chosen = answered.groupBy("domain", "qtiLabel", F.col("cq_cat").alias("option"), "login").agg(F.max("worth").alias("right"))
-    options = chosen.join(rest_scores(answered).select("domain", "qtiLabel", "login", "rest"), ["domain", "qtiLabel", "login"]) \
-        .groupBy("domain", "qtiLabel", "option").agg(F.count("*").alias("n_students"), F.sum("right").alias("n_right"), F.avg("rest").alias("mean_rest"))
+    students = rest_scores(
+        answered, F.collect_set(F.struct(F.col("cq_cat").alias("option"))).alias("chosen"),
+        F.collect_set(F.when(F.col("worth") == 1, F.struct("cq_cat"))).alias("right"))
+    right = F.exists("right", lambda r: r["cq_cat"].eqNullSafe(F.col("option")))
+    options = students.select("domain", "qtiLabel", "rest", "right", F.inline("chosen")).groupBy("domain", "qtiLabel", "option") \
+        .agg(F.count("*").alias("n_students"), F.count_if(right).alias("n_right"), F.avg("rest").alias("mean_rest"))
     best = F.max(F.when(F.col("n_right") > 0, F.col("mean_rest"))).over(Window.partitionBy("domain", "qtiLabel"))
     suspect = (F.col("option") != "9") & (F.col("n_right") == 0) & (F.col("mean_rest") > best + 1e-9)
     return options.withColumn("suspect", F.coalesce(suspect, F.lit(False)))

@@ -3,7 +3,8 @@ filters and column selections reach the Parquet scan."""
 
 import os
 
-from examflow.plans import scoring, sessions
+from examflow.operators import relational as R
+from examflow.plans import item_statistics, scoring, sessions
 from examflow.sources.tables import Tables
 
 
@@ -33,3 +34,12 @@ def test_newest_session_choice_never_reads_the_documents(spark, data_root):
     text = _plan(sessions.run_latest_session_per_test(spark, base))
     scans = [line for line in text.split("\n") if "ReadSchema" in line]
     assert scans and all("raw_data" not in line.split("ReadSchema")[1] for line in scans)
+
+
+def test_distractor_analysis_broadcasts_no_students(spark):
+    rows = [("L1", "R", "i1", "a", 1), ("L1", "R", "i2", None, 0), ("L2", "R", "i1", "b", 0), ("L2", "R", "i2", "a", 1), ("L2", "R", "i2", "a", 0)]
+    answered = R.materialize(spark.createDataFrame(rows, "login string, domain string, qtiLabel string, cq_cat string, worth int"))
+    out = item_statistics.distractor_analysis(answered)
+    assert "Broadcast" not in _plan(out)
+    assert sorted(map(tuple, out.collect()), key=str) == [
+        ("R", "i1", "a", 1, 1, 0.0, False), ("R", "i1", "b", 1, 0, 0.5, True), ("R", "i2", "a", 1, 1, 0.0, False), ("R", "i2", None, 1, 0, 1.0, False)]
