@@ -1,12 +1,10 @@
 """Distinct UI events per event-time hour and event type, maintained while the event log streams in.
 
 Events can arrive days late and a hit can be delivered again later, so a watermark would either
-drop late events or keep every id in state forever. Instead each micro-batch appends its new
-(hour, type, _id) rows to an id table partitioned by hour, after an anti join that only touches the
-hours the batch holds (the table is partitioned by batch and hour, so only those hour folders are
-read); the counts are an aggregate over that table. A micro-batch run again after a failure writes a
-new attempt folder; its rows repeat the earlier attempt's ids, which distinct counting ignores. A micro-batch re-run after a
-failure rewrites its own folder, so nothing is counted twice.
+drop late events or keep every id in state forever. Instead each micro-batch appends its
+(hour, type, _id) rows to an id table and reads nothing of the earlier ones, so a batch costs the same
+however many came before. The counts are of distinct ids over that table: a hit delivered again, or
+a micro-batch written again after a failure, repeats ids and is counted once.
 """
 
 from __future__ import annotations
@@ -18,41 +16,28 @@ from pyspark.sql import functions as F
 
 from examflow import schemas
 from examflow.functions import columns as C
-from examflow.sinks import files as K
 
+BATCH_BYTES = 128 << 20
+IDS = "_id string, hour_start timestamp, domEventType string"
 
-def _seen(spark: SparkSession, ids_path: str, below_batch: int, hours: list) -> DataFrame | None:
-    """Ids stored by earlier micro-batches for the given hours; both filters prune partition folders."""
-    fs, p = K._fs(spark, ids_path)
-    if not fs.exists(p):
-        return None
-    df = spark.read.parquet(ids_path)
-    return df.filter((F.col("batch") < below_batch) & F.col("hour_key").isin(*hours)).select("_id", "hour_key")
 
-
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ids_path: str) -> None:
-    rows = batch.select(
-        "_id", C.hour_start("timestamp").alias("hour_start"), F.floor(F.col("timestamp") / 3_600_000).alias("hour_key"),
-        "domEventType").dropDuplicates(["_id"])
-    hours = [r.hour_key for r in rows.select("hour_key").distinct().collect()]
-    seen = _seen(spark, ids_path, batch_id, hours) if hours else None
-    if seen is not None:
-        rows = rows.join(seen, ["_id", "hour_key"], "left_anti")
-    attempt = uuid.uuid4().hex[:12]
-    rows.write.mode("errorifexists").partitionBy("hour_key").parquet(f"{ids_path}/batch={batch_id}/attempt={attempt}")
+def process_batch(batch: DataFrame, batch_id: int, ids_path: str) -> None:
+    batch.write.mode("errorifexists").parquet(f"{ids_path}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
 
 
 def hourly_counts(spark: SparkSession, ids_path: str) -> DataFrame:
-    ids = spark.read.parquet(ids_path)
+    # Id tables may hold batches with a folder for each hour; the files are the same at any depth.
+    ids = spark.read.schema(IDS).option("recursiveFileLookup", True).parquet(ids_path)
     return ids.groupBy("hour_start", "domEventType").agg(F.count_distinct("_id").alias("n_events"))
 
 
-def run_stream(spark: SparkSession, source_glob: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def run_stream(spark: SparkSession, source_glob: str, work: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Process everything available (resuming from the checkpoint) and return the counts."""
-    events = spark.readStream.schema(schemas.UI_EVENTS).option("maxFilesPerTrigger", files_per_batch).parquet(source_glob)
+    events = spark.readStream.schema(schemas.UI_EVENTS).option("maxBytesPerTrigger", batch_bytes).parquet(source_glob)
     ids_path = f"{work}/ids"
     q = (
-        events.writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, ids_path))
+        events.select("_id", C.hour_start("timestamp").alias("hour_start"), "domEventType")
+        .writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, ids_path))
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -162,3 +162,14 @@ def test_activity_periods_need_no_batch_a_file_and_no_state(spark, tmp_path):
     assert [tuple(r)[1:] for r in out] == [(0, 3, 4)]
     assert len(list(work.glob("*/commits/[0-9]*"))) == 1
     assert not list(work.glob("*/state"))
+
+
+def test_hourly_counts_need_no_batch_a_file_and_no_folder_an_hour(spark, tmp_path):
+    source, work = tmp_path / "events", tmp_path / "work"
+    source.mkdir()
+    for i in range(4):
+        _write_events(spark, source, f"{i}.parquet", [(f"e{i}", i * 3_600_000, "x"), ("e0", 0, "x")])
+    out = hourly_counts.run_stream(spark, f"{source}/*.parquet", str(work)).collect()
+    assert sorted((r.hour_start.timestamp(), r.n_events) for r in out) == [(i * 3600, 1) for i in range(4)]
+    assert len(list(work.glob("*/commits/[0-9]*"))) == 1
+    assert not list(work.glob("ids/**/hour_key=*"))
