@@ -3,6 +3,8 @@
 Each micro-batch is reduced to its newest row per key and merged into a keyed snapshot table: a
 row replaces the stored one only when it is newer (greater last_update_date, ties to the greater
 delivery_execution_id), so the final table does not depend on arrival order or on re-runs.
+
+A merge rewrites stored rows, so a batch takes files up to a number of bytes: many small files cost few merges.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from examflow import schemas
 from examflow.sinks import merge as M
 
 KEYS = ["login", "test_qti_id"]
+BATCH_BYTES = 128 << 20
 COLUMNS = ["login", "test_qti_id", "delivery_execution_id", "last_update_date"]
 
 
@@ -28,15 +31,15 @@ def newer(b, t):
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
-    reduced = newest_per_key(batch.select(*COLUMNS))
+    reduced = newest_per_key(batch)
     M.merge_into(spark, target, reduced, KEYS, batch_id=f"b{batch_id}", newer=newer)
 
 
-def run_stream(spark: SparkSession, source_glob: str, work: str, files_per_batch: int = 1) -> DataFrame:
-    sessions = spark.readStream.schema(schemas.DELIVERIES).option("maxFilesPerTrigger", files_per_batch).parquet(source_glob)
+def run_stream(spark: SparkSession, source_glob: str, work: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    sessions = spark.readStream.schema(schemas.DELIVERIES).option("maxBytesPerTrigger", batch_bytes).parquet(source_glob)
     target = f"{work}/target"
     q = (
-        sessions.writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, target))
+        sessions.select(*COLUMNS).writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, target))
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -173,3 +173,14 @@ def test_hourly_counts_need_no_batch_a_file_and_no_folder_an_hour(spark, tmp_pat
     assert sorted((r.hour_start.timestamp(), r.n_events) for r in out) == [(i * 3600, 1) for i in range(4)]
     assert len(list(work.glob("*/commits/[0-9]*"))) == 1
     assert not list(work.glob("ids/**/hour_key=*"))
+
+
+def test_many_small_session_files_are_merged_at_once(spark, tmp_path):
+    source, work = tmp_path / "sessions", tmp_path / "work"
+    source.mkdir()
+    for i in range(4):
+        spark.createDataFrame([(f"e{i}", i, "L1", "T")], "delivery_execution_id string, last_update_date long, login string, test_qti_id string") \
+            .coalesce(1).write.parquet(str(source / f"{i}.parquet"))
+    out = latest_sessions.run_stream(spark, f"{source}/*.parquet", str(work)).collect()
+    assert [r.delivery_execution_id for r in out] == ["e3"]
+    assert len(list(work.glob("target/manifests/*"))) == 1
