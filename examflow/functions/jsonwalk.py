@@ -2,8 +2,8 @@
 
 Spark's own JSON types either need a schema (from_json) or normalise numbers and sort object keys
 (variant). Path flattening must name leaves in written order and report numbers as written, so
-these few small functions run inside Arrow-batched pandas UDFs, one document at a time, on the
-executors; Spark still partitions, shuffles and aggregates the rows they produce.
+these few small functions run over Arrow batches, one document at a time, on the executors; Spark
+still partitions, shuffles and aggregates the rows they produce.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from __future__ import annotations
 import json
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # Ship this module's code with the tasks, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -101,56 +101,61 @@ def _safe(text):
 
 
 _INVALID = object()
-PAIRS = "array<struct<name:string,value:string>>"
-ITEM_PAIRS = "array<struct<item:string,name:string,value:string>>"
-
-
-def _document_paths(texts: pd.Series, exclude: pd.Series) -> pd.Series:
-    out = []
-    for text, ex in zip(texts, exclude):
-        doc = _safe(text) if text is not None else _INVALID
-        if doc is _INVALID:
-            out.append(None)
-            continue
-        merged = {}
-        for path, value in leaves(doc, (), frozenset(ex or ())):
-            key = "_".join(path)
-            merged.pop(key, None)
-            merged[key] = value
-        out.append([{"name": k, "value": x} for k, x in merged.items()])
-    return pd.Series(out)
-
-
-def _item_rows(texts: pd.Series, members) -> pd.Series:
+#: Documents walked before their rows go back to Spark, so a task's memory does not grow with its number of documents.
+DOCUMENTS_AT_ONCE = 200
+
+
+def _document_paths(text: str, exclude: frozenset) -> list[tuple]:
+    """(name, value) for every leaf of a document."""
+    doc = _safe(text)
+    merged = {}
+    for path, value in leaves(doc, (), exclude) if doc is not _INVALID else ():
+        key = "_".join(path)
+        merged.pop(key, None)
+        merged[key] = value
+    return list(merged.items())
+
+
+def _item_rows(text: str, members) -> list[tuple]:
     """(item, name, value) for every member that `members` finds in each object under the document's `items`."""
-    out = []
-    for text in texts:
-        doc = _safe(text) if text is not None else _INVALID
-        # Of a repeated member name the last one counts.
-        items = dict(doc).get("items") if isinstance(doc, Obj) else None
-        out.append([{"item": item, "name": name, "value": value} for item, x in dict(items).items() if isinstance(x, Obj)
-                    for name, value in members(x)] if isinstance(items, Obj) else None)
-    return pd.Series(out)
+    doc = _safe(text)
+    # Of a repeated member name the last one counts.
+    items = dict(doc).get("items") if isinstance(doc, Obj) else None
+    if not isinstance(items, Obj):
+        return []
+    return [(item, name, value) for item, x in dict(items).items() if isinstance(x, Obj) for name, value in members(x)]
+
+
+def _attributes(item: Obj):
+    return {".".join(path): value for path, value in leaves(item)}.items()
 
 
-def _item_attributes(texts: pd.Series) -> pd.Series:
-    return _item_rows(texts, lambda item: {".".join(path): value for path, value in leaves(item)}.items())
+def walked(batches, walk, names: list[str]):
+    """Record batches of `(key, *row)` for each row that `walk` finds in the texts of `(key, text)` batches, a part at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+            keys, texts = (column.to_pylist() for column in batch.slice(start, DOCUMENTS_AT_ONCE).columns)
+            rows = [(key, *row) for key, text in zip(keys, texts) for row in walk(text)]
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], pa.string()) for i in range(len(names))], names)
 
 
-def _item_named_leaves(texts: pd.Series) -> pd.Series:
-    return _item_rows(texts, named_leaves)
+def _expand(documents: DataFrame, walk, columns: list[str]) -> DataFrame:
+    """A row for each tuple of texts that `walk` finds in a document; `documents` holds a key and the text."""
+    names = [documents.columns[0], *columns]
+    return documents.mapInArrow(lambda batches: walked(batches, walk, names), ", ".join(f"{name} string" for name in names))
 
 
-def document_paths(text, exclude) -> F.Column:
-    """array<struct<name, value>>: leaf paths joined with '_' (later duplicates win); null if invalid."""
-    return F.pandas_udf(_document_paths, PAIRS)(text, exclude)
+def document_paths(documents: DataFrame, exclude=()) -> DataFrame:
+    """(key, name, value): leaf paths joined with '_' (later duplicates win); no rows for an invalid document."""
+    skipped = frozenset(exclude)
+    return _expand(documents, lambda text: _document_paths(text, skipped), ["name", "value"])
 
 
-def item_attributes(text) -> F.Column:
-    """array<struct<item, name, value>>: leaf paths joined with '.' below each item object of the document."""
-    return F.pandas_udf(_item_attributes, ITEM_PAIRS)(text)
+def item_attributes(documents: DataFrame) -> DataFrame:
+    """(key, item, name, value): leaf paths joined with '.' below each item object of the document."""
+    return _expand(documents, lambda text: _item_rows(text, _attributes), ["item", "name", "value"])
 
 
-def item_named_leaves(text) -> F.Column:
-    """array<struct<item, name, value>>: leaves and arrays of each item object, named by their last key."""
-    return F.pandas_udf(_item_named_leaves, ITEM_PAIRS)(text)
+def item_named_leaves(documents: DataFrame) -> DataFrame:
+    """(key, item, name, value): leaves and arrays of each item object, named by their last key."""
+    return _expand(documents, lambda text: _item_rows(text, named_leaves), ["item", "name", "value"])

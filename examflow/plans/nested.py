@@ -22,20 +22,16 @@ def documents(deliveries: DataFrame) -> DataFrame:
 
 
 def flatten_json_paths(deliveries: DataFrame, exclude=("items",)) -> DataFrame:
-    ex = F.array(*[F.lit(x) for x in exclude]) if exclude else F.array().cast("array<string>")
-    return documents(deliveries).select("delivery_execution_id", F.inline(J.document_paths("raw_data", ex))).select(
-        "delivery_execution_id", F.col("name").alias("column_name"), "value")
+    return J.document_paths(documents(deliveries), exclude).withColumnRenamed("name", "column_name")
 
 
 def item_attributes_long(deliveries: DataFrame, prefix: str = "", suffix: str = "") -> DataFrame:
-    out = documents(deliveries).select("delivery_execution_id", F.inline(J.item_attributes("raw_data"))).select(
-        "delivery_execution_id", F.col("item").alias("itemId"), F.col("name").alias("attribute"), "value")
+    out = J.item_attributes(documents(deliveries)).withColumnsRenamed({"item": "itemId", "name": "attribute"})
     return out.filter(F.col("attribute").startswith(prefix) & F.col("attribute").endswith(suffix))
 
 
 def flatten_leaves(deliveries: DataFrame) -> DataFrame:
-    return documents(deliveries).select("delivery_execution_id", F.inline(J.item_named_leaves("raw_data"))) \
-        .withColumnRenamed("item", "itemId")
+    return J.item_named_leaves(documents(deliveries)).withColumnRenamed("item", "itemId")
 
 
 def explode_all_lists(deliveries: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import io
 import random
 import wave
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from examflow.functions import columns as C
@@ -242,3 +243,19 @@ def test_session_event_documents_hold_every_event(spark, data_root):
         assert [(e["timestamp"], e["_id"]) for e in listed] == sorted(wanted[d.deliveryExecutionId])
         assert (d.n_events, d.first_event, d.last_event) == (len(listed), listed[0]["timestamp"], listed[-1]["timestamp"])
         assert all(len(e) == 13 for e in listed)
+
+
+def test_documents_are_walked_a_part_at_a_time():
+    seen = []
+
+    def walk(text):
+        seen.append(text)
+        return [("name", text)]
+
+    n = 5 * J.DOCUMENTS_AT_ONCE + 1
+    batch = pa.RecordBatch.from_pydict({"id": [f"s{i}" for i in range(n)], "text": [str(i) for i in range(n)]})
+    parts = J.walked([batch], walk, ["id", "name", "value"])
+    first = next(parts)
+    assert len(seen) == first.num_rows == J.DOCUMENTS_AT_ONCE
+    rows = [r for part in (first, *parts) for r in part.to_pylist()]
+    assert rows == [{"id": f"s{i}", "name": "name", "value": str(i)} for i in range(n)]
