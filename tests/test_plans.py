@@ -4,7 +4,7 @@ filters and column selections reach the Parquet scan."""
 import os
 
 from examflow.operators import relational as R
-from examflow.plans import item_statistics, scoring, sessions
+from examflow.plans import item_statistics, nested, scoring, sessions
 from examflow.sources.tables import Tables
 
 
@@ -43,3 +43,10 @@ def test_distractor_analysis_broadcasts_no_students(spark):
     assert "Broadcast" not in _plan(out)
     assert sorted(map(tuple, out.collect()), key=str) == [
         ("R", "i1", "a", 1, 1, 0.0, False), ("R", "i1", "b", 1, 0, 0.5, True), ("R", "i2", "a", 1, 1, 0.0, False), ("R", "i2", None, 1, 0, 1.0, False)]
+
+
+def test_flatten_leaves_holds_no_array_of_all_leaves(spark):
+    rows = spark.createDataFrame([("s1", '{"items":{"i1":{"a":{"b":1.50}}}}')], "delivery_execution_id string, raw_data string")
+    out = nested.flatten_leaves(rows)
+    assert "Generate" not in _plan(out)
+    assert [tuple(r) for r in out.collect()] == [("s1", "i1", "b", "1.50")]
