@@ -50,3 +50,10 @@ def test_flatten_leaves_holds_no_array_of_all_leaves(spark):
     out = nested.flatten_leaves(rows)
     assert "Generate" not in _plan(out)
     assert [tuple(r) for r in out.collect()] == [("s1", "i1", "b", "1.50")]
+
+
+def test_item_attributes_hold_no_array_of_all_leaves(spark):
+    rows = spark.createDataFrame([("s1", '{"items":{"i1":{"a":{"b":1.50}}}}')], "delivery_execution_id string, raw_data string")
+    out = nested.item_attributes_long(rows)
+    assert "Generate" not in _plan(out)
+    assert [tuple(r) for r in out.collect()] == [("s1", "i1", "a.b", "1.50")]
