@@ -14,6 +14,8 @@ from examflow.sources import files as FS
 from examflow.sources.tables import Tables
 
 STAGED_COLUMNS = [*EX.EXTRACT_COLUMNS, "last_update_date", "raw_data"]
+#: UI events read for each part in which sessions' documents are built.
+EVENTS_PER_PART = 250_000
 
 
 def column_documents(rows: DataFrame, group: str, key: str, rows_per_file: int = 500) -> DataFrame:
@@ -42,9 +44,14 @@ def staged_json_extracts(spark: SparkSession, t: Tables, target: str) -> DataFra
 
 
 def session_event_documents(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """One JSON document per session with all its UI events in order, inline images replaced."""
-    chosen = sessions.select(F.col("delivery_execution_id").alias("deliveryExecutionId"), "country")
-    rows = EV.distinct_events(events).join(chosen, "deliveryExecutionId", "left_semi") \
+    """One JSON document per session with all its UI events in order, inline images replaced.
+
+    Events of other sessions go first, without a sort. The rest is grouped in parts whose number follows the number of
+    events, so a task's memory depends on its longest session, not on the size of the table.
+    """
+    chosen = sessions.select(F.col("delivery_execution_id").alias("deliveryExecutionId"), "country").hint("shuffle_hash")
+    rows = events.join(chosen, "deliveryExecutionId", "left_semi") \
+        .repartition(events.count() // EVENTS_PER_PART + 1, "deliveryExecutionId").dropDuplicates(["deliveryExecutionId", "_id"]) \
         .withColumn("metadataRaw", F.regexp_replace("metadataRaw", EV.INLINE_IMAGE, EV.IMAGE_MARKER)).select(*events.columns)
     return K.json_documents(rows, "deliveryExecutionId", ["timestamp", "_id"]).join(chosen, "deliveryExecutionId").select(
         "deliveryExecutionId", "country", F.size("raw_data").cast("bigint").alias("n_events"),

@@ -1,10 +1,13 @@
 """Physical plans: the scoring path stays in the JVM, never funnels into one partition, and input
 filters and column selections reach the Parquet scan."""
 
+import json
 import os
+import re
 
+from examflow import schemas
 from examflow.operators import relational as R
-from examflow.plans import item_statistics, nested, scoring, sessions
+from examflow.plans import item_statistics, nested, scoring, session_files, sessions
 from examflow.sources.tables import Tables
 
 
@@ -57,3 +60,17 @@ def test_item_attributes_hold_no_array_of_all_leaves(spark):
     out = nested.item_attributes_long(rows)
     assert "Generate" not in _plan(out)
     assert [tuple(r) for r in out.collect()] == [("s1", "i1", "a.b", "1.50")]
+
+
+def test_session_documents_are_built_in_parts_by_number_of_events(spark, monkeypatch):
+    monkeypatch.setattr(session_files, "EVENTS_PER_PART", 2)
+    hits = [("e1", "s1", 5), ("e2", "s1", 3), ("e2", "s1", 3), ("e3", "s2", 4), ("e4", "other", 1), ("e5", "other", 2), ("e6", "other", 3)]
+    events = spark.createDataFrame([{"_id": i, "deliveryExecutionId": s, "timestamp": t} for i, s, t in hits], schemas.TABLES["ui_events"])
+    chosen = spark.createDataFrame([("s1", "056"), ("s2", "442"), ("s3", "442")], "delivery_execution_id string, country string")
+    docs = session_files.session_event_documents(events, chosen)
+    text = _plan(docs)
+    assert re.search(r"hashpartitioning\(deliveryExecutionId#\d+, 4\), REPARTITION_BY_NUM", text)
+    # Events of sessions that are not chosen go before anything is sorted.
+    assert "Sort" not in text[text.rindex("LeftSemi"):]
+    got = {r.deliveryExecutionId: (r.country, r.n_events, [e["_id"] for e in json.loads(r.document)["raw_data"]]) for r in docs.collect()}
+    assert got == {"s1": ("056", 2, ["e2", "e1"]), "s2": ("442", 1, ["e3"])}
