item_visits: shuffle events once to number runs, in slices by day

Symptom: Numbering the visits of a session shuffled each event up to four times, though its result is small.
Evidence: For item_visits on ten times sf0.1 the profiler counts 277 MB written to and 413 MB read from shuffles. After removing repeated ids, run_ids sampled and range-partitioned the events, shuffled them again by session and slice, with the item in each row three times, and once more to join the runs counted before each slice.
Fix: run_ids cuts a session by day of its timestamps, which a row tells by itself, so one shuffle by session and slice serves the sort, the summaries and the join. The previous item is read by a plain lag. Sessions with many events are still spread over their days, and rows without a session or time are numbered as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 684 -> 627 s, shuffle 2.95 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.73 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 403 -> 354 MB; at 6 GB of input CPU 2558 -> 2025 s, shuffle 20.03 -> 14.25 GB, spill 0.05 -> 0.00 GB, read 4.04 -> 4.96 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 981 -> 503 MB; with hot keys, at 1 GB of input CPU 677 -> 559 s, shuffle 3.02 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.72 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 405 MB.

@@ -1,7 +1,7 @@
 """Ordered running computations that stay parallel when one key, or the whole table, is one group.
 
 A plain `Window.partitionBy(key).orderBy(...)` puts every row of a key in one task, and a window
-with no key puts the whole table there. The operators here range-partition on (key, order), so a
+with no key puts the whole table there. The operators here cut the rows into slices by (key, order), so a
 hot key is split over many tasks, compute within each slice, and then carry a small per-slice
 summary (one row per slice) across slice boundaries.
 """
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from examflow.operators.relational import materialize
 
+DAY_MS = 86_400_000
+
 
 def _slices(df: DataFrame, cols: list, n: int | None) -> DataFrame:
     """Range-partition on `cols` and tag each row with its slice.
@@ -44,32 +46,33 @@ def fill_down(df: DataFrame, order: list[str], value: str, out: str, slices: int
 
 def run_ids(df: DataFrame, key: str, order: list[str], value: str, out: str, slices: int | None = None) -> DataFrame:
     """Number runs of equal consecutive `value`s within each `key` in `order`: 1 plus the count of
-    rows so far whose value differs from the row before them. Null is a value of its own."""
-    r = _slices(df, [key, *order], slices)
-    w = Window.partitionBy(key, "_slice").orderBy(*order)
-    prev = F.lag(F.struct(F.col(value).alias("v")), 1).over(w)
-    change = F.when(prev.isNull(), 0).when(~prev["v"].eqNullSafe(F.col(value)), 1).otherwise(0)
-    r = r.withColumn("_change", change).withColumn(
+    rows so far whose value differs from the row before them. Null is a value of its own.
+
+    The first column in `order` is a number, and a slice holds the rows of a key in a stretch of it that is `slices` long; by
+    default a day in milliseconds. So a row alone tells its slice, and one shuffle brings the rows of a slice together.
+    """
+    # Key and slice in one column that is never null, so that a plain join on it also finds the slices of a null key.
+    part = F.struct(F.col(key).alias("key"), F.floor(F.col(order[0]) / (slices or DAY_MS)).alias("slice"))
+    r = materialize(df).withColumn("_part", part)
+    w = Window.partitionBy("_part").orderBy(*order)
+    same = F.lag(value).over(w).eqNullSafe(F.col(value))
+    r = r.withColumn("_change", F.when((F.row_number().over(w) == 1) | same, 0).otherwise(1)).withColumn(
         "_local", F.sum("_change").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     ordering: Column = F.struct(*order)
-    blocks = r.groupBy(key, "_slice").agg(
+    blocks = r.groupBy("_part").agg(
         F.min_by(F.struct(F.col(value).alias("v")), ordering).alias("_first"),
         F.max_by(F.struct(F.col(value).alias("v")), ordering).alias("_last"),
         F.sum("_change").alias("_n"),
-    )
-    bw = Window.partitionBy(key).orderBy("_slice")
+    ).withColumn("_key", F.col("_part.key"))
+    bw = Window.partitionBy("_key").orderBy("_part")
     prev_last = F.lag("_last", 1).over(bw)
     boundary = F.when(prev_last.isNotNull() & ~prev_last["v"].eqNullSafe(F.col("_first")["v"]), 1).otherwise(0)
-    blocks = blocks.withColumn("_boundary", boundary).withColumn(
-        "_offset",
-        F.sum("_boundary").over(bw.rowsBetween(Window.unboundedPreceding, 0))
-        + F.coalesce(F.sum("_n").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select(F.col(key).alias("_key"), F.col("_slice").alias("_in"), "_offset")
-    return (
-        r.join(blocks, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_slice") == F.col("_in")), "left")
-        .withColumn(out, (F.lit(1) + F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_slice", "_change", "_local", "_offset", "_key", "_in")
-    )
+    offsets = blocks.withColumn("_boundary", boundary).select(
+        "_part",
+        (F.sum("_boundary").over(bw.rowsBetween(Window.unboundedPreceding, 0))
+         + F.coalesce(F.sum("_n").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_offset"))
+    return r.join(offsets, "_part").withColumn(out, (F.lit(1) + F.col("_offset") + F.col("_local")).cast("bigint")) \
+        .withColumn(key, F.col("_part.key")).select(*df.columns, out)
 
 
 def sequence_in_group(df: DataFrame, group: list[str], order: list, name: str, slices: int | None = None) -> DataFrame:

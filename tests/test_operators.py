@@ -39,6 +39,23 @@ def test_run_ids_match_brute_force(spark):
     assert got == expected
 
 
+def test_run_ids_go_on_over_days_and_keep_null_keys_apart(spark):
+    rnd = random.Random(11)
+    rows = [(f"id{i:03d}", rnd.choice(["hot", "hot", "", None]), rnd.choice([None, -1, 0, *range(0, 400_000_000, 18_000_000)]), rnd.choice(["a", "", None]))
+            for i in range(500)]
+    df = spark.createDataFrame([(*r, "kept") for r in rows], "_id string, key string, ts long, v string, more string")
+    found = W.run_ids(df, "key", ["ts", "_id"], "v", "run_id")
+    assert found.columns == [*df.columns, "run_id"]
+    expected = set()
+    for key in {r[1] for r in rows}:
+        seq = sorted((r for r in rows if r[1] == key), key=lambda r: (r[2] is not None, r[2] or 0, r[0]))
+        run = 1
+        for before, r in zip([seq[0], *seq], seq):
+            run += before[3] != r[3]
+            expected.add((*r, "kept", run))
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_fill_down_matches_brute_force(spark):
     rnd = random.Random(3)
     rows = [(i, rnd.choice(["X", "y ", None, None])) for i in rnd.sample(range(1000), 300)]

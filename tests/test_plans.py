@@ -7,6 +7,7 @@ import re
 
 from examflow import schemas
 from examflow.operators import relational as R
+from examflow.operators import windows as W
 from examflow.plans import item_statistics, nested, scoring, session_files, sessions
 from examflow.sources.tables import Tables
 
@@ -48,6 +49,16 @@ def test_distractor_analysis_broadcasts_no_students(spark):
         ("R", "i1", "a", 1, 1, 0.0, False), ("R", "i1", "b", 1, 0, 0.5, True), ("R", "i2", "a", 1, 1, 0.0, False), ("R", "i2", None, 1, 0, 1.0, False)]
 
 
+def test_numbered_rows_stay_in_their_slice(spark):
+    rows = spark.createDataFrame([("e1", "s1", 1, "a"), ("e2", "s1", 90_000_000, "b")], "_id string, key string, ts long, v string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = W.run_ids(rows, "key", ["ts", "_id"], "v", "run")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange" not in plan[plan.index("SortMergeJoin"):plan.index("+- Window")]
+
+
 def test_flatten_leaves_holds_no_array_of_all_leaves(spark):
     rows = spark.createDataFrame([("s1", '{"items":{"i1":{"a":{"b":1.50}}}}')], "delivery_execution_id string, raw_data string")
     out = nested.flatten_leaves(rows)
