listed_session_events: shuffle events once, by session

Symptom: Collecting the events of listed sessions moved the whole event table, with all its columns, through two shuffles.
Evidence: On ten times sf0.1 the profiler counts 303 MB written to and 303 MB read from shuffles; 147 MB of it removed repeated ids and 144 MB joined the listed sessions.
Fix: Events are joined first and repeated ids removed after that within their session, where copies lie together, so one shuffle serves both. The join hashes the listed sessions of a partition instead of sorting events, and drops other events at once. Spark may still split the join of a session with very many events; only then the copies take a further shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 806 -> 717 s, shuffle 3.44 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.85 GB, longest task 20 -> 34 s, peak JVM execution memory of a task 707 -> 285 MB; at 6 GB of input CPU 3291 -> 2528 s, shuffle 21.72 -> 8.31 GB, spill 5.66 -> 0.00 GB, read 4.73 -> 5.39 GB, longest task 35 -> 44 s, peak JVM execution memory of a task 973 -> 235 MB; with hot keys, at 1 GB of input CPU 755 -> 713 s, shuffle 3.37 -> 1.45 GB, spill 0.21 -> 0.00 GB, read 0.75 -> 0.86 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 2081 -> 285 MB.

@@ -16,7 +16,7 @@ from examflow.functions import columns as C
 from examflow.operators import clean as CL
 from examflow.operators import windows as W
 from examflow.operators.relational import materialize
-from examflow.session import work_dir
+from examflow.session import session_setting, work_dir
 from examflow.sinks import files as K
 from examflow.sources import files
 from examflow.sources.tables import Tables
@@ -26,9 +26,9 @@ INLINE_IMAGE = r"data:image/[A-Za-z0-9.+-]+;base64,[A-Za-z0-9+/=]*"
 IMAGE_MARKER = "[image removed]"
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per _id (rows sharing an _id are copies)."""
-    return events.dropDuplicates(["_id"])
+def distinct_events(events: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """One row per _id (rows sharing an _id are copies), or one per _id and the columns `within`."""
+    return events.dropDuplicates([*within, "_id"])
 
 
 def meta_type(metadata="metadata") -> F.Column:
@@ -61,8 +61,12 @@ def listed_session_events(spark: SparkSession, lists: str, events: DataFrame, ta
     `target`, a folder a country; an event of a session that several countries list is in each of them.
     """
     listed = materialize(files.scan_id_lists(spark, lists).withColumnRenamed("id", "deliveryExecutionId").distinct())
-    found = distinct_events(events).join(listed, "deliveryExecutionId")
-    written = spark.read.schema(found.schema).parquet(K.publish(found, target, ["country"]))
+    # The shuffle by session serves the join and the search for copies, which have the same session. If a session has so many
+    # events that its join is split over tasks, the setting lets its copies meet in a further shuffle.
+    found = distinct_events(events.join(listed.hint("shuffle_hash"), "deliveryExecutionId"), ("country", "deliveryExecutionId"))
+    with session_setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true"):
+        path = K.publish(found, target, ["country"])
+    written = spark.read.schema(found.schema).parquet(path)
     counts = written.groupBy("country", "deliveryExecutionId").agg(
         F.count("*").alias("n_events"), F.min("timestamp").alias("first_event"), F.max("timestamp").alias("last_event"))
     return listed.join(counts, ["country", "deliveryExecutionId"], "left") \
