listed_session_events: spread sessions with many events over days

Symptom: With one session of 1.7 million events in a table of 17 million, the events found went through a second shuffle again.
Evidence: In a local run on a hundred times sf0.1, the events were shuffled by session and then again by id, because the join of that session was split: 2,872 MB written and 2,874 MB read.
Fix: Events are joined and freed of copies by session and day, for which the days of each listed session are looked up first from two columns of the event table. A session with many events is spread over its days, and the session setting that allowed the split is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 806 -> 717 s, shuffle 3.44 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.85 GB, longest task 20 -> 34 s, peak JVM execution memory of a task 707 -> 285 MB; at 6 GB of input CPU 3291 -> 2528 s, shuffle 21.72 -> 8.31 GB, spill 5.66 -> 0.00 GB, read 4.73 -> 5.39 GB, longest task 35 -> 44 s, peak JVM execution memory of a task 973 -> 235 MB; with hot keys, at 1 GB of input CPU 755 -> 713 s, shuffle 3.37 -> 1.45 GB, spill 0.21 -> 0.00 GB, read 0.75 -> 0.86 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 2081 -> 285 MB.

@@ -3,7 +3,7 @@ runs of event types, hourly ingest reconciliation and a constrained load with re
 
 One looping kiosk session can hold a tenth of all events, so nothing here sorts or collects a
 whole session in one task: per-session results are grouped aggregates (partially aggregated on
-the map side) and the run numbering uses the range-sliced window operator.
+the map side) and the run numbering uses the sliced window operator.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from examflow.functions import columns as C
 from examflow.operators import clean as CL
 from examflow.operators import windows as W
 from examflow.operators.relational import materialize
-from examflow.session import session_setting, work_dir
+from examflow.session import work_dir
 from examflow.sinks import files as K
 from examflow.sources import files
 from examflow.sources.tables import Tables
@@ -61,12 +61,13 @@ def listed_session_events(spark: SparkSession, lists: str, events: DataFrame, ta
     `target`, a folder a country; an event of a session that several countries list is in each of them.
     """
     listed = materialize(files.scan_id_lists(spark, lists).withColumnRenamed("id", "deliveryExecutionId").distinct())
-    # The shuffle by session serves the join and the search for copies, which have the same session. If a session has so many
-    # events that its join is split over tasks, the setting lets its copies meet in a further shuffle.
-    found = distinct_events(events.join(listed.hint("shuffle_hash"), "deliveryExecutionId"), ("country", "deliveryExecutionId"))
-    with session_setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true"):
-        path = K.publish(found, target, ["country"])
-    written = spark.read.schema(found.schema).parquet(path)
+    # Copies have the same session and day, so one shuffle by both serves the join and the search for copies, and a session
+    # with very many events is spread over its days.
+    events = events.withColumn("_day", F.coalesce(F.floor(F.col("timestamp") / W.DAY_MS), F.lit(0)))
+    days = events.select("deliveryExecutionId", "_day").distinct().join(listed, "deliveryExecutionId").hint("shuffle_hash")
+    at = ["deliveryExecutionId", "_day"]
+    found = distinct_events(events.join(days, at), ("country", *at)).drop("_day")
+    written = spark.read.schema(found.schema).parquet(K.publish(found, target, ["country"]))
     counts = written.groupBy("country", "deliveryExecutionId").agg(
         F.count("*").alias("n_events"), F.min("timestamp").alias("first_event"), F.max("timestamp").alias("last_event"))
     return listed.join(counts, ["country", "deliveryExecutionId"], "left") \
